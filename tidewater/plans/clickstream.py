@@ -38,7 +38,7 @@ def distinct_users(visits: DataFrame, size: str = WINDOW) -> DataFrame:
                     [F.count_distinct("user_id").alias("users")])
 
 
-def distinct_users_approx(visits: DataFrame, size: str = WINDOW, rsd: float = 0.01) -> DataFrame:
+def distinct_users_approx(visits: DataFrame, size: str = WINDOW, rsd: float = 0.02) -> DataFrame:
     """Distinct users per website and window from a HyperLogLog++ sketch per group:
     memory per group is fixed however many users a window holds."""
     est = F.approx_count_distinct("user_id", rsd)
