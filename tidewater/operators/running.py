@@ -8,12 +8,12 @@ the rows) would bound the whole job. Here the order column is cut into ranges
 1. every (key, bucket) is aggregated on its own, in parallel (map-side combined);
 2. a window over those small per-bucket partials gives each bucket the total of all
    earlier buckets of its key;
-3. inside each (key, bucket) a window gives the running value, and the earlier
-   buckets' total is folded in.
+3. that total enters its bucket as one carry row ordered first, and a window inside
+   each (key, bucket) gives the running value with the carry folded in.
 
 Every task then sorts at most one bucket of one key, whatever the skew. The bucket
-table has one row per (key, bucket), far fewer than the input rows, and the join
-back leaves the per-(key, bucket) partitioning of the rows in place.
+table has one row per (key, bucket), far fewer than the input rows, and the rows
+themselves are shuffled once, by (key, bucket).
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import null_safe_join
-
 # Width of one range of the order column; ~1M consecutive positions per task.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 _BUCKET = "_bucket"
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True)
@@ -88,23 +87,21 @@ def _row_struct(spec: Running, order_col: str) -> Column:
     return F.struct(F.col(spec.value).alias("value"), (-F.col(order_col)).alias("order"), *fields)
 
 
-def _partial(spec: Running, order_col: str) -> Column:
+def _input(spec: Running, order_col: str) -> Column:
+    """What one row contributes to the aggregate."""
     if spec.kind == "sum":
-        return F.sum(spec.value)
+        return F.col(spec.value).cast("long")
     if spec.kind == "count":
-        return F.count(F.lit(1))
-    if spec.kind == "min":
-        return F.min(spec.value)
-    if spec.kind == "max":
-        return F.max(spec.value)
-    if spec.kind in ("first", "min_by"):
-        return F.min(_row_struct(spec, order_col))
-    if spec.kind == "max_by":
-        return F.max(_row_struct(spec, order_col))
+        return F.lit(1).cast("long")
+    if spec.kind in ("min", "max"):
+        return F.col(spec.value)
+    if spec.kind in ("first", "min_by", "max_by"):
+        return _row_struct(spec, order_col)
     raise ValueError(f"unknown running aggregate {spec.kind!r}")
 
 
-def _merge_partials(spec: Running, col: Column) -> Column:
+def _merge(spec: Running, col: Column) -> Column:
+    """Aggregate of contributions; merging partial results uses the same function."""
     if spec.kind in ("sum", "count"):
         return F.sum(col)
     if spec.kind in ("min", "first", "min_by"):
@@ -112,16 +109,9 @@ def _merge_partials(spec: Running, col: Column) -> Column:
     return F.max(col)
 
 
-def _add(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
-def _combine(spec: Running, before: Column, local: Column) -> Column:
-    if spec.kind in ("sum", "count"):
-        return _add(before, local)
-    if spec.kind in ("min", "min_by", "first"):
-        return F.least(before, local)
-    return F.greatest(before, local)
+def bucket_of(order_col: str, bucket_width: int) -> Column:
+    """Range of the integer order column that a row falls in (integer division)."""
+    return F.expr(f"`{order_col}` div {int(bucket_width)}")
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -133,39 +123,31 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
     ``order_col`` must be an integer column, unique within a key. Null keys form a
     group of their own. With ``include_current=False`` the first row of a key gets
     null (count: null as well).
+
+    The totals of earlier ranges reach each (key, range) as one extra "carry" row that
+    sorts before the range's own rows, so a single window pass per (key, range) adds
+    them in; no join is needed and the rows are shuffled once.
     """
     keys = list(keys)
     names = list(aggs)
-    rows = df.withColumn(_BUCKET, F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long"))
-
-    partials = rows.groupBy(*keys, _BUCKET).agg(
-        *[_partial(aggs[n], order_col).alias(f"_p_{n}") for n in names])
-    per_key = Window.partitionBy(*keys).orderBy(_BUCKET)
-    earlier = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    prefix = partials.select(
-        *keys, _BUCKET,
-        *[_merge_partials(aggs[n], F.col(f"_p_{n}")).over(earlier).alias(f"_b_{n}") for n in names])
-
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(order_col)
-    frame = in_bucket.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    local = rows
+    order_type = df.schema[order_col].dataType
+    data = df.withColumn(_BUCKET, bucket_of(order_col, bucket_width)).withColumn(_CARRY, F.lit(False))
     for n in names:
-        spec = aggs[n]
-        if spec.kind == "count":
-            expr = F.count(F.lit(1)).over(frame)
-            if not include_current:
-                expr = F.when(expr > 0, expr)
-        elif spec.kind in ("first", "min_by"):
-            whole = in_bucket.rowsBetween(Window.unboundedPreceding, 0) if spec.kind == "first" else frame
-            expr = F.min(_row_struct(spec, order_col)).over(whole)
-        elif spec.kind == "max_by":
-            expr = F.max(_row_struct(spec, order_col)).over(frame)
-        else:
-            expr = _partial(spec, order_col).over(frame)
-        local = local.withColumn(f"_l_{n}", expr)
-
-    joined = null_safe_join(local, prefix, keys + [_BUCKET], how="left")
-    out = joined
+        data = data.withColumn(f"_in_{n}", _input(aggs[n], order_col))
+
+    partials = data.groupBy(*keys, _BUCKET).agg(
+        *[_merge(aggs[n], F.col(f"_in_{n}")).alias(f"_in_{n}") for n in names])
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carries = partials.select(
+        *keys, _BUCKET, F.lit(True).alias(_CARRY), F.lit(None).cast(order_type).alias(order_col),
+        *[_merge(aggs[n], F.col(f"_in_{n}")).over(earlier).alias(f"_in_{n}") for n in names])
+
+    both = data.unionByName(carries, allowMissingColumns=True)
+    in_range = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRY).desc(), F.col(order_col))
+    upto = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    frame = upto if include_current else in_range.rowsBetween(Window.unboundedPreceding, -1)
     for n in names:
-        out = out.withColumn(n, _combine(aggs[n], F.col(f"_b_{n}"), F.col(f"_l_{n}")))
-    return out.drop(_BUCKET, *[f"_l_{n}" for n in names], *[f"_b_{n}" for n in names])
+        spec = aggs[n]
+        both = both.withColumn(n, _merge(spec, F.col(f"_in_{n}")).over(upto if spec.kind == "first" else frame))
+    return (both.where(~F.col(_CARRY))
+            .drop(_BUCKET, _CARRY, *[f"_in_{n}" for n in names]))

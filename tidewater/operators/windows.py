@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import null_safe_join
+from tidewater.operators.joins import bounded_broadcast, null_safe_join
 from tidewater.operators.running import (
     DEFAULT_BUCKET_WIDTH,
     running_aggregates,
@@ -83,7 +83,8 @@ def pending_count_windows(df: DataFrame, keys: Sequence[str], order_col: str, va
     (1 to n - 1) and value sum. Keys whose rows fill whole groups are absent."""
     numbered = running_aggregates(df, keys, order_col, {"_pos": running_count()},
                                   bucket_width=bucket_width)
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"))
+    # one row per key: shipped to every task when the key count is proven small
+    totals = bounded_broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total")))
     tagged = null_safe_join(numbered, totals, keys)
     tail = tagged.where(F.col("_pos") > F.col("_total") - F.col("_total") % n)
     return tail.groupBy(*keys).agg(F.count(F.lit(1)).alias("pending_count"),
@@ -122,22 +123,25 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_us_col: str, gap_us: i
     range and which start it continues. No task ever sorts more than one range of one
     key, so unkeyed sessions over a whole feed stay parallel.
     """
-    keys = list(keys)
     b = "_range"
+    key = "_session_key"
     t = F.col(time_us_col)
-    rows = df.withColumn(b, F.floor(t / F.lit(bucket_us)).cast("long"))
-    in_range = Window.partitionBy(*keys, b).orderBy(time_us_col)
+    # All keys packed in one struct: null key values compare equal inside it, so the
+    # join back to the summary uses the same (key, range) hash partitioning as the
+    # window and does not shuffle the rows again.
+    rows = (df.withColumn(key, F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0))
+            .withColumn(b, F.expr(f"`{time_us_col}` div {int(bucket_us)}")))
+    in_range = Window.partitionBy(key, b).orderBy(time_us_col)
     rows = rows.withColumn("_prev", F.lag(time_us_col).over(in_range))
     local_start = F.when(F.col("_prev").isNotNull() & (t - F.col("_prev") > gap_us), t)
     rows = rows.withColumn("_local_start", local_start)
     rows = rows.withColumn("_local_session", F.max("_local_start").over(
         in_range.rowsBetween(Window.unboundedPreceding, 0)))
 
-    summary = rows.groupBy(*keys, b).agg(F.min(time_us_col).alias("_first"),
-                                         F.max(time_us_col).alias("_last"),
-                                         F.max("_local_start").alias("_last_local_start"))
-    per_key = Window.partitionBy(*keys).orderBy(b)
-    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    summary = rows.groupBy(key, b).agg(F.min(time_us_col).alias("_first"),
+                                       F.max(time_us_col).alias("_last"),
+                                       F.max("_local_start").alias("_last_local_start"))
+    before = Window.partitionBy(key).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_prev_last", F.max("_last").over(before))
     opens = F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap_us)
     summary = summary.withColumn("_opens", opens)
@@ -145,9 +149,9 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_us_col: str, gap_us: i
         "_range_last_start",
         F.coalesce(F.col("_last_local_start"), F.when(F.col("_opens"), F.col("_first"))))
     summary = summary.withColumn("_carried", F.max("_range_last_start").over(before))
-    summary = summary.select(*keys, b, F.when(F.col("_opens"), F.col("_first"))
+    summary = summary.select(key, b, F.when(F.col("_opens"), F.col("_first"))
                              .otherwise(F.col("_carried")).alias("_entry_start"))
 
-    joined = null_safe_join(rows, summary, keys + [b], how="left")
+    joined = rows.join(summary, on=[key, b], how="left")
     out = joined.withColumn("session_start_us", F.coalesce("_local_session", "_entry_start"))
-    return out.drop(b, "_prev", "_local_start", "_local_session", "_entry_start")
+    return out.drop(key, b, "_prev", "_local_start", "_local_session", "_entry_start")
