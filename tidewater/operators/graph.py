@@ -2,7 +2,8 @@
 
 Distances use unit edge weights, so the search is a breadth-first frontier loop: each
 round joins the newly reached vertices to their out-edges and keeps the targets not
-reached before. The driver only decides when to stop; all rows stay on executors.
+reached before. A frontier whose row count is within a bound is broadcast to the
+edge scan; a larger one is shuffled, where adaptive execution splits a hub's edges. The driver only decides when to stop; all rows stay on executors.
 Each round's frontier is checkpointed to the shared checkpoint folder, which cuts the
 lineage and lets a lost executor be replaced without replaying earlier rounds.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidewater.operators.joins import BROADCAST_MAX_KEYS
 from tidewater.session import ensure_rdd_checkpoint_dir
 
 
@@ -33,28 +35,32 @@ def _seed(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame([(source,)], schema)
 
 
-def reached_within(edges: DataFrame, source: str, max_rounds: int = 10) -> DataFrame:
+def reached_within(edges: DataFrame, source: str, max_rounds: int = 10,
+                   max_broadcast_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Vertices reachable from ``source`` over at most ``max_rounds`` directed edges,
     with ``distance`` (double) = the least number of edges; the source itself at 0.0.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
-    # One copy of each useful edge, hash-partitioned by source so that the per-round
-    # join shuffles only the (small) frontier.
-    links = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-             .repartition("src").checkpoint())
+    # One copy of each useful edge, materialised once for all rounds.
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     frontier = _seed(spark, source).withColumn("distance", F.lit(0.0))
+    frontier_rows = 1
     layers = [frontier]
     for step in range(1, max_rounds + 1):
         reached = layers[0]
         for layer in layers[1:]:
             reached = reached.unionByName(layer)
-        nxt = (frontier.join(links, frontier["vertex"] == links["src"])
+        # A small frontier is shipped to the tasks that scan the edges, so the edges
+        # are never shuffled; a large one is joined by shuffle.
+        probe = F.broadcast(frontier) if frontier_rows <= max_broadcast_rows else frontier
+        nxt = (probe.join(links, probe["vertex"] == links["src"])
                .select(F.col("dst").alias("vertex")).distinct()
                .join(reached.select("vertex"), "vertex", "left_anti")
                .withColumn("distance", F.lit(float(step)))
                .checkpoint())
-        if nxt.isEmpty():
+        frontier_rows = nxt.count()
+        if frontier_rows == 0:
             break
         layers.append(nxt)
         frontier = nxt

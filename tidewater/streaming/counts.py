@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.scalars import ascii_words
 from tidewater.operators.joins import drop_listed
 from tidewater.plans.clickstream import clicks
+from tidewater.plans.text import topic_word_counts
+from tidewater.streaming.ingest import decode_messages
 from tidewater.sources import schemas
 from tidewater.streaming.runner import latest_values, parquet_feed, run_available, upsert_log_writer
 
@@ -102,6 +104,20 @@ def run_ingestion_time_clicks(spark: SparkSession, feed_dir: str, output_dir: st
     return run_available(upsert_log_writer(ingestion_time_click_updates(visits), output_dir), checkpoint_dir)
 
 
+def run_topic_word_count(spark: SparkSession, log: DataFrame, output_dir: str, checkpoint_dir: str,
+                         topic: str = "chatter") -> StreamingQuery:
+    """Running case-sensitive counts of the space-separated words of one topic of a
+    Kafka-shaped message log (``value`` as UTF-8 bytes), published per micro-batch."""
+    messages = decode_messages(log)
+    return run_available(upsert_log_writer(topic_word_counts(messages, topic), output_dir), checkpoint_dir)
+
+
+def run_topic_word_count_from_folder(spark: SparkSession, log_dir: str, output_dir: str, checkpoint_dir: str,
+                                     topic: str = "chatter") -> StreamingQuery:
+    return run_topic_word_count(spark, parquet_feed(spark, log_dir, schemas.MESSAGE_LOG), output_dir,
+                                checkpoint_dir, topic)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 PROFIT_TOTALS_SQL = """
