@@ -8,8 +8,6 @@ execution can still split a skewed key (it handles semi and anti joins).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +18,24 @@ BROADCAST_MAX_KEYS = 2_000_000
 BEGINNING_OF_TIME = "0001-01-01 00:00:00"
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_KEYS,
+                      source: DataFrame | None = None) -> DataFrame:
+    """``small`` marked for broadcast when it is proven to have at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is
-    large; a side over the bound is returned unmarked and joined by shuffle.
+    The proof counts the rows of ``source`` (the raw input ``small`` is derived from,
+    when ``small`` only removes or merges rows) or of ``small`` itself, reading at most
+    ``max_rows + 1`` rows, so it stays cheap on a large side. A side over the bound is
+    returned unmarked and joined by shuffle.
     """
-    if small.isStreaming:
+    probe = source if source is not None else small
+    if small.isStreaming or probe.isStreaming:
         return small
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    return F.broadcast(small) if has_at_most(probe, max_rows) else small
 
 
 def list_keys(lookup: DataFrame, key: str, as_name: str | None = None) -> DataFrame:
@@ -45,14 +50,14 @@ def keep_listed(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str | Non
 
     A left semi join: each row is kept at most once, however often its key is listed.
     """
-    keys = bounded_broadcast(list_keys(lookup, lookup_key or on, on), max_broadcast_keys)
+    keys = bounded_broadcast(list_keys(lookup, lookup_key or on, on), max_broadcast_keys, lookup)
     return df.join(keys, on=on, how="left_semi").select(*df.columns)
 
 
 def drop_listed(df: DataFrame, lookup: DataFrame, on: str, lookup_key: str | None = None,
                 max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``on`` value equals no key of ``lookup`` (left anti join)."""
-    keys = bounded_broadcast(list_keys(lookup, lookup_key or on, on), max_broadcast_keys)
+    keys = bounded_broadcast(list_keys(lookup, lookup_key or on, on), max_broadcast_keys, lookup)
     return df.join(keys, on=on, how="left_anti").select(*df.columns)
 
 
@@ -75,7 +80,7 @@ def keep_listed_since(df: DataFrame, lookup: DataFrame, on: str, time_col: str,
                       max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Rows of ``df`` matched by a list entry that took effect at or before ``time_col``."""
     since = bounded_broadcast(list_effective_from(lookup, lookup_key or on, listed_at, "_k"),
-                              max_broadcast_keys)
+                              max_broadcast_keys, lookup)
     cond = (df[on] == since["_k"]) & (df[time_col] >= since["_effective_from"])
     return df.join(since, on=cond, how="left_semi")
 
@@ -85,22 +90,6 @@ def drop_listed_since(df: DataFrame, lookup: DataFrame, on: str, time_col: str,
                       max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """Rows of ``df`` that no list entry in effect at ``time_col`` removes."""
     since = bounded_broadcast(list_effective_from(lookup, lookup_key or on, listed_at, "_k"),
-                              max_broadcast_keys)
+                              max_broadcast_keys, lookup)
     cond = (df[on] == since["_k"]) & (df[time_col] >= since["_effective_from"])
     return df.join(since, on=cond, how="left_anti")
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating null as an ordinary key value; keeps one copy of each key."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    if cond is None:
-        raise ValueError("null_safe_join needs at least one key")
-    joined = left.join(renamed, on=cond, how=how)
-    return joined.drop(*[f"_r_{k}" for k in keys])

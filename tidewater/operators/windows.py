@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import bounded_broadcast, null_safe_join
 from tidewater.operators.running import (
     DEFAULT_BUCKET_WIDTH,
     running_aggregates,
@@ -80,15 +79,20 @@ def count_windows(df: DataFrame, keys: Sequence[str], order_col: str, value_col:
 def pending_count_windows(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str,
                           n: int, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Per key, the unfinished trailing group of ``count_windows``: its row count
-    (1 to n - 1) and value sum. Keys whose rows fill whole groups are absent."""
+    (1 to n - 1) and value sum. Keys whose rows fill whole groups are absent.
+
+    Rows are numbered, summed per group of ``n`` (a table ``n`` times smaller), and
+    the last group of each key is kept when it is short: aggregations only.
+    """
     numbered = running_aggregates(df, keys, order_col, {"_pos": running_count()},
                                   bucket_width=bucket_width)
-    # one row per key: shipped to every task when the key count is proven small
-    totals = bounded_broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total")))
-    tagged = null_safe_join(numbered, totals, keys)
-    tail = tagged.where(F.col("_pos") > F.col("_total") - F.col("_total") % n)
-    return tail.groupBy(*keys).agg(F.count(F.lit(1)).alias("pending_count"),
-                                   F.sum(value_col).cast("long").alias("pending_sum"))
+    groups = (numbered.withColumn("_group", F.floor((F.col("_pos") - 1) / n).cast("long"))
+              .groupBy(*keys, "_group")
+              .agg(F.count(F.lit(1)).alias("pending_count"), F.sum(value_col).cast("long").alias("pending_sum")))
+    last = F.max_by(F.struct("pending_count", "pending_sum"), F.col("_group"))
+    tails = groups.groupBy(*keys).agg(last.alias("_last"))
+    return (tails.select(*keys, "_last.pending_count", "_last.pending_sum")
+            .where(F.col("pending_count") < n))
 
 
 def drop_closed_window_rows(df: DataFrame, arrival_col: str, event_ms_col: str, size_ms: int,
