@@ -33,3 +33,9 @@ MESSAGE_LOG = _schema(("key", BinaryType()), ("value", BinaryType()), ("topic",
 STAFF_ROSTER = _schema(("seq", LongType()), ("employee_id", StringType()), ("name", StringType()),
                        ("role", StringType()), ("department", StringType()), ("department_code", StringType()),
                        ("arrived_at", TimestampType()))
+
+FLAGGED_CUSTOMERS = _schema(("customer_id", StringType()), ("account", StringType()),
+                            ("listed_at", TimestampType()))
+
+LOST_CARDS = _schema(("card_id", StringType()), ("reported_at", StringType()), ("holder_name", StringType()),
+                     ("status", StringType()))
