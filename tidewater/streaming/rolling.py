@@ -104,3 +104,22 @@ def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, check
 
 def rolling_trace_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select(*TRACE.fieldNames())
+
+
+def count_trigger_rows(trace: DataFrame, n: int = 5) -> DataFrame:
+    """After every ``n``-th record of a month: the cumulative count and total, with the
+    month's first category and product (the totals never reset)."""
+    return trace.where(F.col("records") % n == 0).select("month", "records", "seq", "category", "product",
+                                                         "profit_sum")
+
+
+def run_count_trigger(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
+                      n: int = 5) -> StreamingQuery:
+    sales = parquet_feed(spark, feed_dir, schemas.PROFIT_LOG)
+    writer = (count_trigger_rows(rolling_trace(sales), n).writeStream.format("parquet").outputMode("append")
+              .option("path", output_dir))
+    return run_available(writer, checkpoint_dir)
+
+
+def count_trigger_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(output_dir).select("month", "records", "seq", "category", "product", "profit_sum")
