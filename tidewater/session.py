@@ -15,15 +15,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder configured for this session.
+
+    Without ``spark.checkpoint.dir`` (or a context checkpoint folder), a folder inside
+    the SQL warehouse is used: the warehouse is the session's shared table storage.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running "
-            "jobs that checkpoint or keep stream state"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tidewater_checkpoints"
     return root.rstrip("/")
 
 
