@@ -1,90 +1,97 @@
 """Watchlists that are themselves feeds.
 
-List entries and transactions arrive as two streams. Both are tagged and unioned,
-then grouped by (list, key): one transaction row is made per list it is checked
-against (by customer for the alarmed-customer list, by card for the lost-card list),
-so a single keyed state processor serves both lists. Per (list, key) the state holds
-the earliest time from which an entry applies; entries are never withdrawn. Each
-micro-batch walks a key's new rows in time order, entries before transactions at the
-same instant, and emits the transactions that an entry already covers. A transaction
-is judged by the entries that have arrived by then, as a live list behaves.
+List entries and transactions arrive as streams. They are tagged and unioned into one
+stream, and each micro-batch is handled with ordinary DataFrame joins:
+
+1. the batch's list entries are reduced to (list, key, earliest effective time) and
+   appended to a list log in the checkpoint folder, under the batch id;
+2. the list known so far is the log of all earlier batches plus this batch's entries,
+   again reduced to the earliest time per key (entries are never withdrawn);
+3. the batch's transactions are semi-joined to that list on key, keeping those whose
+   ``received_at`` is at or after the key's effective time.
+
+A transaction is judged by the entries that have arrived by its micro-batch, as a live
+list behaves. Both the log and the alerts are written under the batch id, so a batch
+replayed after a stop rewrites the same folders and nothing is repeated. The list is
+broadcast once a bounded count proves it small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tidewater.functions.scalars import utc_time
-from tidewater.streaming.runner import parquet_feed, run_available
-
-ALERT = StructType([
-    StructField("rule", StringType()), StructField("feed_offset", LongType()), StructField("txn_id", StringType()),
-    StructField("customer_id", StringType()), StructField("card_id", StringType()),
-    StructField("received_at", TimestampType()),
-])
-STATE = StructType([StructField("effective_from_us", LongType())])
+from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
+from tidewater.streaming.runner import BATCH_COL, parquet_feed, run_available
 
-# Entries without a (valid) time apply from the start.
-FROM_START_US = -(2 ** 62)
+ALERT_COLUMNS = ["rule", "feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
+_TXN_FIELDS = ["feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
 
 
 def _tagged_entries(entries: DataFrame, rule: str, key: Column, at: Column) -> DataFrame:
-    return entries.select(F.lit(rule).alias("rule"), key.alias("key"),
-                          F.coalesce(F.unix_micros(at), F.lit(FROM_START_US)).alias("t_us"),
-                          F.lit(0).alias("kind"),
-                          *[F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT.fields[1:]])
-
-
-def _tagged_txns(txns: DataFrame, rule: str, key: str) -> DataFrame:
-    return txns.select(F.lit(rule).alias("rule"), F.col(key).alias("key"),
-                       F.unix_micros("received_at").alias("t_us"), F.lit(1).alias("kind"),
-                       *[F.col(f.name) for f in ALERT.fields[1:]])
-
-
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values(["t_us", "kind"], kind="stable")
-    is_entry = rows["kind"].to_numpy() == 0
-    t = rows["t_us"].to_numpy(dtype=np.int64)
-    prior = state.get[0] if state.exists else None
-    # earliest entry time seen up to each row (entries never withdrawn)
-    seen = np.where(is_entry, t, np.iinfo(np.int64).max)
-    since = np.minimum.accumulate(seen)
-    if prior is not None:
-        since = np.minimum(since, prior)
-    hit = (~is_entry) & (since <= t)
-    if is_entry.any() or prior is not None:
-        state.update((int(since[-1]),))
-    yield rows.loc[hit, ALERT.fieldNames()]
-
-
-def live_list_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame) -> DataFrame:
-    """Transactions matched by an entry of either list that took effect at or before
-    their ``received_at``; at most one row per transaction and list."""
-    tagged = (_tagged_entries(flagged, "flagged_customer", F.col("customer_id"), F.col("listed_at"))
-              .unionByName(_tagged_entries(lost, "lost_card", F.col("card_id"), utc_time("reported_at")))
-              .unionByName(_tagged_txns(txns, "flagged_customer", "customer_id"))
-              .unionByName(_tagged_txns(txns, "lost_card", "card_id")))
-    return tagged.groupBy("rule", "key").applyInPandasWithState(
-        _step, ALERT, STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_live_lists(spark: SparkSession, txn_feed: str, flagged_feed: str, lost_feed: str, output_dir: str,
-                   checkpoint_dir: str, txn_schema: StructType, flagged_schema: StructType,
-                   lost_schema: StructType) -> StreamingQuery:
-    alerts = live_list_alerts(parquet_feed(spark, txn_feed, txn_schema),
-                              parquet_feed(spark, flagged_feed, flagged_schema),
-                              parquet_feed(spark, lost_feed, lost_schema))
-    writer = alerts.writeStream.format("parquet").outputMode("append").option("path", output_dir)
+    since = F.coalesce(at, F.to_timestamp(F.lit(BEGINNING_OF_TIME)))
+    return entries.select(F.lit(rule).alias("rule"), key.alias("key"), since.alias("since"),
+                          *[F.lit(None).alias(c) for c in _TXN_FIELDS])
+
+
+def _tagged_txns(txns: DataFrame) -> DataFrame:
+    return txns.select(F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("key"),
+                       F.lit(None).cast("timestamp").alias("since"), *_TXN_FIELDS)
+
+
+def tagged_feed(txns: DataFrame, flagged: DataFrame, lost: DataFrame) -> DataFrame:
+    """Transactions and entries of both lists as one stream of one schema."""
+    return (_tagged_txns(txns)
+            .unionByName(_tagged_entries(flagged, "flagged_customer", F.col("customer_id"), F.col("listed_at")),
+                         allowMissingColumns=True)
+            .unionByName(_tagged_entries(lost, "lost_card", F.col("card_id"), utc_time("reported_at")),
+                         allowMissingColumns=True))
+
+
+def earliest_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("rule", "key").agg(F.min("since").alias("since"))
+
+
+def batch_alerts(txns: DataFrame, known: DataFrame) -> DataFrame:
+    """Transactions matched by a known entry in effect at their ``received_at``; at most
+    one row per transaction and list."""
+    lists = bounded_broadcast(known)
+    out = []
+    for rule, key in (("flagged_customer", "customer_id"), ("lost_card", "card_id")):
+        entries = lists.where(F.col("rule") == rule)
+        cond = (txns[key] == entries["key"]) & (txns["received_at"] >= entries["since"])
+        out.append(txns.join(entries, on=cond, how="left_semi").select(F.lit(rule).alias("rule"), *_TXN_FIELDS))
+    return out[0].unionByName(out[1])
+
+
+def run_live_lists(spark: SparkSession, txns: DataFrame, flagged: DataFrame, lost: DataFrame,
+                   output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Run the live-list rules over three streams until the available input is read."""
+    log_dir = f"{checkpoint_dir}/list_log"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        entries = earliest_entries(batch.where(F.col("rule").isNotNull()))
+        entries.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COL}={batch_id}")
+        log = spark.read.parquet(log_dir).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
+        alerts = batch_alerts(batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS), earliest_entries(log))
+        alerts.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COL}={batch_id}")
+        batch.unpersist()
+
+    writer = tagged_feed(txns, flagged, lost).writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint_dir)
 
 
+def run_live_lists_from_folders(spark: SparkSession, txn_feed: str, flagged_feed: str, lost_feed: str,
+                                output_dir: str, checkpoint_dir: str, txn_schema: StructType,
+                                flagged_schema: StructType, lost_schema: StructType) -> StreamingQuery:
+    return run_live_lists(spark, parquet_feed(spark, txn_feed, txn_schema),
+                          parquet_feed(spark, flagged_feed, flagged_schema),
+                          parquet_feed(spark, lost_feed, lost_schema), output_dir, checkpoint_dir)
+
+
 def live_list_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*ALERT.fieldNames())
+    return spark.read.parquet(output_dir).select(*ALERT_COLUMNS)
