@@ -48,3 +48,14 @@ def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_at_smallest_scale(spark, small_dir, job, sql):
     assert_same_rows(job(spark, small_dir), small_dir, sql)
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_approx_distinct_users_within_ten_percent(spark, tables):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    keys = ["website", "window_start"]
+    exact = {tuple(r[k] for k in keys): r.users for r in clickstream.site_distinct_users(spark, d).collect()}
+    approx = {tuple(r[k] for k in keys): r.users for r in clickstream.site_distinct_users_approx(spark, d).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(approx[k] >= 1 and abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
