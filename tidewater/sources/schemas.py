@@ -39,3 +39,7 @@ FLAGGED_CUSTOMERS = _schema(("customer_id", StringType()), ("account", StringTyp
 
 LOST_CARDS = _schema(("card_id", StringType()), ("reported_at", StringType()), ("holder_name", StringType()),
                      ("status", StringType()))
+
+STAFF_EXCLUSIONS = _schema(("employee_id", StringType()), ("name", StringType()), ("role", StringType()),
+                           ("department", StringType()), ("department_code", StringType()),
+                           ("listed_at", TimestampType()))
