@@ -4,7 +4,6 @@ friends and the distance histogram."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.graph import (
     at_distance,
