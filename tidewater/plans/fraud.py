@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import utc_time
-from tidewater.operators.joins import keep_listed, keep_listed_since
+from tidewater.operators.joins import bounded_broadcast, keep_listed, keep_listed_since, list_keys
 from tidewater.operators.routing import union_all
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
@@ -127,9 +127,50 @@ def alerts_union(flagged_rows: DataFrame, lost_rows: DataFrame, velocity_rows: D
 
 
 def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
-               time_col: str | Column = "event_time") -> DataFrame:
-    return alerts_union(flagged_customer_txns(txns, flagged), lost_card_txns(txns, lost),
-                        velocity_alerts(txns, time_col), city_change_alerts(txns, time_col))
+               time_col: str | Column = "event_time", window_seconds: int = 10,
+               threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
+    """All four rules over one scan and one shuffle of the transactions.
+
+    Each transaction is marked against both lists by map-side joins with the distinct
+    list keys (broadcast when proven small), then hash-partitioned once by (customer,
+    window). One ordered pass over each (customer, window) yields the city-change
+    count, the window's row count and its first row; every row then carries the list
+    of alerts it raises, which is exploded. Rows without a valid time take part in the
+    list rules only.
+    """
+    t = F.col(time_col) if isinstance(time_col, str) else time_col
+    size_us = window_seconds * 1_000_000
+    start = F.timestamp_micros(F.floor(F.unix_micros(t) / size_us).cast("long") * size_us)
+    marked = txns.select("feed_offset", "txn_id", "customer_id", "card_id", "city", start.alias("window_start"))
+    for name, key, lookup in (("_flagged", "customer_id", flagged), ("_lost", "card_id", lost)):
+        keys = bounded_broadcast(list_keys(lookup, key, f"{name}_key").withColumn(name, F.lit(True)),
+                                 source=lookup)
+        marked = marked.join(keys, marked[key] == keys[f"{name}_key"], "left").drop(f"{name}_key")
+    walk = Window.partitionBy("customer_id", "window_start").orderBy("feed_offset")
+    city = F.lower(F.col("city"))
+    prev = F.lag(city).over(walk)
+    change = F.when(prev.isNotNull() & (prev != F.lit("")) & (city != prev), 1).otherwise(0)
+    rows = (marked.withColumn("_change", change)
+            .withColumn("_changes", F.sum("_change").over(walk.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_pos", F.row_number().over(walk))
+            .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "window_start"))))
+    timed = F.col("window_start").isNotNull()
+
+    def alert(rule: str, when: Column, window_start: Column, n: Column) -> Column:
+        return F.when(when, F.struct(F.lit(rule).alias("rule"), F.col("feed_offset").alias("feed_offset"),
+                                     F.col("txn_id").alias("txn_id"), F.col("customer_id").alias("customer_id"),
+                                     window_start.cast("timestamp").alias("window_start"),
+                                     n.cast("long").alias("n")))
+
+    none = F.lit(None)
+    raised = F.array(
+        alert("flagged_customer", F.coalesce(F.col("_flagged"), F.lit(False)), none, none),
+        alert("lost_card", F.coalesce(F.col("_lost"), F.lit(False)), none, none),
+        alert("velocity", timed & (F.col("_pos") == 1) & (F.col("_count") > threshold),
+              F.col("window_start"), F.col("_count")),
+        alert("city_change", timed & (F.col("_changes") >= 2), F.col("window_start"), F.col("_changes")),
+    )
+    return rows.select(F.explode(F.filter(raised, lambda a: a.isNotNull())).alias("a")).select("a.*")
 
 
 # ---------------------------------------------------------------- jobs
