@@ -81,7 +81,7 @@ def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cab_trip_load(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     raw = read_trips(spark, tables_dir)
     if quarantine_dir:
-        quarantined_trips(raw).write.mode("overwrite").parquet(quarantine_dir)
+        quarantined_trips(raw).write.parquet(quarantine_dir)
     return typed_trips(raw)
 
 

@@ -105,11 +105,11 @@ def site_report(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     visits = read_visits(spark, tables_dir, "user_id", "website", "time_spent", "event_time")
     counts = clicks(visits)
     if output_dir:
-        counts.write.mode("overwrite").parquet(f"{output_dir}/clicks")
+        counts.write.parquet(f"{output_dir}/clicks")
         saved = spark.read.parquet(f"{output_dir}/clicks")
-        most_least_clicked(saved).write.mode("overwrite").parquet(f"{output_dir}/most_least_clicked")
-        distinct_users(visits).write.mode("overwrite").parquet(f"{output_dir}/distinct_users")
-        avg_time_spent(visits).write.mode("overwrite").parquet(f"{output_dir}/avg_time_spent")
+        most_least_clicked(saved).write.parquet(f"{output_dir}/most_least_clicked")
+        distinct_users(visits).write.parquet(f"{output_dir}/distinct_users")
+        avg_time_spent(visits).write.parquet(f"{output_dir}/avg_time_spent")
         return saved
     return counts
 

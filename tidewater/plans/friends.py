@@ -28,7 +28,7 @@ def friends_graph_build(spark: SparkSession, tables_dir: str, vertices_dir: str
     endpoints) is delivered alongside as a Parquet table."""
     edges = read_edges(spark, tables_dir)
     if vertices_dir:
-        graph_vertices(edges).write.mode("overwrite").parquet(vertices_dir)
+        graph_vertices(edges).write.parquet(vertices_dir)
     return edges
 
 

@@ -83,7 +83,7 @@ def write_parity_outputs(tagged: DataFrame, odd_dir: str, even_dir: str) -> None
     """Write odd and even values, one text line per value, each to its own folder."""
     for tag, folder in (("odd", odd_dir), ("even", even_dir)):
         (tagged.where(F.col("tag") == tag).select(F.col("value").cast("string").alias("value"))
-         .write.mode("overwrite").text(folder))
+         .write.text(folder))
 
 
 def iterate_to_limit(readings: DataFrame, limit: int = ITERATION_LIMIT) -> DataFrame:

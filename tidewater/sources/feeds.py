@@ -25,7 +25,7 @@ VISIT_LINE = [
 def _parse(spark: SparkSession, lines_dir: str, fields, quarantine_dir: str | None) -> DataFrame:
     rows, quarantine = parse_delimited(read_lines(spark, lines_dir), fields, ",")
     if quarantine_dir:
-        quarantine.write.mode("overwrite").parquet(quarantine_dir)
+        quarantine.write.parquet(quarantine_dir)
     return rows
 
 

@@ -1,7 +1,7 @@
 """Sinks: text lines and delimited files.
 
-Writers take the destination folder as an argument and overwrite it, so that a job
-rerun after a failure leaves exactly one copy of its output.
+Writers take the destination folder as an argument and refuse a folder that already
+exists, so a job never removes data it did not write; a rerun writes to a new folder.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def _text_columns(df: DataFrame) -> list[Column]:
 
 def write_lines(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write every row as one UTF-8 line of its columns joined by ``sep``."""
-    df.select(as_line(_text_columns(df), sep)).write.mode("overwrite").text(path)
+    df.select(as_line(_text_columns(df), sep)).write.text(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write a delimited file set with a header line; timestamps in UTC with microseconds."""
-    (df.write.mode("overwrite")
+    (df.write
      .option("sep", sep).option("header", header)
      .option("timestampFormat", TIMESTAMP_TEXT).option("timeZone", "UTC")
      .option("nullValue", "").option("emptyValue", "")

@@ -12,8 +12,8 @@ Roster records and exclusion entries arrive as one tagged stream. Each micro-bat
    scan, adds the department totals of earlier batches (a small table, one row per
    department), and appends one row per kept record to the output.
 
-Everything is written under the batch id, so a replayed batch rewrites its own
-folders and counts nothing twice. Records must arrive in ``seq`` order.
+Everything is written under the batch id; a replayed batch writes a newer attempt
+that supersedes the old one, so nothing is counted twice and nothing is deleted. Records must arrive in ``seq`` order.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
 from tidewater.operators.running import running_aggregates, running_count
-from tidewater.streaming.runner import BATCH_COL, parquet_feed, run_available
+from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
 
 OUTPUT_COLUMNS = ["seq", "employee_id", "department", "headcount"]
 _ROSTER_FIELDS = ["seq", "employee_id", "department", "arrived_at"]
@@ -41,9 +41,15 @@ def tagged_feed(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
     return records.unionByName(entries)
 
 
-def _read_log(spark: SparkSession, folder: str, before: int) -> DataFrame:
+EXCLUSION_SCHEMA = StructType([StructField("employee_id", StringType()), StructField("since", TimestampType())])
+TOTALS_SCHEMA = StructType([StructField("department", StringType()), StructField("kept", LongType())])
+OUTPUT_SCHEMA = StructType([StructField("seq", LongType()), StructField("employee_id", StringType()),
+                            StructField("department", StringType()), StructField("headcount", LongType())])
+
+
+def _read_log(spark: SparkSession, folder: str, before: int, schema: StructType) -> DataFrame:
     """Rows a log holds from batches before ``before``."""
-    return spark.read.parquet(folder).where(F.col(BATCH_COL) < before).drop(BATCH_COL)
+    return read_batches(spark, folder, schema).where(F.col(BATCH_COL) < before).drop(BATCH_COL)
 
 
 def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataFrame, output_dir: str,
@@ -54,23 +60,23 @@ def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         entries = (batch.where(F.col("_entry")).groupBy("employee_id").agg(F.min("since").alias("since")))
-        entries.write.mode("overwrite").parquet(f"{excl_log}/{BATCH_COL}={batch_id}")
-        known = bounded_broadcast(_read_log(spark, excl_log, batch_id + 1)
+        entries.write.parquet(batch_folder(excl_log, batch_id))
+        known = bounded_broadcast(_read_log(spark, excl_log, batch_id + 1, EXCLUSION_SCHEMA)
                                   .groupBy("employee_id").agg(F.min("since").alias("since")))
         records = batch.where(~F.col("_entry")).select(*_ROSTER_FIELDS)
         cond = (records["employee_id"] == known["employee_id"]) & (records["arrived_at"] >= known["since"])
         kept = records.join(known, on=cond, how="left_anti")
         (kept.groupBy("department").agg(F.count(F.lit(1)).alias("kept"))
-         .write.mode("overwrite").parquet(f"{totals_log}/{BATCH_COL}={batch_id}"))
+         .write.parquet(batch_folder(totals_log, batch_id)))
         # one row per department: the kept records of all earlier batches
-        prior = F.broadcast(_read_log(spark, totals_log, batch_id)
+        prior = F.broadcast(_read_log(spark, totals_log, batch_id, TOTALS_SCHEMA)
                             .groupBy("department").agg(F.sum("kept").alias("_prior"))
                             .withColumnRenamed("department", "_dept"))
         numbered = running_aggregates(kept, ["department"], "seq", {"_n": running_count()})
         numbered = numbered.join(prior, numbered["department"].eqNullSafe(prior["_dept"]), "left")
         out = numbered.select("seq", "employee_id", "department",
                               (F.col("_n") + F.coalesce("_prior", F.lit(0))).cast("long").alias("headcount"))
-        out.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COL}={batch_id}")
+        out.write.parquet(batch_folder(output_dir, batch_id))
         batch.unpersist()
 
     writer = tagged_feed(roster, exclusions).writeStream.foreachBatch(handle)
@@ -85,4 +91,4 @@ def run_headcount_live_from_folders(spark: SparkSession, roster_feed: str, exclu
 
 
 def headcount_live_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*OUTPUT_COLUMNS)
+    return read_batches(spark, output_dir, OUTPUT_SCHEMA).select(*OUTPUT_COLUMNS)

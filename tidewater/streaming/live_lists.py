@@ -11,8 +11,9 @@ stream, and each micro-batch is handled with ordinary DataFrame joins:
    ``received_at`` is at or after the key's effective time.
 
 A transaction is judged by the entries that have arrived by its micro-batch, as a live
-list behaves. Both the log and the alerts are written under the batch id, so a batch
-replayed after a stop rewrites the same folders and nothing is repeated. The list is
+list behaves. Both the log and the alerts are written under the batch id; a batch
+replayed after a stop writes a newer attempt that supersedes the old one, so nothing
+is repeated and nothing is deleted. The list is
 broadcast once a bounded count proves it small.
 """
 
@@ -21,13 +22,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidewater.functions.scalars import utc_time
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
-from tidewater.streaming.runner import BATCH_COL, parquet_feed, run_available
+from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
 
 ALERT_COLUMNS = ["rule", "feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
+ALERT_SCHEMA = StructType([StructField("rule", StringType()), StructField("feed_offset", LongType()),
+                           StructField("txn_id", StringType()), StructField("customer_id", StringType()),
+                           StructField("card_id", StringType()), StructField("received_at", TimestampType())])
+ENTRY_SCHEMA = StructType([StructField("rule", StringType()), StructField("key", StringType()),
+                           StructField("since", TimestampType())])
 _TXN_FIELDS = ["feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
 
 
@@ -75,10 +81,10 @@ def run_live_lists(spark: SparkSession, txns: DataFrame, flagged: DataFrame, los
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         entries = earliest_entries(batch.where(F.col("rule").isNotNull()))
-        entries.write.mode("overwrite").parquet(f"{log_dir}/{BATCH_COL}={batch_id}")
-        log = spark.read.parquet(log_dir).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
+        entries.write.parquet(batch_folder(log_dir, batch_id))
+        log = read_batches(spark, log_dir, ENTRY_SCHEMA).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
         alerts = batch_alerts(batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS), earliest_entries(log))
-        alerts.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COL}={batch_id}")
+        alerts.write.parquet(batch_folder(output_dir, batch_id))
         batch.unpersist()
 
     writer = tagged_feed(txns, flagged, lost).writeStream.foreachBatch(handle)
@@ -94,4 +100,4 @@ def run_live_lists_from_folders(spark: SparkSession, txn_feed: str, flagged_feed
 
 
 def live_list_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*ALERT_COLUMNS)
+    return read_batches(spark, output_dir, ALERT_SCHEMA).select(*ALERT_COLUMNS)

@@ -2,14 +2,40 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH_COL = "_batch_id"
+ATTEMPT_COL = "_attempt"
+
+
+def batch_folder(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id`` under ``folder``.
+
+    A micro-batch replayed after a stop writes a new attempt next to the old one and
+    nothing is deleted; ``read_batches`` keeps only the latest attempt of each batch.
+    """
+    stamp = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    return f"{folder}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={stamp}"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """The rows written under ``folder`` by ``batch_folder``, latest attempt per batch,
+    with the batch id as a column. With ``schema`` (the written columns), a folder whose
+    batches wrote no rows reads as empty instead of failing."""
+    reader = spark.read
+    if schema is not None:
+        full = StructType(schema.fields + [StructField(BATCH_COL, LongType()), StructField(ATTEMPT_COL, StringType())])
+        reader = reader.schema(full)
+    written = reader.parquet(folder)
+    latest = F.broadcast(written.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias(ATTEMPT_COL)))
+    return written.join(latest, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
 def parquet_feed(spark: SparkSession, folder: str, schema: StructType,
@@ -36,22 +62,21 @@ def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQue
 
 
 def upsert_log_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Publish each micro-batch's changed rows to ``output_dir/<batch id>``.
+    """Publish each micro-batch's changed rows to its own folder under ``output_dir``.
 
-    Writing a batch overwrites its own folder, so a batch replayed after a failure
-    leaves one copy. ``latest_values`` folds the log into the current table.
+    A batch replayed after a failure is written again as a newer attempt, which
+    supersedes the old one. ``latest_values`` folds the log into the current table.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COL}={batch_id}")
+        batch.write.parquet(batch_folder(output_dir, batch_id))
 
     return updates.writeStream.outputMode("update").foreachBatch(publish)
 
 
 def latest_values(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current table of an upsert log: per key, the row of the latest batch."""
-    log = spark.read.parquet(output_dir)
+    log = read_batches(spark, output_dir)
     values = [c for c in log.columns if c not in (*keys, BATCH_COL)]
     latest = F.max_by(F.struct(*[F.col(c).alias(c) for c in values]), F.col(BATCH_COL))
     g = log.groupBy(*keys).agg(latest.alias("_v"))

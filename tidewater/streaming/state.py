@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.sources import schemas
-from tidewater.streaming.runner import parquet_feed, run_available
+from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_available
 
 GROUP_OUTPUT = StructType([StructField("sensor_id", LongType()), StructField("group_no", LongType()),
                            StructField("value_sum", LongType()), StructField("last_arrival_seq", LongType())])
@@ -115,20 +115,20 @@ def run_batched_delivery(spark: SparkSession, feed_dir: str, output_dir: str, ch
                          threshold: int) -> StreamingQuery:
     """Deliver every reading once, in groups of at most ``threshold`` rows.
 
-    Each group is written as one file under ``output_dir/_batch_id=<b>/group_id=<g>``.
-    A micro-batch interrupted by a stop is replayed from the checkpoint and rewrites
-    its own folder, so held-back rows are delivered after the restart, exactly once.
+    Each group is written as one file in its own ``group_id=<g>`` folder under the
+    micro-batch's folder. A micro-batch interrupted by a stop is replayed from the
+    checkpoint as a newer attempt that supersedes the old one, so held-back rows are
+    delivered after the restart, exactly once.
     """
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         groups = delivery_groups(batch, batch_id, threshold)
-        (groups.repartition("group_id").write.mode("overwrite").partitionBy("group_id")
-         .parquet(f"{output_dir}/_batch_id={batch_id}"))
+        groups.repartition("group_id").write.partitionBy("group_id").parquet(batch_folder(output_dir, batch_id))
 
     return run_available(readings.writeStream.foreachBatch(deliver), checkpoint_dir)
 
 
 def delivered_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    d = spark.read.parquet(output_dir)
+    d = read_batches(spark, output_dir)
     return d.select("arrival_seq", "sensor_id", "epoch_ms", "value", "group_id")
