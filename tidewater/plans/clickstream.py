@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.windows import extremes_per_group, gap_sessions, tumbling
+from tidewater.sources import schemas
 from tidewater.sources.tables import read_table
 
 WINDOW = "10 seconds"
 
 
 def read_visits(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, tables_dir, "site_visits", *columns)
+    return read_table(spark, tables_dir, "site_visits", *columns, schema=schemas.SITE_VISITS)
 
 
 def clicks(visits: DataFrame, size: str = WINDOW) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.scalars import utc_time
 from tidewater.operators.joins import bounded_broadcast, keep_listed, keep_listed_since, list_keys
 from tidewater.operators.routing import union_all
+from tidewater.sources import schemas
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
 
@@ -31,7 +32,7 @@ ALERT_COLUMNS = ["rule", "feed_offset", "txn_id", "customer_id", "window_start",
 
 
 def read_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "card_txns")
+    return read_table(spark, tables_dir, "card_txns", schema=schemas.CARD_TXNS)
 
 
 def with_event_time(txns: DataFrame) -> DataFrame:
@@ -181,8 +182,8 @@ def fraud_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None =
     With ``output_dir``, the alerts are also written there as text, one line each.
     """
     txns = with_event_time(read_txns(spark, tables_dir))
-    flagged = read_table(spark, tables_dir, "flagged_customers", "customer_id")
-    lost = read_table(spark, tables_dir, "lost_cards", "card_id")
+    flagged = read_table(spark, tables_dir, "flagged_customers", "customer_id", schema=schemas.FLAGGED_CUSTOMERS)
+    lost = read_table(spark, tables_dir, "lost_cards", "card_id", schema=schemas.LOST_CARDS)
     alerts = all_alerts(txns, flagged, lost)
     if output_dir:
         write_lines(alerts, output_dir)
