@@ -51,6 +51,14 @@ def parquet_feed(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def line_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Text files arriving in a folder as a stream of UTF-8 lines (a ``value`` column)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)
+
+
 def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQuery:
     """Process everything available now in as many micro-batches as the source allows,
     then stop. Progress is in ``checkpoint_dir``; a later call continues from it."""
