@@ -108,25 +108,6 @@ def city_change_alerts(txns: DataFrame, time_col: str | Column = "event_time",
             .select("feed_offset", "customer_id", "window_start", "changes", "city", "txn_id"))
 
 
-def alerts_union(flagged_rows: DataFrame, lost_rows: DataFrame, velocity_rows: DataFrame,
-                 city_rows: DataFrame) -> DataFrame:
-    """All alerts as typed rows ``(rule, feed_offset, txn_id, customer_id, window_start, n)``."""
-    no_window = F.lit(None).cast("timestamp").alias("window_start")
-    no_n = F.lit(None).cast("long").alias("n")
-    return union_all([
-        flagged_rows.select(F.lit("flagged_customer").alias("rule"), "feed_offset", "txn_id",
-                            "customer_id", no_window, no_n),
-        lost_rows.select(F.lit("lost_card").alias("rule"), "feed_offset", "txn_id",
-                         "customer_id", no_window, no_n),
-        velocity_rows.select(F.lit("velocity").alias("rule"),
-                             F.col("first_feed_offset").alias("feed_offset"),
-                             F.col("first_txn_id").alias("txn_id"), "customer_id", "window_start",
-                             F.col("txn_count").alias("n")),
-        city_rows.select(F.lit("city_change").alias("rule"), "feed_offset", "txn_id", "customer_id",
-                         "window_start", F.col("changes").alias("n")),
-    ])
-
-
 def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
                time_col: str | Column = "event_time", window_seconds: int = 10,
                threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
