@@ -42,7 +42,8 @@ def test_count_windows_edges(spark):
 
 def test_count_trigger_is_cumulative(spark):
     rows = [(i, "d", "M", f"C{i}", f"P{i}", 10) for i in range(1, 12)]
-    df = spark.createDataFrame(rows, "seq long, sale_date string, month string, category string, product string, profit int")
+    schema = "seq long, sale_date string, month string, category string, product string, profit int"
+    df = spark.createDataFrame(rows, schema)
     got = [(r.records, r.profit_sum, r.category) for r in count_trigger(df, 5).orderBy("records").collect()]
     assert got == [(5, 50, "C1"), (10, 100, "C1")]
 

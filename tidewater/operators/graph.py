@@ -3,9 +3,10 @@
 Distances use unit edge weights, so the search is a breadth-first frontier loop: each
 round joins the newly reached vertices to their out-edges and keeps the targets not
 reached before. A frontier whose row count is within a bound is broadcast to the
-edge scan; a larger one is shuffled, where adaptive execution splits a hub's edges. The driver only decides when to stop; all rows stay on executors.
-Each round's frontier is checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor be replaced without replaying earlier rounds.
+edge scan; a larger one is shuffled, where adaptive execution splits a hub's edges.
+The Spark driver only decides when to stop; all rows stay on executors. Each round's
+frontier is checkpointed to the shared checkpoint folder, which cuts the lineage and
+lets a lost executor be replaced without replaying earlier rounds.
 """
 
 from __future__ import annotations

@@ -167,7 +167,8 @@ WITH t AS (
               OVER (ORDER BY epoch_ms RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM t
 )
-SELECT make_timestamp(min(epoch_ms) * 1000) AS session_start, make_timestamp((max(epoch_ms) + 5000) * 1000) AS session_end,
+SELECT make_timestamp(min(epoch_ms) * 1000) AS session_start,
+       make_timestamp((max(epoch_ms) + 5000) * 1000) AS session_end,
        count(*) AS readings, CAST(sum(value) AS BIGINT) AS value_sum
 FROM s GROUP BY sid
 """
