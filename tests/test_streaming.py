@@ -30,3 +30,33 @@ def test_count_window_state_folds_across_batches():
     # too few new rows to complete a group
     groups, rest = state.complete_groups(3, 5, 0, np.arange(1, 4), np.full(3, 2, dtype=np.int64), 10)
     assert groups == [] and rest == (6, 11, 0)
+
+
+def test_window_rules_of_the_stream_match_the_batch_walk(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import Row
+
+    from tidewater.plans.fraud import city_change_alerts, velocity_alerts
+    from tidewater.streaming.fraud import window_rule_alerts
+
+    rnd = random.Random(3)
+    base = datetime(2026, 1, 1)
+    rows, o = [], 0
+    # made-up swipes: fixed city sequences, then long random windows with many changes
+    for cust, cities in [("aba", "ABA"), ("abcc", "ABCC"), ("aAa", "AaA"), ("a_b", ["A", "", "B"])]:
+        for i, c in enumerate(cities):
+            o += 1
+            rows.append(Row(feed_offset=o, txn_id=f"T{o}", city=c, customer_id=cust,
+                            received_at=base + timedelta(seconds=i)))
+    for n in range(40):
+        o += 1
+        rows.append(Row(feed_offset=o, txn_id=f"T{o}", city=rnd.choice(["X", "x", "Y", "", "Z"]),
+                        customer_id=rnd.choice(["r1", "r2"]), received_at=base + timedelta(seconds=rnd.randint(0, 25))))
+    df = spark.createDataFrame(rows)
+    got = {(r.rule, r.feed_offset, r.n) for r in window_rule_alerts(df).collect()}
+    city = {("city_change", r.feed_offset, r.changes) for r in city_change_alerts(df, "received_at").collect()}
+    vel = {("velocity", r.first_feed_offset, r.txn_count) for r in velocity_alerts(df, "received_at").collect()}
+    assert got == city | vel
+    assert ("city_change", 3, 2) in got

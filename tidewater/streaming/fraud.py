@@ -6,13 +6,13 @@ The two window rules share one windowed aggregate over the arrival clock
 first transaction and the window's (offset, city) pairs. When the watermark passes a
 window's end, the window is closed and emits its velocity alert (more than ten rows)
 and its city-change alerts, computed with array functions over the offset-sorted
-rows. All four rules are one append-mode query writing to a file sink, so each alert
+rows in time linear in the window's size. All four rules are one append-mode query writing to a file sink, so each alert
 is written once across stops and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,30 +27,41 @@ VELOCITY_THRESHOLD = 10
 LATENESS = "0 seconds"
 
 
+def _alert(rule: str, offset: Column, txn_id: Column, n: Column) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), offset.alias("feed_offset"), txn_id.alias("txn_id"),
+                    F.col("customer_id").alias("customer_id"), F.col("w.start").alias("window_start"),
+                    n.cast("long").alias("n"))
+
+
 def window_rule_alerts(txns: DataFrame, size: str = WINDOW, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
-    """Velocity and city-change alerts of each closed (customer, window)."""
+    """Velocity and city-change alerts of each closed (customer, window).
+
+    City changes are found in time linear in the window's rows: the positions of the
+    changes are listed once; the k-th change (k >= 2) covers the rows from its
+    position up to the next change, and each covered row is flagged with count k.
+    """
     g = txns.groupBy("customer_id", F.window("received_at", size).alias("w")).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.array_sort(F.collect_list(F.struct(F.col("feed_offset").alias("o"), F.lower("city").alias("c"),
                                              F.col("txn_id").alias("t")))).alias("rows"))
-    def prev_c(i):
-        return F.try_element_at(F.col("rows"), i).getField("c")
-
-    flags = F.transform("rows", lambda x, i: F.when(
-        (i > 0) & (prev_c(i) != F.lit("")) & (x.getField("c") != prev_c(i)), 1).otherwise(0))
-    running = F.transform(flags, lambda f, i: F.aggregate(F.slice(flags, 1, i + 1), F.lit(0),
-                                                          lambda a, y: a + y))
-    city = F.filter(F.arrays_zip(F.col("rows").alias("r"), running.alias("k")), lambda z: z.getField("k") >= 2)
-    city_alerts = F.transform(city, lambda z: F.struct(
-        F.lit("city_change").alias("rule"), z.getField("r").getField("o").alias("feed_offset"),
-        z.getField("r").getField("t").alias("txn_id"), F.col("customer_id").alias("customer_id"),
-        F.col("w.start").alias("window_start"), z.getField("k").cast("long").alias("n")))
-    first = F.col("rows")[0]
-    velocity = F.filter(F.array(F.struct(
-        F.lit("velocity").alias("rule"), first.getField("o").alias("feed_offset"),
-        first.getField("t").alias("txn_id"), F.col("customer_id").alias("customer_id"),
-        F.col("w.start").alias("window_start"), F.col("txn_count").alias("n"))),
-        lambda a: a.getField("n") > threshold)
+    rows = F.col("rows")
+
+    def previous_city(i: Column) -> Column:
+        return F.try_element_at(rows, i).getField("c")
+
+    is_change = F.transform(rows, lambda x, i: (i > 0) & (previous_city(i) != F.lit(""))
+                            & (x.getField("c") != previous_city(i)))
+    changes_at = F.filter(F.transform(is_change, lambda f, i: F.when(f, i)), lambda p: p.isNotNull())
+    covered = F.transform(
+        F.slice(changes_at, 2, F.size(rows)),
+        lambda p, k: F.transform(
+            F.sequence(p, F.coalesce(F.try_element_at(changes_at, k + 3), F.size(rows)) - 1),
+            lambda i: _alert("city_change", F.element_at(rows, i + 1).getField("o"),
+                             F.element_at(rows, i + 1).getField("t"), k + 2)))
+    city_alerts = F.flatten(covered)
+    first = rows[0]
+    velocity = F.filter(F.array(_alert("velocity", first.getField("o"), first.getField("t"), F.col("txn_count"))),
+                        lambda a: a.getField("n") > threshold)
     alerts = g.select(F.explode(F.concat(velocity, city_alerts)).alias("a"))
     return alerts.select("a.*")
 
