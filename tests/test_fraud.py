@@ -62,3 +62,13 @@ def test_velocity_threshold_and_window_edges(spark):
     rows.append((o + 1, "2026-02-30 25:61:00", "X", "eleven"))  # invalid time: ignored
     out = fraud.velocity_alerts(fraud.with_event_time(_txns(spark, rows))).collect()
     assert [(r.customer_id, r.txn_count, r.first_feed_offset) for r in out] == [("eleven", 11, 11)]
+
+
+def test_large_lists_take_the_semi_join_path(spark, odd_dir):
+    from tests.compare import duckdb_rows, as_bag
+    txns = fraud.with_event_time(fraud.read_txns(spark, odd_dir))
+    flagged = spark.read.parquet(f"{odd_dir}/flagged_customers.parquet")
+    lost = spark.read.parquet(f"{odd_dir}/lost_cards.parquet")
+    got = fraud.all_alerts(txns, flagged, lost, max_broadcast_keys=0).toPandas()
+    want = duckdb_rows(odd_dir, fraud.FRAUD_ALERTS_SQL)
+    assert as_bag(got, got.columns) == as_bag(want, got.columns)

@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import utc_time
-from tidewater.operators.joins import bounded_broadcast, keep_listed, keep_listed_since, list_keys
+from tidewater.operators.joins import (
+    BROADCAST_MAX_KEYS,
+    has_at_most,
+    keep_listed,
+    keep_listed_since,
+    list_keys,
+)
 from tidewater.operators.routing import union_all
 from tidewater.sources import schemas
 from tidewater.sources.sinks import write_lines
@@ -110,24 +116,31 @@ def city_change_alerts(txns: DataFrame, time_col: str | Column = "event_time",
 
 def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
                time_col: str | Column = "event_time", window_seconds: int = 10,
-               threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
-    """All four rules over one scan and one shuffle of the transactions.
-
-    Each transaction is marked against both lists by map-side joins with the distinct
-    list keys (broadcast when proven small), then hash-partitioned once by (customer,
-    window). One ordered pass over each (customer, window) yields the city-change
-    count, the window's row count and its first row; every row then carries the list
-    of alerts it raises, which is exploded. Rows without a valid time take part in the
-    list rules only.
+               threshold: int = VELOCITY_THRESHOLD,
+               max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
+    """All four rules with the transactions shuffled once.
+
+    The transactions are hash-partitioned once by (customer, window); one ordered pass
+    over each (customer, window) yields the city-change count, the window's row count
+    and its first row, and every row carries the list of alerts it raises, which is
+    exploded. Rows without a valid time take part in the list rules only.
+
+    When both lists are proven small, each transaction is also marked against them by
+    map-side joins with the broadcast list keys before that shuffle, so the whole job
+    is one scan and one exchange. Larger lists are matched by separate semi joins,
+    where Spark's runtime Bloom filter keeps non-matching transactions out of the
+    shuffle, instead of shuffling every transaction once more per list.
     """
     t = F.col(time_col) if isinstance(time_col, str) else time_col
     size_us = window_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros(t) / size_us).cast("long") * size_us)
     marked = txns.select("feed_offset", "txn_id", "customer_id", "card_id", "city", start.alias("window_start"))
-    for name, key, lookup in (("_flagged", "customer_id", flagged), ("_lost", "card_id", lost)):
-        keys = bounded_broadcast(list_keys(lookup, key, f"{name}_key").withColumn(name, F.lit(True)),
-                                 source=lookup)
-        marked = marked.join(keys, marked[key] == keys[f"{name}_key"], "left").drop(f"{name}_key")
+    lists = (("_flagged", "flagged_customer", "customer_id", flagged), ("_lost", "lost_card", "card_id", lost))
+    small_lists = all(has_at_most(lookup, max_broadcast_keys) for _, _, _, lookup in lists)
+    if small_lists:
+        for flag, _, key, lookup in lists:
+            keys = F.broadcast(list_keys(lookup, key, f"{flag}_key").withColumn(flag, F.lit(True)))
+            marked = marked.join(keys, marked[key] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
     walk = Window.partitionBy("customer_id", "window_start").orderBy("feed_offset")
     city = F.lower(F.col("city"))
     prev = F.lag(city).over(walk)
@@ -145,14 +158,23 @@ def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
                                      n.cast("long").alias("n")))
 
     none = F.lit(None)
-    raised = F.array(
-        alert("flagged_customer", F.coalesce(F.col("_flagged"), F.lit(False)), none, none),
-        alert("lost_card", F.coalesce(F.col("_lost"), F.lit(False)), none, none),
+    raised = [
         alert("velocity", timed & (F.col("_pos") == 1) & (F.col("_count") > threshold),
               F.col("window_start"), F.col("_count")),
         alert("city_change", timed & (F.col("_changes") >= 2), F.col("window_start"), F.col("_changes")),
-    )
-    return rows.select(F.explode(F.filter(raised, lambda a: a.isNotNull())).alias("a")).select("a.*")
+    ]
+    if small_lists:
+        raised = [alert(rule, F.coalesce(F.col(flag), F.lit(False)), none, none)
+                  for flag, rule, _, _ in lists] + raised
+    out = rows.select(F.explode(F.filter(F.array(*raised), lambda a: a.isNotNull())).alias("a")).select("a.*")
+    if small_lists:
+        return out
+    base = txns.select("feed_offset", "txn_id", "customer_id", "card_id")
+    listed = [keep_listed(base, lookup, key, max_broadcast_keys=max_broadcast_keys).select(
+        F.lit(rule).alias("rule"), "feed_offset", "txn_id", "customer_id",
+        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("long").alias("n"))
+        for _, rule, key, lookup in lists]
+    return union_all(listed + [out])
 
 
 # ---------------------------------------------------------------- jobs
