@@ -60,3 +60,28 @@ def test_window_rules_of_the_stream_match_the_batch_walk(spark):
     vel = {("velocity", r.first_feed_offset, r.txn_count) for r in velocity_alerts(df, "received_at").collect()}
     assert got == city | vel
     assert ("city_change", 3, 2) in got
+
+
+def test_parity_split_stream_writes_each_side_once(spark, scratch_dir):
+    from tidewater.streaming.routing import run_parity_split, side_output_lines
+    feed, out, ckpt = f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    batches = [[(1, 7, 10, 3), (2, 7, 11, -4), (3, 7, 12, None)], [(4, 8, 13, 5), (5, 8, 14, 5)]]
+    for rows in batches:
+        spark.createDataFrame(rows, "arrival_seq long, sensor_id long, epoch_ms long, value int") \
+            .coalesce(1).write.mode("append").parquet(feed)
+        run_parity_split(spark, feed, out, ckpt)
+    odd = sorted(int(r.value) for r in side_output_lines(spark, out, "odd").collect())
+    even = sorted(int(r.value) for r in side_output_lines(spark, out, "even").collect())
+    assert (odd, even) == ([3, 5, 5], [-4])
+
+
+def test_delimited_feed_reads_typed_rows(spark, scratch_dir):
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from tidewater.streaming.runner import delimited_feed, run_available
+    schema = StructType([StructField("k", StringType()), StructField("v", IntegerType())])
+    feed, out, ckpt = f"{scratch_dir}/csv", f"{scratch_dir}/csv_out", f"{scratch_dir}/csv_ckpt"
+    spark.createDataFrame([("a", 1), ("b", None)], schema).write.option("sep", ";").csv(feed)
+    writer = delimited_feed(spark, feed, schema, sep=";").writeStream.format("parquet").option("path", out)
+    run_available(writer, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 1), ("b", None)]

@@ -69,6 +69,35 @@ def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> StreamingQue
     return query
 
 
+def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str,
+                        every: str = "1 second") -> StreamingQuery:
+    """Run with a micro-batch (and checkpoint commit) every ``every``, wait until all
+    input available now is processed, then cancel the query.
+
+    The checkpoint stays where it is, so starting again with the same folder resumes
+    exactly after the last committed micro-batch.
+    """
+    query = writer.option("checkpointLocation", checkpoint_dir).trigger(processingTime=every).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
+
+
+def delimited_feed(spark: SparkSession, folder: str, schema: StructType, sep: str = ",",
+                   header: bool = False, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Delimited text files arriving in a folder as a typed stream; a malformed line
+    fails the query."""
+    reader = (spark.readStream.schema(schema).option("sep", sep).option("header", header)
+              .option("mode", "FAILFAST"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder)
+
+
 def upsert_log_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     """Publish each micro-batch's changed rows to its own folder under ``output_dir``.
 

@@ -20,7 +20,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.sources import schemas
-from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_available
+from tidewater.streaming.runner import (
+    batch_folder,
+    parquet_feed,
+    read_batches,
+    run_available,
+    run_until_caught_up,
+)
 
 GROUP_OUTPUT = StructType([StructField("sensor_id", LongType()), StructField("group_no", LongType()),
                            StructField("value_sum", LongType()), StructField("last_arrival_seq", LongType())])
@@ -74,11 +80,14 @@ def count_window_groups(readings: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
-                      n: int = 10) -> StreamingQuery:
+                      n: int = 10, every: str = "1 second") -> StreamingQuery:
+    """Run the count windows with a checkpoint commit every ``every`` until the
+    available readings are processed, then cancel; the checkpoint is kept, and a later
+    call with the same folders resumes the unfinished groups."""
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
     writer = (count_window_groups(readings, n).writeStream.format("parquet").outputMode("append")
               .option("path", output_dir))
-    return run_available(writer, checkpoint_dir)
+    return run_until_caught_up(writer, checkpoint_dir, every)
 
 
 def count_window_result(spark: SparkSession, output_dir: str) -> DataFrame:
