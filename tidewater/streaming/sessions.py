@@ -3,8 +3,10 @@ to ascend: the watermark is the largest event time seen, so rows arriving after
 their session could have closed are dropped, as an ascending-time source does.
 
 A streaming session window needs a grouping key; a constant key makes the sessions
-unkeyed. The constant key holds the whole stream's open sessions in one state
-partition, which is inherent to unkeyed sessions; keyed sessions spread out.
+unkeyed, so every micro-batch meets in one state partition. To keep that task small,
+the job has Spark merge sessions inside each input partition before the shuffle
+(``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``): the single
+stateful task then receives a few partial sessions per input partition, not the rows.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ def session_sums(readings: DataFrame, gap: str = "5 seconds", lateness: str = "0
                     "readings", "value_sum")
 
 
+LOCAL_MERGE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def run_session_sums(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    spark.conf.set(LOCAL_MERGE, "true")
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
     writer = session_sums(readings).writeStream.format("parquet").outputMode("append").option("path", output_dir)
     return run_available(writer, checkpoint_dir)
