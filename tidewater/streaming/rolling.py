@@ -1,28 +1,40 @@
-"""Row-by-row rolling aggregates of the sales stream, kept in keyed state.
+"""Row-by-row rolling aggregates of the sales stream.
 
 A streaming aggregation in update mode publishes only the latest value per key and
-micro-batch; the rolling jobs emit one row per record. This job keeps, per month, the
-running count, total, minimum and maximum with the records that hold them and the
-month's first record, and emits every record's running values. Each micro-batch
-sorts a month's new records by ``seq`` and folds them in with numpy cumulative
-operations; the state lives in the checkpoint, so a restart continues the totals.
+micro-batch; the rolling jobs emit one row per record. Each micro-batch is handled
+with batch DataFrame operations:
+
+1. the batch's records get their running values within the batch from the two-level
+   prefix scan (``operators.running``), so a month holding most of the batch is still
+   split over many tasks;
+2. the state of earlier batches (one row per month: count, total, minimum and
+   maximum with the earliest records holding them, the month's first record) is read
+   from a state log in the checkpoint folder and folded in;
+3. the records' rows are appended to the output and each month's new state to the
+   state log, both under the batch id; a replayed batch writes a newer attempt that
+   supersedes the old one.
+
 Records must reach the stream in ``seq`` order, as a feed delivers them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tidewater.operators.joins import bounded_broadcast
+from tidewater.operators.running import (
+    first_row,
+    running_aggregates,
+    running_count,
+    running_max_by,
+    running_min_by,
+    running_sum,
+)
 from tidewater.sources import schemas
-from tidewater.streaming.runner import parquet_feed, run_available
+from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
 
 TRACE = StructType([
     StructField("seq", LongType()), StructField("month", StringType()),
@@ -35,75 +47,89 @@ TRACE = StructType([
 ])
 
 STATE = StructType([
-    StructField("records", LongType()), StructField("profit_sum", LongType()),
+    StructField("month", StringType()), StructField("records", LongType()), StructField("profit_sum", LongType()),
     StructField("profit_min", LongType()), StructField("min_seq", LongType()),
     StructField("profit_max", LongType()), StructField("max_seq", LongType()),
     StructField("first_seq", LongType()), StructField("sale_date", StringType()),
     StructField("category", StringType()), StructField("product", StringType()),
 ])
 
-
-def _holder(values: np.ndarray, seqs: np.ndarray, best0, seq0, smaller: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Running minimum (``smaller``) or maximum from a prior state, and the seq of the
-    earliest row holding it: a row takes over only with a strictly better value."""
-    sign = 1 if smaller else -1
-    v = sign * values
-    start = np.inf if best0 is None else sign * best0
-    running = np.minimum.accumulate(np.concatenate([[start], v]))
-    takes_over = v < running[:-1]
-    idx = np.maximum.accumulate(np.where(takes_over, np.arange(len(v)), -1))
-    holder = np.where(idx >= 0, seqs[np.maximum(idx, 0)], -1 if seq0 is None else seq0)
-    return (sign * running[1:]).astype(np.int64), holder.astype(np.int64)
-
-
-def fold_month(month: str, rows: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """Running values of a month's new rows (sorted by seq) given the prior state."""
-    rows = rows.sort_values("seq")
-    seqs = rows["seq"].to_numpy(dtype=np.int64)
-    profit = rows["profit"].to_numpy(dtype=np.int64)
-    if state is None:
-        first = rows.iloc[0]
-        state = (0, 0, None, None, None, None, int(first["seq"]), first["sale_date"], first["category"],
-                 first["product"])
-    n0, s0, mn0, mnseq0, mx0, mxseq0, first_seq, sale_date, category, product = state
-    records = n0 + np.arange(1, len(rows) + 1, dtype=np.int64)
-    totals = s0 + np.cumsum(profit)
-    mins, min_seqs = _holder(profit, seqs, mn0, mnseq0, smaller=True)
-    maxs, max_seqs = _holder(profit, seqs, mx0, mxseq0, smaller=False)
-    out = pd.DataFrame({
-        "seq": seqs, "month": month, "records": records, "profit_sum": totals,
-        "avg_profit": totals / records, "profit_min": mins, "min_seq": min_seqs,
-        "profit_max": maxs, "max_seq": max_seqs, "first_seq": first_seq, "sale_date": sale_date,
-        "category": category, "product": product,
-    })
-    new_state = (int(records[-1]), int(totals[-1]), int(mins[-1]), int(min_seqs[-1]), int(maxs[-1]),
-                 int(max_seqs[-1]), first_seq, sale_date, category, product)
-    return out, new_state
-
-
-def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    out, new_state = fold_month(key[0], rows, state.get if state.exists else None)
-    state.update(new_state)
-    yield out
-
-
-def rolling_trace(sales: DataFrame) -> DataFrame:
-    """One row per record with a profit: the month's running values at that record."""
-    priced = sales.where(F.col("profit").isNotNull()).select("seq", "month", "sale_date", "category",
-                                                             "product", "profit")
-    return priced.groupBy("month").applyInPandasWithState(_step, TRACE, STATE, "append",
-                                                          GroupStateTimeout.NoTimeout)
-
-
-def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+CARRIED = ("sale_date", "category", "product")
+RUNNING = {"_n": running_count(), "_s": running_sum("profit"), "_mn": running_min_by("profit"),
+           "_mx": running_max_by("profit"), "_f": first_row(*CARRIED)}
+
+
+def _fold(prior: str, n: Column, s: Column, mn: Column, mx: Column, first: Column) -> list[Column]:
+    """Running values after folding a month's earlier state (columns ``{prior}_*``,
+    null for a new month) into values computed within the batch."""
+    def p(c: str) -> Column:
+        return F.col(f"{prior}_{c}")
+
+    has = p("records").isNotNull()
+    # the earlier record wins ties, and earlier batches hold earlier records
+    keep_min = has & (p("profit_min") <= mn.getField("value"))
+    keep_max = has & (p("profit_max") >= mx.getField("value"))
+    records = F.coalesce(p("records"), F.lit(0)) + n
+    total = F.coalesce(p("profit_sum"), F.lit(0)) + s
+    return [
+        records.alias("records"), total.alias("profit_sum"), (total / records).alias("avg_profit"),
+        F.when(keep_min, p("profit_min")).otherwise(mn.getField("value")).cast("long").alias("profit_min"),
+        F.when(keep_min, p("min_seq")).otherwise(mn.getField("order")).alias("min_seq"),
+        F.when(keep_max, p("profit_max")).otherwise(mx.getField("value")).cast("long").alias("profit_max"),
+        F.when(keep_max, p("max_seq")).otherwise(-mx.getField("order")).alias("max_seq"),
+        F.when(has, p("first_seq")).otherwise(first.getField("order")).alias("first_seq"),
+        *[F.when(has, p(c)).otherwise(first.getField(c)).alias(c) for c in CARRIED],
+    ]
+
+
+def fold_batch(priced: DataFrame, prior: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Trace rows of one batch of priced records, and each month's state after it."""
+    prior = bounded_broadcast(prior.select(*[F.col(c).alias(f"_p_{c}") for c in STATE.fieldNames()]))
+    on_month = F.col("month") == F.col("_p_month")
+    local = running_aggregates(priced, ["month"], "seq", RUNNING)
+    trace = local.join(prior, on_month, "left").select(
+        "seq", "month", *_fold("_p", F.col("_n"), F.col("_s"), F.col("_mn"), F.col("_mx"), F.col("_f")))
+    whole = priced.groupBy("month").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("profit").alias("_s"),
+        F.min(F.struct(F.col("profit").alias("value"), F.col("seq").alias("order"))).alias("_mn"),
+        F.max(F.struct(F.col("profit").alias("value"), (-F.col("seq")).alias("order"))).alias("_mx"),
+        F.min(F.struct(F.col("seq").alias("order"), *[F.col(c).alias(c) for c in CARRIED])).alias("_f"))
+    state = whole.join(prior, on_month, "full").select(
+        F.coalesce("month", "_p_month").alias("month"),
+        *_fold("_p", F.coalesce("_n", F.lit(0)), F.coalesce("_s", F.lit(0)), F.col("_mn"), F.col("_mx"),
+               F.col("_f")))
+    return trace.select(*TRACE.fieldNames()), state.select(*STATE.fieldNames())
+
+
+def _priced(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("profit").isNotNull()).select("seq", "month", "profit", *CARRIED)
+
+
+def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
+                      emit=None) -> StreamingQuery:
+    """Run the rolling trace until the available records are read. ``emit`` may turn
+    the trace rows into the rows to publish (for example the count trigger)."""
+    state_log = f"{checkpoint_dir}/month_state"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        states = read_batches(spark, state_log, STATE).where(F.col(BATCH_COL) < batch_id)
+        latest = F.max_by(F.struct(*[F.col(c) for c in STATE.fieldNames() if c != "month"]), F.col(BATCH_COL))
+        prior = states.groupBy("month").agg(latest.alias("_s")).select("month", "_s.*")
+        trace, state = fold_batch(_priced(batch), prior)
+        out = emit(trace) if emit else trace
+        out.write.parquet(batch_folder(output_dir, batch_id))
+        state.write.parquet(batch_folder(state_log, batch_id))
+        batch.unpersist()
+
+    # an empty state before the first batch, so the log can always be read
+    spark.createDataFrame([], STATE).write.parquet(batch_folder(state_log, -1))
     sales = parquet_feed(spark, feed_dir, schemas.PROFIT_LOG)
-    writer = rolling_trace(sales).writeStream.format("parquet").outputMode("append").option("path", output_dir)
-    return run_available(writer, checkpoint_dir)
+    return run_available(sales.writeStream.foreachBatch(handle), checkpoint_dir)
 
 
 def rolling_trace_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*TRACE.fieldNames())
+    return read_batches(spark, output_dir, TRACE).select(*TRACE.fieldNames())
 
 
 def count_trigger_rows(trace: DataFrame, n: int = 5) -> DataFrame:
@@ -113,13 +139,15 @@ def count_trigger_rows(trace: DataFrame, n: int = 5) -> DataFrame:
                                                          "profit_sum")
 
 
+COUNT_TRIGGER = StructType([StructField("month", StringType()), StructField("records", LongType()),
+                            StructField("seq", LongType()), StructField("category", StringType()),
+                            StructField("product", StringType()), StructField("profit_sum", LongType())])
+
+
 def run_count_trigger(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
                       n: int = 5) -> StreamingQuery:
-    sales = parquet_feed(spark, feed_dir, schemas.PROFIT_LOG)
-    writer = (count_trigger_rows(rolling_trace(sales), n).writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir))
-    return run_available(writer, checkpoint_dir)
+    return run_rolling_trace(spark, feed_dir, output_dir, checkpoint_dir, lambda t: count_trigger_rows(t, n))
 
 
 def count_trigger_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("month", "records", "seq", "category", "product", "profit_sum")
+    return read_batches(spark, output_dir, COUNT_TRIGGER).select(*COUNT_TRIGGER.fieldNames())
