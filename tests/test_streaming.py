@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tidewater.streaming import counts, state
+from tidewater.streaming import counts
 from tidewater.streaming.runner import latest_values, line_feed, run_available, upsert_log_writer
 from tidewater.plans.text import word_counts
 
@@ -21,15 +21,15 @@ def test_word_counts_over_text_files_survive_a_restart(spark, scratch_dir):
     assert got["be"] == 2 and got["caf"] == 2
 
 
-def test_count_window_state_folds_across_batches():
-    import numpy as np
-    # 7 pending rows summing to 70, then 15 new rows of value 1: two groups complete
-    groups, rest = state.complete_groups(7, 70, 2, np.arange(100, 115), np.ones(15, dtype=np.int64), 10)
-    assert groups == [(3, 73, 102), (4, 10, 112)]
-    assert rest == (2, 2, 4)
-    # too few new rows to complete a group
-    groups, rest = state.complete_groups(3, 5, 0, np.arange(1, 4), np.full(3, 2, dtype=np.int64), 10)
-    assert groups == [] and rest == (6, 11, 0)
+def test_count_windows_fold_across_batches(spark):
+    from tidewater.streaming.state import COUNT_STATE, fold_count_windows
+    # sensor 1 had 7 readings pending with sum 70; 15 new readings of 1 complete two groups
+    prior = spark.createDataFrame([(1, 7, 70)], COUNT_STATE)
+    rows = spark.createDataFrame([(1, 100 + i, 1) for i in range(15)] + [(2, 200 + i, 2) for i in range(3)],
+                                 "sensor_id long, arrival_seq long, value int")
+    complete, state = fold_count_windows(rows, prior, 10)
+    assert sorted(tuple(r) for r in complete.collect()) == [(1, 1, 73, 102), (1, 2, 10, 112)]
+    assert sorted(tuple(r) for r in state.collect()) == [(1, 22, 2), (2, 3, 6)]
 
 
 def test_window_rules_of_the_stream_match_the_batch_walk(spark):

@@ -1,26 +1,29 @@
-"""Keyed state across micro-batches: ten-reading count windows per sensor, the
-lookup of their unfinished groups, and delivery of rows in bounded groups.
-
-The count window keeps, per sensor, the rows counted and the sum of the unfinished
-group and the number of groups emitted. Each micro-batch gathers a sensor's new rows,
-sorts them by arrival, and emits the groups they complete (vectorised with numpy).
-The state lives in the checkpoint, so a restart continues the unfinished groups.
+"""State across micro-batches: ten-reading count windows per sensor, the lookup of
+their unfinished groups, and delivery of rows in bounded groups.
+
+Count windows run per micro-batch on batch DataFrame operations. The state is one
+row per sensor in a state log in the checkpoint folder: readings counted so far and
+the sum of the unfinished group. Each micro-batch numbers its readings per sensor
+with the two-level prefix scan (so the hot sensor is split over many tasks), offsets
+the numbers by the sensor's earlier count, sums each group of ``n`` within the
+batch, adds the earlier part of a group that began in an earlier batch, and emits
+the groups that are complete. Output and state are written under the batch id; a
+batch replayed after a stop writes a newer attempt that supersedes the old one, so a
+restart continues the unfinished groups with nothing lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tidewater.operators.joins import bounded_broadcast
+from tidewater.operators.running import running_aggregates, running_count
 from tidewater.sources import schemas
 from tidewater.streaming.runner import (
+    BATCH_COL,
     batch_folder,
     parquet_feed,
     read_batches,
@@ -30,76 +33,80 @@ from tidewater.streaming.runner import (
 
 GROUP_OUTPUT = StructType([StructField("sensor_id", LongType()), StructField("group_no", LongType()),
                            StructField("value_sum", LongType()), StructField("last_arrival_seq", LongType())])
-GROUP_STATE = StructType([StructField("pending_count", LongType()), StructField("pending_sum", LongType()),
-                          StructField("groups_done", LongType())])
-
-
-def complete_groups(pending_count: int, pending_sum: int, groups_done: int, seqs: np.ndarray,
-                    values: np.ndarray, n: int) -> tuple[list[tuple[int, int, int]], tuple[int, int, int]]:
-    """Fold ordered new rows into a pending group of ``n``.
-
-    Returns the completed groups as ``(group_no, value_sum, last_seq)`` and the new
-    ``(pending_count, pending_sum, groups_done)``.
-    """
-    m = len(values)
-    total = pending_count + m
-    full = total // n
-    prefix = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    groups = []
-    start = 0
-    for j in range(1, full + 1):
-        end = j * n - pending_count          # rows of this batch used up to this group
-        s = int(prefix[end] - prefix[start]) + (pending_sum if j == 1 else 0)
-        groups.append((groups_done + j, s, int(seqs[end - 1])))
-        start = end
-    if full:
-        rest_count, rest_sum = total - full * n, int(prefix[m] - prefix[start])
-    else:
-        rest_count, rest_sum = total, pending_sum + int(prefix[m])
-    return groups, (rest_count, rest_sum, groups_done + full)
-
-
-def _count_window_step(n: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("arrival_seq")
-        count, total, done = state.get if state.exists else (0, 0, 0)
-        groups, new_state = complete_groups(int(count), int(total), int(done),
-                                            rows["arrival_seq"].to_numpy(), rows["value"].to_numpy(), n)
-        state.update(new_state)
-        yield pd.DataFrame([(int(key[0]), g, s, q) for g, s, q in groups],
-                           columns=GROUP_OUTPUT.fieldNames())
-    return step
-
-
-def count_window_groups(readings: DataFrame, n: int = 10) -> DataFrame:
-    """Per sensor, one row per completed group of ``n`` non-null readings in arrival
-    order; the state carries the unfinished group into later micro-batches."""
-    valued = readings.where(F.col("value").isNotNull()).select("sensor_id", "arrival_seq", "value")
-    return valued.groupBy("sensor_id").applyInPandasWithState(
-        _count_window_step(n), GROUP_OUTPUT, GROUP_STATE, "append", GroupStateTimeout.NoTimeout)
+COUNT_STATE = StructType([StructField("sensor_id", LongType()), StructField("counted", LongType()),
+                          StructField("pending_sum", LongType())])
+
+
+def latest_state(spark: SparkSession, state_log: str, before: int | None = None) -> DataFrame:
+    """Per sensor, the state row of the latest batch (before ``before`` if given)."""
+    states = read_batches(spark, state_log, COUNT_STATE)
+    if before is not None:
+        states = states.where(F.col(BATCH_COL) < before)
+    latest = F.max_by(F.struct("counted", "pending_sum"), F.col(BATCH_COL))
+    return states.groupBy("sensor_id").agg(latest.alias("_s")).select("sensor_id", "_s.*")
+
+
+def fold_count_windows(readings: DataFrame, prior: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Completed groups of one batch of non-null readings, and each sensor's new state."""
+    prior = bounded_broadcast(prior.select(F.col("sensor_id").alias("_p_sensor"), F.col("counted").alias("_p_n"),
+                                           F.col("pending_sum").alias("_p_sum")))
+    local = running_aggregates(readings, ["sensor_id"], "arrival_seq", {"_pos": running_count()})
+    numbered = (local.join(prior, local["sensor_id"] == prior["_p_sensor"], "left")
+                .withColumn("_before", F.coalesce("_p_n", F.lit(0)))
+                .withColumn("group_no", F.floor((F.col("_before") + F.col("_pos") - 1) / n).cast("long") + 1))
+    groups = numbered.groupBy("sensor_id", "group_no").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum("value").alias("_s"), F.max("arrival_seq").alias("_last"),
+        F.first("_before").alias("_before"), F.first(F.coalesce("_p_sum", F.lit(0))).alias("_p_sum"))
+    # the part of a group that earlier batches already counted
+    carried = F.when(F.col("group_no") == F.floor(F.col("_before") / n) + 1, F.col("_before") % n).otherwise(0)
+    groups = (groups.withColumn("_rows", F.col("_c") + carried)
+              .withColumn("_sum", F.col("_s") + F.when(carried > 0, F.col("_p_sum")).otherwise(0)))
+    complete = groups.where(F.col("_rows") == n).select(
+        "sensor_id", "group_no", F.col("_sum").cast("long").alias("value_sum"),
+        F.col("_last").alias("last_arrival_seq"))
+    last = groups.groupBy("sensor_id").agg(
+        F.max_by(F.struct("_rows", "_sum"), F.col("group_no")).alias("_g"),
+        F.sum("_c").alias("_added"), F.first("_before").alias("_before"))
+    state = last.select(
+        "sensor_id", (F.col("_before") + F.col("_added")).alias("counted"),
+        F.when(F.col("_g._rows") < n, F.col("_g._sum")).otherwise(0).cast("long").alias("pending_sum"))
+    return complete, state
 
 
 def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
                       n: int = 10, every: str = "1 second") -> StreamingQuery:
     """Run the count windows with a checkpoint commit every ``every`` until the
-    available readings are processed, then cancel; the checkpoint is kept, and a later
-    call with the same folders resumes the unfinished groups."""
+    available readings are processed, then cancel; the checkpoint and the state log
+    are kept, and a later call with the same folders resumes the unfinished groups."""
+    state_log = state_log_folder(checkpoint_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        valued = batch.where(F.col("value").isNotNull()).select("sensor_id", "arrival_seq", "value")
+        complete, state = fold_count_windows(valued, latest_state(spark, state_log, batch_id), n)
+        complete.write.parquet(batch_folder(output_dir, batch_id))
+        state.write.parquet(batch_folder(state_log, batch_id))
+        batch.unpersist()
+
+    # an empty state before the first batch, so the log can always be read
+    spark.createDataFrame([], COUNT_STATE).write.parquet(batch_folder(state_log, -1))
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
-    writer = (count_window_groups(readings, n).writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir))
-    return run_until_caught_up(writer, checkpoint_dir, every)
+    return run_until_caught_up(readings.writeStream.foreachBatch(handle), checkpoint_dir, every)
+
+
+def state_log_folder(checkpoint_dir: str) -> str:
+    return f"{checkpoint_dir}/sensor_state"
 
 
 def count_window_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir)
+    return read_batches(spark, output_dir, GROUP_OUTPUT).select(*GROUP_OUTPUT.fieldNames())
 
 
-def pending_state(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The unfinished group per sensor, read from the count-window job's saved state."""
-    state = spark.read.format("statestore").load(checkpoint_dir)
-    return (state.select(F.col("key.sensor_id").alias("sensor_id"),
-                         F.col("value.groupState.pending_count").alias("pending_count"),
-                         F.col("value.groupState.pending_sum").alias("pending_sum"))
+def pending_state(spark: SparkSession, checkpoint_dir: str, n: int = 10) -> DataFrame:
+    """The unfinished group per sensor, looked up by key in the count-window job's
+    saved state: its row count and value sum. Sensors with nothing pending are absent."""
+    state = latest_state(spark, state_log_folder(checkpoint_dir))
+    return (state.select("sensor_id", (F.col("counted") % n).alias("pending_count"), "pending_sum")
             .where(F.col("pending_count") > 0))
 
 
