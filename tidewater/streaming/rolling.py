@@ -115,11 +115,12 @@ def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, check
         batch = batch.persist()
         states = read_batches(spark, state_log, STATE).where(F.col(BATCH_COL) < batch_id)
         latest = F.max_by(F.struct(*[F.col(c) for c in STATE.fieldNames() if c != "month"]), F.col(BATCH_COL))
-        prior = states.groupBy("month").agg(latest.alias("_s")).select("month", "_s.*")
+        prior = states.groupBy("month").agg(latest.alias("_s")).select("month", "_s.*").persist()
         trace, state = fold_batch(_priced(batch), prior)
         out = emit(trace) if emit else trace
         out.write.parquet(batch_folder(output_dir, batch_id))
         state.write.parquet(batch_folder(state_log, batch_id))
+        prior.unpersist()
         batch.unpersist()
 
     # an empty state before the first batch, so the log can always be read

@@ -46,8 +46,9 @@ def latest_state(spark: SparkSession, state_log: str, before: int | None = None)
     return states.groupBy("sensor_id").agg(latest.alias("_s")).select("sensor_id", "_s.*")
 
 
-def fold_count_windows(readings: DataFrame, prior: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """Completed groups of one batch of non-null readings, and each sensor's new state."""
+def batch_groups(readings: DataFrame, prior: DataFrame, n: int) -> DataFrame:
+    """The groups of ``n`` that one batch of non-null readings touches, with their rows
+    and sums including the part counted in earlier batches."""
     prior = bounded_broadcast(prior.select(F.col("sensor_id").alias("_p_sensor"), F.col("counted").alias("_p_n"),
                                            F.col("pending_sum").alias("_p_sum")))
     local = running_aggregates(readings, ["sensor_id"], "arrival_seq", {"_pos": running_count()})
@@ -59,18 +60,30 @@ def fold_count_windows(readings: DataFrame, prior: DataFrame, n: int) -> tuple[D
         F.first("_before").alias("_before"), F.first(F.coalesce("_p_sum", F.lit(0))).alias("_p_sum"))
     # the part of a group that earlier batches already counted
     carried = F.when(F.col("group_no") == F.floor(F.col("_before") / n) + 1, F.col("_before") % n).otherwise(0)
-    groups = (groups.withColumn("_rows", F.col("_c") + carried)
-              .withColumn("_sum", F.col("_s") + F.when(carried > 0, F.col("_p_sum")).otherwise(0)))
-    complete = groups.where(F.col("_rows") == n).select(
+    return (groups.withColumn("_rows", F.col("_c") + carried)
+            .withColumn("_sum", F.col("_s") + F.when(carried > 0, F.col("_p_sum")).otherwise(0)))
+
+
+def completed_groups(groups: DataFrame, n: int) -> DataFrame:
+    return groups.where(F.col("_rows") == n).select(
         "sensor_id", "group_no", F.col("_sum").cast("long").alias("value_sum"),
         F.col("_last").alias("last_arrival_seq"))
+
+
+def new_state(groups: DataFrame, n: int) -> DataFrame:
+    """Each touched sensor's readings counted so far and the sum of its unfinished group."""
     last = groups.groupBy("sensor_id").agg(
         F.max_by(F.struct("_rows", "_sum"), F.col("group_no")).alias("_g"),
         F.sum("_c").alias("_added"), F.first("_before").alias("_before"))
-    state = last.select(
+    return last.select(
         "sensor_id", (F.col("_before") + F.col("_added")).alias("counted"),
         F.when(F.col("_g._rows") < n, F.col("_g._sum")).otherwise(0).cast("long").alias("pending_sum"))
-    return complete, state
+
+
+def fold_count_windows(readings: DataFrame, prior: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Completed groups of one batch of non-null readings, and each sensor's new state."""
+    groups = batch_groups(readings, prior, n)
+    return completed_groups(groups, n), new_state(groups, n)
 
 
 def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
@@ -83,9 +96,11 @@ def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         valued = batch.where(F.col("value").isNotNull()).select("sensor_id", "arrival_seq", "value")
-        complete, state = fold_count_windows(valued, latest_state(spark, state_log, batch_id), n)
-        complete.write.parquet(batch_folder(output_dir, batch_id))
-        state.write.parquet(batch_folder(state_log, batch_id))
+        # both outputs come from the per-group sums, computed once
+        groups = batch_groups(valued, latest_state(spark, state_log, batch_id), n).persist()
+        completed_groups(groups, n).write.parquet(batch_folder(output_dir, batch_id))
+        new_state(groups, n).write.parquet(batch_folder(state_log, batch_id))
+        groups.unpersist()
         batch.unpersist()
 
     # an empty state before the first batch, so the log can always be read
