@@ -3,15 +3,19 @@ exclusion list is itself a feed.
 
 Roster records and exclusion entries arrive as one tagged stream. Each micro-batch:
 
-1. appends its exclusion entries, reduced to the earliest time per employee, to an
-   exclusion log in the checkpoint folder;
-2. drops the batch's roster records that a logged entry (this batch or earlier) has
+1. merges its exclusion entries into the exclusion table of the previous batch
+   (earliest time per employee) and writes the result to the exclusion log in the
+   checkpoint folder;
+2. drops the batch's roster records that an entry (this batch or earlier) has
    excluded at or before their ``arrived_at``;
-3. appends the batch's per-department counts of kept records to a totals log;
+3. adds the batch's per-department counts of kept records to the previous batch's
+   totals and writes them to the totals log;
 4. numbers the kept records per department in ``seq`` order with the two-level prefix
    scan, adds the department totals of earlier batches (a small table, one row per
    department), and appends one row per kept record to the output.
 
+Each batch reads only the previous batch's tables, however long the stream has run.
+
 Everything is written under the batch id; a replayed batch writes a newer attempt
 that supersedes the old one, so nothing is counted twice and nothing is deleted. Records must arrive in ``seq`` order.
 """
@@ -25,7 +29,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
 from tidewater.operators.running import running_aggregates, running_count
-from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
+from tidewater.streaming.runner import (
+    batch_folder,
+    parquet_feed,
+    previous_state,
+    read_batches,
+    run_available,
+    seed_state,
+)
 
 OUTPUT_COLUMNS = ["seq", "employee_id", "department", "headcount"]
 _ROSTER_FIELDS = ["seq", "employee_id", "department", "arrived_at"]
@@ -47,11 +58,6 @@ OUTPUT_SCHEMA = StructType([StructField("seq", LongType()), StructField("employe
                             StructField("department", StringType()), StructField("headcount", LongType())])
 
 
-def _read_log(spark: SparkSession, folder: str, before: int, schema: StructType) -> DataFrame:
-    """Rows a log holds from batches before ``before``."""
-    return read_batches(spark, folder, schema).where(F.col(BATCH_COL) < before).drop(BATCH_COL)
-
-
 def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataFrame, output_dir: str,
                        checkpoint_dir: str) -> StreamingQuery:
     excl_log = f"{checkpoint_dir}/exclusion_log"
@@ -59,26 +65,30 @@ def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataF
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = (batch.where(F.col("_entry")).groupBy("employee_id").agg(F.min("since").alias("since")))
-        entries.write.parquet(batch_folder(excl_log, batch_id))
-        known = bounded_broadcast(_read_log(spark, excl_log, batch_id + 1, EXCLUSION_SCHEMA)
-                                  .groupBy("employee_id").agg(F.min("since").alias("since")))
+        entries = batch.where(F.col("_entry")).select("employee_id", "since")
+        (previous_state(spark, excl_log, batch_id, EXCLUSION_SCHEMA).unionByName(entries)
+         .groupBy("employee_id").agg(F.min("since").alias("since"))
+         .write.parquet(batch_folder(excl_log, batch_id)))
+        known = bounded_broadcast(previous_state(spark, excl_log, batch_id + 1, EXCLUSION_SCHEMA))
         records = batch.where(~F.col("_entry")).select(*_ROSTER_FIELDS)
         cond = (records["employee_id"] == known["employee_id"]) & (records["arrived_at"] >= known["since"])
-        kept = records.join(known, on=cond, how="left_anti")
-        (kept.groupBy("department").agg(F.count(F.lit(1)).alias("kept"))
-         .write.parquet(batch_folder(totals_log, batch_id)))
+        kept = records.join(known, on=cond, how="left_anti").persist()
         # one row per department: the kept records of all earlier batches
-        prior = F.broadcast(_read_log(spark, totals_log, batch_id, TOTALS_SCHEMA)
-                            .groupBy("department").agg(F.sum("kept").alias("_prior"))
-                            .withColumnRenamed("department", "_dept"))
+        prior = previous_state(spark, totals_log, batch_id, TOTALS_SCHEMA)
+        (prior.unionByName(kept.groupBy("department").agg(F.count(F.lit(1)).alias("kept")))
+         .groupBy("department").agg(F.sum("kept").cast("long").alias("kept"))
+         .write.parquet(batch_folder(totals_log, batch_id)))
+        earlier = F.broadcast(prior.select(F.col("department").alias("_dept"), F.col("kept").alias("_prior")))
         numbered = running_aggregates(kept, ["department"], "seq", {"_n": running_count()})
-        numbered = numbered.join(prior, numbered["department"].eqNullSafe(prior["_dept"]), "left")
+        numbered = numbered.join(earlier, numbered["department"].eqNullSafe(earlier["_dept"]), "left")
         out = numbered.select("seq", "employee_id", "department",
                               (F.col("_n") + F.coalesce("_prior", F.lit(0))).cast("long").alias("headcount"))
         out.write.parquet(batch_folder(output_dir, batch_id))
+        kept.unpersist()
         batch.unpersist()
 
+    seed_state(spark, excl_log, EXCLUSION_SCHEMA)
+    seed_state(spark, totals_log, TOTALS_SCHEMA)
     writer = tagged_feed(roster, exclusions).writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint_dir)
 

@@ -3,18 +3,18 @@
 List entries and transactions arrive as streams. They are tagged and unioned into one
 stream, and each micro-batch is handled with ordinary DataFrame joins:
 
-1. the batch's list entries are reduced to (list, key, earliest effective time) and
-   appended to a list log in the checkpoint folder, under the batch id;
-2. the list known so far is the log of all earlier batches plus this batch's entries,
-   again reduced to the earliest time per key (entries are never withdrawn);
-3. the batch's transactions are semi-joined to that list on key, keeping those whose
+1. the list known after the previous batch (list, key, earliest effective time) is
+   read from the list log in the checkpoint folder, this batch's entries are merged
+   in keeping the earliest time per key (entries are never withdrawn), and the result
+   is written back under the batch id;
+2. the batch's transactions are semi-joined to that list on key, keeping those whose
    ``received_at`` is at or after the key's effective time.
 
 A transaction is judged by the entries that have arrived by its micro-batch, as a live
 list behaves. Both the log and the alerts are written under the batch id; a batch
 replayed after a stop writes a newer attempt that supersedes the old one, so nothing
-is repeated and nothing is deleted. The list is
-broadcast once a bounded count proves it small.
+is repeated and nothing is deleted. The list is broadcast once a bounded count proves
+it small.
 """
 
 from __future__ import annotations
@@ -26,7 +26,14 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidewater.functions.scalars import utc_time
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
-from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
+from tidewater.streaming.runner import (
+    batch_folder,
+    parquet_feed,
+    previous_state,
+    read_batches,
+    run_available,
+    seed_state,
+)
 
 ALERT_COLUMNS = ["rule", "feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
 ALERT_SCHEMA = StructType([StructField("rule", StringType()), StructField("feed_offset", LongType()),
@@ -80,13 +87,16 @@ def run_live_lists(spark: SparkSession, txns: DataFrame, flagged: DataFrame, los
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = earliest_entries(batch.where(F.col("rule").isNotNull()))
-        entries.write.parquet(batch_folder(log_dir, batch_id))
-        log = read_batches(spark, log_dir, ENTRY_SCHEMA).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-        alerts = batch_alerts(batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS), earliest_entries(log))
+        prior = previous_state(spark, log_dir, batch_id, ENTRY_SCHEMA)
+        entries = batch.where(F.col("rule").isNotNull()).select("rule", "key", "since")
+        known = earliest_entries(prior.unionByName(entries))
+        known.write.parquet(batch_folder(log_dir, batch_id))
+        known = previous_state(spark, log_dir, batch_id + 1, ENTRY_SCHEMA)
+        alerts = batch_alerts(batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS), known)
         alerts.write.parquet(batch_folder(output_dir, batch_id))
         batch.unpersist()
 
+    seed_state(spark, log_dir, ENTRY_SCHEMA)
     writer = tagged_feed(txns, flagged, lost).writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint_dir)
 

@@ -7,12 +7,12 @@ with batch DataFrame operations:
 1. the batch's records get their running values within the batch from the two-level
    prefix scan (``operators.running``), so a month holding most of the batch is still
    split over many tasks;
-2. the state of earlier batches (one row per month: count, total, minimum and
+2. the state after the previous batch (one row per month: count, total, minimum and
    maximum with the earliest records holding them, the month's first record) is read
-   from a state log in the checkpoint folder and folded in;
-3. the records' rows are appended to the output and each month's new state to the
-   state log, both under the batch id; a replayed batch writes a newer attempt that
-   supersedes the old one.
+   from the state log in the checkpoint folder and folded in;
+3. the records' rows are appended to the output and the full state after this batch
+   to the state log, both under the batch id; a replayed batch writes a newer attempt
+   that supersedes the old one. Each batch reads only the previous batch's state.
 
 Records must reach the stream in ``seq`` order, as a feed delivers them.
 """
@@ -34,7 +34,14 @@ from tidewater.operators.running import (
     running_sum,
 )
 from tidewater.sources import schemas
-from tidewater.streaming.runner import BATCH_COL, batch_folder, parquet_feed, read_batches, run_available
+from tidewater.streaming.runner import (
+    batch_folder,
+    parquet_feed,
+    previous_state,
+    read_batches,
+    run_available,
+    seed_state,
+)
 
 TRACE = StructType([
     StructField("seq", LongType()), StructField("month", StringType()),
@@ -113,9 +120,7 @@ def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, check
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        states = read_batches(spark, state_log, STATE).where(F.col(BATCH_COL) < batch_id)
-        latest = F.max_by(F.struct(*[F.col(c) for c in STATE.fieldNames() if c != "month"]), F.col(BATCH_COL))
-        prior = states.groupBy("month").agg(latest.alias("_s")).select("month", "_s.*").persist()
+        prior = previous_state(spark, state_log, batch_id, STATE).persist()
         trace, state = fold_batch(_priced(batch), prior)
         out = emit(trace) if emit else trace
         out.write.parquet(batch_folder(output_dir, batch_id))
@@ -123,8 +128,7 @@ def run_rolling_trace(spark: SparkSession, feed_dir: str, output_dir: str, check
         prior.unpersist()
         batch.unpersist()
 
-    # an empty state before the first batch, so the log can always be read
-    spark.createDataFrame([], STATE).write.parquet(batch_folder(state_log, -1))
+    seed_state(spark, state_log, STATE)
     sales = parquet_feed(spark, feed_dir, schemas.PROFIT_LOG)
     return run_available(sales.writeStream.foreachBatch(handle), checkpoint_dir)
 

@@ -25,6 +25,30 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={stamp}"
 
 
+def read_attempts(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the latest attempt under one batch's folder."""
+    full = StructType(schema.fields + [StructField(ATTEMPT_COL, StringType())])
+    written = spark.read.schema(full).parquet(folder)
+    latest = F.broadcast(written.agg(F.max(ATTEMPT_COL).alias(ATTEMPT_COL)))
+    return written.join(latest, ATTEMPT_COL, "left_semi").drop(ATTEMPT_COL)
+
+
+def previous_state(spark: SparkSession, folder: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The full state table that micro-batch ``batch_id - 1`` wrote with ``batch_folder``.
+
+    Micro-batches of a query without stateful operators are numbered consecutively and
+    a replayed batch keeps its number, so the previous batch's folder holds the state
+    to continue from; only that folder is read, however long the stream has run.
+    Write an empty state as batch -1 before the first run.
+    """
+    return read_attempts(spark, f"{folder}/{BATCH_COL}={batch_id - 1}", schema)
+
+
+def seed_state(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """An empty state as batch -1, so the first micro-batch has a previous state."""
+    spark.createDataFrame([], schema).write.parquet(batch_folder(folder, -1))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """The rows written under ``folder`` by ``batch_folder``, latest attempt per batch,
     with the batch id as a column. With ``schema`` (the written columns), a folder whose

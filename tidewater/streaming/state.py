@@ -2,8 +2,9 @@
 their unfinished groups, and delivery of rows in bounded groups.
 
 Count windows run per micro-batch on batch DataFrame operations. The state is one
-row per sensor in a state log in the checkpoint folder: readings counted so far and
-the sum of the unfinished group. Each micro-batch numbers its readings per sensor
+row per sensor, written in full by every micro-batch to a state log in the checkpoint
+folder: readings counted so far and the sum of the unfinished group. Each batch
+reads only the previous batch's state. Each micro-batch numbers its readings per sensor
 with the two-level prefix scan (so the hot sensor is split over many tasks), offsets
 the numbers by the sensor's earlier count, sums each group of ``n`` within the
 batch, adds the earlier part of a group that began in an earlier batch, and emits
@@ -26,9 +27,11 @@ from tidewater.streaming.runner import (
     BATCH_COL,
     batch_folder,
     parquet_feed,
+    previous_state,
     read_batches,
     run_available,
     run_until_caught_up,
+    seed_state,
 )
 
 GROUP_OUTPUT = StructType([StructField("sensor_id", LongType()), StructField("group_no", LongType()),
@@ -37,13 +40,11 @@ COUNT_STATE = StructType([StructField("sensor_id", LongType()), StructField("cou
                           StructField("pending_sum", LongType())])
 
 
-def latest_state(spark: SparkSession, state_log: str, before: int | None = None) -> DataFrame:
-    """Per sensor, the state row of the latest batch (before ``before`` if given)."""
+def latest_state(spark: SparkSession, state_log: str) -> DataFrame:
+    """The full state table written by the latest micro-batch."""
     states = read_batches(spark, state_log, COUNT_STATE)
-    if before is not None:
-        states = states.where(F.col(BATCH_COL) < before)
-    latest = F.max_by(F.struct("counted", "pending_sum"), F.col(BATCH_COL))
-    return states.groupBy("sensor_id").agg(latest.alias("_s")).select("sensor_id", "_s.*")
+    last = states.agg(F.max(BATCH_COL).alias(BATCH_COL))
+    return states.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
 
 
 def batch_groups(readings: DataFrame, prior: DataFrame, n: int) -> DataFrame:
@@ -96,15 +97,18 @@ def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         valued = batch.where(F.col("value").isNotNull()).select("sensor_id", "arrival_seq", "value")
+        prior = previous_state(spark, state_log, batch_id, COUNT_STATE).persist()
         # both outputs come from the per-group sums, computed once
-        groups = batch_groups(valued, latest_state(spark, state_log, batch_id), n).persist()
+        groups = batch_groups(valued, prior, n).persist()
         completed_groups(groups, n).write.parquet(batch_folder(output_dir, batch_id))
-        new_state(groups, n).write.parquet(batch_folder(state_log, batch_id))
+        touched = new_state(groups, n)
+        untouched = prior.join(touched.select("sensor_id"), "sensor_id", "left_anti")
+        touched.unionByName(untouched).write.parquet(batch_folder(state_log, batch_id))
         groups.unpersist()
+        prior.unpersist()
         batch.unpersist()
 
-    # an empty state before the first batch, so the log can always be read
-    spark.createDataFrame([], COUNT_STATE).write.parquet(batch_folder(state_log, -1))
+    seed_state(spark, state_log, COUNT_STATE)
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
     return run_until_caught_up(readings.writeStream.foreachBatch(handle), checkpoint_dir, every)
 
