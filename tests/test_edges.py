@@ -98,3 +98,29 @@ def test_iterate_counts_rounds(spark):
 def test_parity_of_negative_and_null(spark):
     df = spark.createDataFrame([(-3,), (4,), (None,)], "v int")
     assert [r.t for r in df.select(parity_tag("v").alias("t")).collect()] == ["odd", "even", None]
+
+
+def test_window_bounds_are_start_inclusive(spark):
+    from tidewater.plans.clickstream import clicks
+    # made-up visits on and around a ten-second boundary
+    times = ["2026-01-01 00:00:09.999999", "2026-01-01 00:00:10", "2026-01-01 00:00:19.999999"]
+    df = spark.createDataFrame([("w", t) for t in times], "website string, t string") \
+        .select("website", F.to_timestamp("t").alias("event_time"))
+    got = sorted((r.window_start.second, r.clicks) for r in clicks(df).collect())
+    assert got == [(0, 1), (10, 2)]
+
+
+def test_running_sum_goes_beyond_32_bits(spark):
+    from tidewater.operators.running import running_aggregates, running_sum
+    rows = [("k", i, 2_000_000_000) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, o long, v int")
+    got = [r.s for r in running_aggregates(df, ["k"], "o", {"s": running_sum("v")}).orderBy("o").collect()]
+    assert got == [2_000_000_000, 4_000_000_000, 6_000_000_000]
+
+
+def test_single_row_keys_and_ties(spark):
+    from tidewater.operators.running import running_aggregates, running_max_by, running_min_by
+    df = spark.createDataFrame([("solo", 1, 5), ("t", 2, 3), ("t", 3, 3), ("t", 4, 1)], "k string, o long, v int")
+    r = running_aggregates(df, ["k"], "o", {"mn": running_min_by("v"), "mx": running_max_by("v")}, bucket_width=2)
+    got = {x.o: (x.mn.order, -x.mx.order) for x in r.collect()}
+    assert got == {1: (1, 1), 2: (2, 2), 3: (2, 2), 4: (4, 2)}
