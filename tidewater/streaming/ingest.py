@@ -16,6 +16,17 @@ from tidewater.sources import schemas
 from tidewater.streaming.runner import parquet_feed, run_available
 
 
+def kafka_log(spark: SparkSession, bootstrap_servers: str, topics: str,
+              starting_offsets: str = "earliest") -> DataFrame:
+    """A Kafka topic list as a streaming message log (needs Spark's Kafka connector on
+    the classpath). Offsets are tracked in the query's checkpoint."""
+    return (spark.readStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topics)
+            .option("startingOffsets", starting_offsets)
+            .load())
+
+
 def decode_messages(log: DataFrame) -> DataFrame:
     """Messages of a Kafka-shaped log (``value`` as bytes) as UTF-8 text rows."""
     return log.select(F.col("offset").alias("feed_offset"), "topic",
