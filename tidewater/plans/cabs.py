@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.scalars import NULL_MARKER, is_decimal_int, marker_to_null
 from tidewater.operators.routing import union_all
+from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources.tables import read_table
 
 TRIP_COLUMNS = ["cab_id", "plate", "cab_type", "driver", "ongoing", "pickup", "destination", "passengers"]
@@ -101,18 +102,37 @@ def cab_avg_by_cab(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_by_cab(typed_trips(read_trips(spark, tables_dir)))
 
 
+def report(trips: DataFrame) -> DataFrame:
+    """The three cab results as one table ``(result, name, value)``.
+
+    One aggregation with three grouping sets (destination, pickup, cab) computes every
+    total and trip count over a single scan. Its result (one row per destination,
+    pickup and cab) is checkpointed to the shared checkpoint folder, and each report
+    reads its own set from there instead of scanning the trips again.
+    """
+    ensure_rdd_checkpoint_dir(trips.sparkSession)
+    passengers = F.coalesce("passengers", F.lit(0))
+    totals = (trips.groupingSets([["destination"], ["pickup"], ["cab_id"]], "destination", "pickup", "cab_id")
+              .agg(F.sum(passengers).cast("long").alias("total"), F.count(F.lit(1)).alias("trips"),
+                   F.grouping("destination").alias("_gd"), F.grouping("pickup").alias("_gp"),
+                   F.grouping("cab_id").alias("_gc"))
+              .checkpoint())
+    mean = (F.col("total") / F.col("trips")).cast("double").alias("value")
+    destinations = totals.where((F.col("_gd") == 0) & F.col("destination").isNotNull())
+    best = F.min(F.struct((-F.col("total")).alias("neg"), F.col("destination").alias("d")))
+    popular = (destinations.agg(best.alias("_b")).where(F.col("_b").isNotNull())
+               .select(F.lit("popular_destination").alias("result"), F.col("_b.d").alias("name"),
+                       (-F.col("_b.neg")).cast("double").alias("value")))
+    pickups = (totals.where((F.col("_gp") == 0) & F.col("pickup").isNotNull())
+               .select(F.lit("avg_by_pickup").alias("result"), F.col("pickup").alias("name"), mean))
+    cabs = (totals.where(F.col("_gc") == 0)
+            .select(F.lit("avg_by_cab").alias("result"), F.col("cab_id").alias("name"), mean))
+    return union_all([popular, pickups, cabs])
+
+
 def cab_report(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """The whole cab job: parse once, then the three reports as one table."""
-    trips = cab_trip_load(spark, tables_dir, quarantine_dir)
-    return union_all([
-        popular_destination(trips).select(F.lit("popular_destination").alias("result"),
-                                          F.col("destination").alias("name"),
-                                          F.col("passengers").cast("double").alias("value")),
-        avg_by_pickup(trips).select(F.lit("avg_by_pickup").alias("result"), F.col("pickup").alias("name"),
-                                    F.col("avg_passengers").alias("value")),
-        avg_by_cab(trips).select(F.lit("avg_by_cab").alias("result"), F.col("cab_id").alias("name"),
-                                 F.col("avg_passengers").alias("value")),
-    ])
+    """The whole cab job: parse the records once, then the three reports as one table."""
+    return report(cab_trip_load(spark, tables_dir, quarantine_dir))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
