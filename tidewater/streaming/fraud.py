@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.joins import keep_listed
+from tidewater.operators.joins import keep_listed, list_keys
+from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.operators.routing import union_all
 from tidewater.sources import schemas
 from tidewater.streaming.runner import parquet_feed, run_available
@@ -80,8 +81,17 @@ def stream_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame, lateness
 
 def run_fraud_stream(spark: SparkSession, feed_dir: str, flagged: DataFrame, lost: DataFrame,
                      output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Run the fraud stream until the available transactions are read.
+
+    The two lists are static for the run: their distinct keys are materialised once
+    to the shared checkpoint folder, so micro-batches do not scan and deduplicate the
+    list tables again.
+    """
+    ensure_rdd_checkpoint_dir(spark)
+    flagged_keys = list_keys(flagged, "customer_id").checkpoint()
+    lost_keys = list_keys(lost, "card_id").checkpoint()
     txns = parquet_feed(spark, feed_dir, schemas.CARD_TXNS)
-    writer = (stream_alerts(txns, flagged.select("customer_id"), lost.select("card_id"))
+    writer = (stream_alerts(txns, flagged_keys, lost_keys)
               .writeStream.format("parquet").outputMode("append").option("path", output_dir))
     return run_available(writer, checkpoint_dir)
 
