@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.scalars import ascii_words
-from tidewater.operators.joins import drop_listed
+from tidewater.operators.joins import drop_listed, list_keys
 from tidewater.plans.clickstream import clicks
 from tidewater.plans.text import topic_word_counts
 from tidewater.streaming.ingest import decode_messages
+from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources import schemas
 from tidewater.streaming.runner import latest_values, parquet_feed, run_available, upsert_log_writer
 
@@ -77,8 +78,12 @@ def headcount_updates(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
 
 def run_headcount(spark: SparkSession, feed_dir: str, exclusions: DataFrame, output_dir: str,
                   checkpoint_dir: str) -> StreamingQuery:
+    """Run the headcount stream until the available records are read; the static
+    exclusion list's distinct ids are materialised once to the checkpoint folder."""
+    ensure_rdd_checkpoint_dir(spark)
+    excluded = list_keys(exclusions, "employee_id").checkpoint()
     roster = parquet_feed(spark, feed_dir, schemas.STAFF_ROSTER)
-    return run_available(upsert_log_writer(headcount_updates(roster, exclusions), output_dir), checkpoint_dir)
+    return run_available(upsert_log_writer(headcount_updates(roster, excluded), output_dir), checkpoint_dir)
 
 
 def headcount_result(spark: SparkSession, output_dir: str) -> DataFrame:
