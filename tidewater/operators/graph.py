@@ -2,8 +2,8 @@
 
 Distances use unit edge weights, so the search is a breadth-first frontier loop: each
 round joins the newly reached vertices to their out-edges and keeps the targets not
-reached before. A frontier whose row count is within a bound is broadcast to the
-edge scan; a larger one is shuffled, where adaptive execution splits a hub's edges.
+reached before. A frontier (or reached set) whose row count is within a bound is
+broadcast; a larger one is shuffled, where adaptive execution splits a hub's edges.
 The Spark driver only decides when to stop; all rows stay on executors. Each round's
 frontier is checkpointed to the shared checkpoint folder, which cuts the lineage and
 lets a lost executor be replaced without replaying earlier rounds.
@@ -46,23 +46,26 @@ def reached_within(edges: DataFrame, source: str, max_rounds: int = 10,
     # One copy of each useful edge, materialised once for all rounds.
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     frontier = _seed(spark, source).withColumn("distance", F.lit(0.0))
-    frontier_rows = 1
+    frontier_rows = reached_rows = 1
     layers = [frontier]
     for step in range(1, max_rounds + 1):
-        reached = layers[0]
+        reached = layers[0].select("vertex")
         for layer in layers[1:]:
-            reached = reached.unionByName(layer)
-        # A small frontier is shipped to the tasks that scan the edges, so the edges
-        # are never shuffled; a large one is joined by shuffle.
+            reached = reached.unionByName(layer.select("vertex"))
+        # Row counts of every layer are known exactly, so a small frontier is shipped
+        # to the tasks that scan the edges and a small reached set to the tasks that
+        # drop revisits; larger ones are joined by shuffle.
         probe = F.broadcast(frontier) if frontier_rows <= max_broadcast_rows else frontier
+        known = F.broadcast(reached) if reached_rows <= max_broadcast_rows else reached
         nxt = (probe.join(links, probe["vertex"] == links["src"])
                .select(F.col("dst").alias("vertex")).distinct()
-               .join(reached.select("vertex"), "vertex", "left_anti")
+               .join(known, "vertex", "left_anti")
                .withColumn("distance", F.lit(float(step)))
                .checkpoint())
         frontier_rows = nxt.count()
         if frontier_rows == 0:
             break
+        reached_rows += frontier_rows
         layers.append(nxt)
         frontier = nxt
     out = layers[0]
