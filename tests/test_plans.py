@@ -44,3 +44,18 @@ def test_fraud_job_scans_transactions_once_and_broadcasts_lists(spark, small_dir
 def test_scans_read_only_needed_columns(spark, small_dir):
     p = plan(clickstream.site_clicks(spark, small_dir))
     assert "ReadSchema: struct<website:string,event_time:timestamp>" in p
+
+
+def test_rolling_aggregates_need_no_join(spark, small_dir):
+    p = plan(sales.profit_running_sum(spark, small_dir), "simple")
+    assert "Join" not in p
+    # the records are shuffled once by (month, range); the other exchanges carry partials
+    assert p.count("Exchange hashpartitioning(month") == 3
+
+
+def test_session_stitching_reuses_the_row_partitioning(spark, small_dir):
+    p = plan(clickstream.user_click_sessions(spark, small_dir), "simple")
+    rows_exchanges = [line for line in p.splitlines() if "Exchange hashpartitioning(_session_key" in line]
+    # the rows by (key, range), the summary's own pass by (key, range) and its window
+    # over ranges by key; joining the summary back adds none
+    assert len(rows_exchanges) == 3
