@@ -72,3 +72,13 @@ def test_large_lists_take_the_semi_join_path(spark, odd_dir):
     got = fraud.all_alerts(txns, flagged, lost, max_broadcast_keys=0).toPandas()
     want = duckdb_rows(odd_dir, fraud.FRAUD_ALERTS_SQL)
     assert as_bag(got, got.columns) == as_bag(want, got.columns)
+
+
+def test_live_lists_with_large_lists_take_the_semi_join_path(spark, odd_dir):
+    from tests.compare import as_bag, duckdb_rows
+    txns = fraud.read_txns(spark, odd_dir)
+    flagged = spark.read.parquet(f"{odd_dir}/flagged_customers.parquet")
+    lost = spark.read.parquet(f"{odd_dir}/lost_cards.parquet")
+    got = fraud.live_list_alerts(txns, flagged, lost, max_broadcast_keys=0).toPandas()
+    want = duckdb_rows(odd_dir, fraud.LIVE_LIST_ALERTS_SQL)
+    assert as_bag(got, got.columns) == as_bag(want, got.columns)

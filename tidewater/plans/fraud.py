@@ -24,6 +24,7 @@ from tidewater.operators.joins import (
     has_at_most,
     keep_listed,
     keep_listed_since,
+    list_effective_from,
     list_keys,
 )
 from tidewater.operators.routing import union_all
@@ -59,16 +60,34 @@ def lost_card_txns(txns: DataFrame, lost: DataFrame) -> DataFrame:
 
 
 def live_list_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
-                     time_col: str = "received_at") -> DataFrame:
+                     time_col: str = "received_at", max_broadcast_keys: int = BROADCAST_MAX_KEYS) -> DataFrame:
     """List rules where an entry only affects transactions arriving at or after it.
 
     A flagged customer applies from ``listed_at``; a lost card from ``reported_at``
-    read as UTC. Entries without a (valid) time apply from the start.
+    read as UTC. Entries without a (valid) time apply from the start. Each list is
+    reduced to the earliest effective time per key. When both lists are proven small,
+    one scan of the transactions meets both broadcast lists in map-side joins and no
+    shuffle is needed; otherwise each rule is a semi join on key and time.
     """
     cols = ["feed_offset", "txn_id", "customer_id", "card_id", time_col]
     base = txns.select(*cols)
-    by_customer = keep_listed_since(base, flagged, "customer_id", time_col, F.col("listed_at"))
-    by_card = keep_listed_since(base, lost, "card_id", time_col, utc_time("reported_at"))
+    rules = (("flagged_customer", "customer_id", flagged, F.col("listed_at")),
+             ("lost_card", "card_id", lost, utc_time("reported_at")))
+    if all(has_at_most(lookup, max_broadcast_keys) for _, _, lookup, _ in rules):
+        marked = base
+        raised = []
+        for i, (rule, key, lookup, at) in enumerate(rules):
+            since = F.broadcast(list_effective_from(lookup, key, at, f"_k{i}")
+                                .withColumnRenamed("_effective_from", f"_since{i}"))
+            marked = marked.join(since, marked[key] == since[f"_k{i}"], "left").drop(f"_k{i}")
+            hit = F.coalesce(F.col(time_col) >= F.col(f"_since{i}"), F.lit(False))
+            raised.append(F.when(hit, F.struct(F.lit(rule).alias("rule"), *[F.col(c).alias(c) for c in cols])))
+        alerts = marked.select(F.explode(F.filter(F.array(*raised), lambda a: a.isNotNull())).alias("a"))
+        return alerts.select("a.*")
+    by_customer = keep_listed_since(base, flagged, "customer_id", time_col, F.col("listed_at"),
+                                    max_broadcast_keys=max_broadcast_keys)
+    by_card = keep_listed_since(base, lost, "card_id", time_col, utc_time("reported_at"),
+                                max_broadcast_keys=max_broadcast_keys)
     return union_all([
         by_customer.select(F.lit("flagged_customer").alias("rule"), *cols),
         by_card.select(F.lit("lost_card").alias("rule"), *cols),
