@@ -53,3 +53,13 @@ def test_tokenizers(spark):
     assert words == [["caf", "to", "be", "or", "not_2b"], ["a", "b", "c"]]
     spaces = [r.w for r in df.select(space_tokens("value").alias("w")).collect()]
     assert spaces == [["Café,", "to", "be--OR", "not_2b!"], ["a\tb", "c"]]
+
+
+def test_writers_refuse_an_existing_folder(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import AnalysisException
+    df = spark.createDataFrame([(1,)], "a int")
+    write_lines(df, f"{scratch_dir}/once")
+    with pytest.raises(AnalysisException):
+        write_lines(df, f"{scratch_dir}/once")
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/once").collect()] == ["1"]
