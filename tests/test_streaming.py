@@ -85,3 +85,19 @@ def test_delimited_feed_reads_typed_rows(spark, scratch_dir):
     writer = delimited_feed(spark, feed, schema, sep=";").writeStream.format("parquet").option("path", out)
     run_available(writer, ckpt)
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 1), ("b", None)]
+
+
+def test_click_stream_counts_rows_within_the_lateness_and_drops_older_ones(spark, scratch_dir):
+    from datetime import datetime
+
+    from tidewater.sources import schemas
+    from tidewater.streaming.counts import run_site_clicks, site_clicks_result
+    feed, out, ckpt = f"{scratch_dir}/visits", f"{scratch_dir}/clicks", f"{scratch_dir}/ckpt"
+    # made-up visits: on time, one hour late, then four hours late
+    batches = [datetime(2026, 1, 1, 10, 0, 3), datetime(2026, 1, 1, 9, 0, 5), datetime(2026, 1, 1, 6, 0, 1)]
+    for t in batches:
+        spark.createDataFrame([("u1", "n", "198.18.0.1", "US", "a.example", 5, t)], schemas.SITE_VISITS) \
+            .coalesce(1).write.mode("append").parquet(feed)
+        run_site_clicks(spark, feed, out, ckpt)
+    got = sorted((r.window_start.hour, r.clicks) for r in site_clicks_result(spark, out).collect())
+    assert got == [(9, 1), (10, 1)]
