@@ -59,3 +59,17 @@ def test_session_stitching_reuses_the_row_partitioning(spark, small_dir):
     # the rows by (key, range), the summary's own pass by (key, range) and its window
     # over ranges by key; joining the summary back adds none
     assert len(rows_exchanges) == 3
+
+
+def test_live_list_rules_do_not_shuffle_the_transactions(spark, small_dir):
+    p = plan(fraud.fraud_alerts_live_lists(spark, small_dir), "simple")
+    assert p.count("card_txns.parquet") == 1
+    # the only exchanges reduce the two lists to one row per key before broadcasting
+    assert p.count("Exchange hashpartitioning") == 2
+    assert p.count("BroadcastHashJoin") == 2
+
+
+def test_cab_report_scans_the_trips_once(spark, small_dir):
+    p = plan(cabs.cab_report(spark, small_dir), "simple")
+    assert "cab_trips.parquet" not in p or p.count("cab_trips.parquet") == 1
+    assert "Scan ExistingRDD" in p
