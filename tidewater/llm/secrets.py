@@ -8,6 +8,9 @@ complete a credential stand within the same stretch of text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +97,26 @@ def _linked(found: DataFrame, scope_chars: int) -> DataFrame:
             .where(completes & in_scope).select("row", F.col("p").alias("span")))
 
 
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with each stretch covered by spans replaced by ``mark``."""
+    @F.pandas_udf("string")
+    def cover(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([_covered(t, s, mark) for t, s in zip(texts, found)], dtype=object)
+
+    return cover(text, F.transform(spans, lambda s: F.array(s["start"], s["end"])))
+
+
+def _covered(text: str | None, spans: Iterable[Iterable[int]] | None, mark: str) -> str | None:
+    if text is None or spans is None:
+        return text
+    parts, at = [], 0
+    for start, end in sorted(map(tuple, spans)):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts per kind, and the places as text."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
