@@ -8,8 +8,9 @@ so frequent values are skipped; every pair that meets there and agrees often eno
 confirmed on the full sets.
 
 Large groups of copies never become all pairs. Equal sets are one class. Each posting list
-first links its members to a few of them; only what is still unconnected after that is
-compared with the rest of its list.
+first links its members to its most typical one, which is the original where a text was
+copied with changes; only what is still unconnected after that is compared with the rest of
+its list.
 """
 
 from __future__ import annotations
@@ -30,12 +31,23 @@ MIN_PERCENT = 75
 COORDINATES = 32
 # A pair at 75 % similarity agrees in fewer coordinates once in about 700,000 cases.
 MIN_AGREEING = 12
-SKETCH = "n_shingles long, digest binary, signature array<int>"
+# More coordinates, four bits of each, decide whether a pair is worth confirming. Unequal
+# values differ in two bits on average. A pair at 75 % similarity differs in 64 of 512 bits;
+# it exceeds the bound about as rarely.
+COMPARED = 128
+MAX_DIFFERENT_BITS = 122
+STAR_ROUNDS = 2
+# Before whole lists are compared, one bit of each of many more functions. A pair at 75 %
+# similarity differs in 256 bits; it exceeds this bound about as rarely. At 60 % nearly all do.
+FINE_BITS = 2048
+MAX_DIFFERENT_FINE_BITS = 330
+SKETCH = "n_shingles long, digest binary, signature array<int>, bits array<long>"
 
 _random = np.random.default_rng(20240229)
 _BYTES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORDS = _random.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_FUNCTIONS = _random.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FUNCTIONS = _random.integers(1, 1 << 63, COMPARED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FINE = _random.integers(1, 1 << 63, FINE_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -75,20 +87,42 @@ def shingles(text: str) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> np.ndarray:
     values = hashes.view(np.uint64)
-    return np.array([((values * f) >> np.uint64(33)).min() for f in _FUNCTIONS], dtype=np.int32)
+    return np.array([(values * f).min() >> np.uint64(33) for f in _FUNCTIONS], dtype=np.int32)
+
+
+def compared_bits(coordinates: np.ndarray) -> np.ndarray:
+    """Four bits of each coordinate, packed into 64-bit numbers."""
+    low = (coordinates & 15).astype(np.uint64).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+    return np.bitwise_or.reduce(low, axis=1).view(np.int64)
 
 
 def _sketch(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         found = shingles(text)
-        rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None,
-                     signature(found) if len(found) else None))
-    return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
+        if len(found):
+            coordinates = signature(found)
+            rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
+                         coordinates[:COORDINATES], compared_bits(coordinates)))
+        else:
+            rows.append((0, None, None, None))
+    return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "bits"])
+
+
+def fine_bits(hashes: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash under each of many functions, packed into 64-bit numbers."""
+    values, packed = hashes.view(np.uint64), []
+    for at in range(0, FINE_BITS, 64):
+        least = np.full(64, np.iinfo(np.uint64).max, np.uint64)
+        for first in range(0, len(values), 4096):
+            np.minimum(least, (_FINE[at:at + 64, None] * values[first:first + 4096]).min(axis=1), out=least)
+        packed.append(np.bitwise_or.reduce(((least >> np.uint64(33)) & np.uint64(1)) << np.arange(64, dtype=np.uint64)))
+    return np.array(packed, np.uint64).view(np.int64)
 
 
-def _shingle_set(texts: pd.Series) -> pd.Series:
-    return texts.map(shingles)
+def _full_set(texts: pd.Series) -> pd.DataFrame:
+    sets = [shingles(text) for text in texts]
+    return pd.DataFrame({"shingles": sets, "fine": [fine_bits(s) for s in sets]})
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,8 +142,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     member = F.struct(F.col(f"doc.{id_col}").isNull().alias("no_id"), F.col(f"doc.{id_col}").alias("id"), "row_key")
     classes = stored(
         sketches.where("digest IS NOT NULL").groupBy("digest")
-        .agg(F.min(member).alias("first"), F.min_by("signature", "row_key").alias("signature"),
+        .agg(F.min(member).alias("first"), F.min_by(F.struct("signature", "bits"), "row_key").alias("s"),
              F.max("n_shingles").alias("n"))
+        .select("digest", "first", "s.*", "n")
         .withColumn("class", F.monotonically_increasing_id()), "classes")
 
     component = connected_components(_links(keyed, row_key, text_col, classes))
@@ -130,29 +165,34 @@ def _postings(classes: DataFrame) -> DataFrame:
     ``MIN_AGREEING`` coordinates share one of their first ``COORDINATES - MIN_AGREEING + 1``.
     Values that no other class has come first and need no list.
     """
-    values = classes.select("class", "signature", "n", F.posexplode("signature").alias("coordinate", "value"))
+    values = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
     shared = stored(values.groupBy("coordinate", "value").agg(F.count("*").alias("frequency")).where("frequency > 1"),
                     "shared_values")
     met = values.join(small_side(shared), ["coordinate", "value"])
     place = F.struct("frequency", "coordinate", "value")
     # At most 32 values a class, put in order without gathering anything larger.
-    ranked = (met.groupBy("class").agg(F.array_sort(F.collect_list(place)).alias("values"),
-                                       F.any_value("signature").alias("signature"), F.any_value("n").alias("n"))
+    ranked = (met.groupBy("class").agg(F.array_sort(F.collect_list(place)).alias("values"), F.sum("frequency").alias("typical"))
               .where(F.size("values") >= MIN_AGREEING))
     return stored(
-        ranked.select("class", "signature", "n", F.explode(F.slice(
+        ranked.join(classes.select("class", "bits", "n"), "class")
+        .select("class", "bits", "n", "typical", F.explode(F.slice(
             "values", F.lit(1), F.size("values") - MIN_AGREEING + 1)).alias("v"))
-        .select("class", "signature", "n", "v.coordinate", "v.value"), "postings")
+        .select("class", "bits", "n", "typical", "v.coordinate", "v.value"), "postings")
+
+
+def _different(a: str, b: str, longs: int) -> Column:
+    """In how many bits two arrays of longs differ."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(longs)), F.lit(0))
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Whether sizes and signatures allow 75 % similarity."""
-    agreeing = F.size(F.filter(F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x == y), lambda same: same))
+    """Whether sizes and compared bits allow 75 % similarity."""
     near_size = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * MIN_PERCENT
-    return near_size & (agreeing >= MIN_AGREEING)
+    return near_size & (_different(f"{a}.bits", f"{b}.bits", COMPARED // 16) <= MAX_DIFFERENT_BITS)
 
 
 def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) -> DataFrame:
+    """Links that connect the same classes as all links would."""
     postings = _postings(classes)
     place = ["coordinate", "value"]
     involved = stored(
@@ -160,42 +200,51 @@ def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) ->
         "involved")
     sets = stored(
         keyed.join(small_side(involved), keyed[row_key] == involved["at"])
-        .select("class", F.pandas_udf(_shingle_set, "array<long>")(text_of(text_col)).alias("shingles")), "shingle_sets")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
+        .select("class", F.pandas_udf(_full_set, "shingles array<long>, fine array<long>")(text_of(text_col)).alias("s"))
+        .select("class", "s.*"), "shingle_sets")
+
+    def confirmed(x: DataFrame, y: DataFrame, near: Column) -> DataFrame:
+        pairs = stored(
+            x.alias("x").join(y.alias("y"), place).where(near)
+            .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct(),
+            "near_pairs")
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         union = F.size("shingles_a") + F.size("shingles_b") - common
         return stored(
-            pairs.distinct()
-            .join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("shingles_a")), "a")
+            pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("shingles_a")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("shingles_b")), "b")
             .where(common * 100 >= union * MIN_PERCENT).select("a", "b"), "confirmed_links")
 
-    # A few members of each list, each meeting the whole list.
-    member = F.struct("class", "signature", "n")
-    leaders = (postings.groupBy(*place).agg(F.min(member).alias("low"), F.max(member).alias("high"))
-               .select(*place, F.explode(F.array("low", "high")).alias("leader")).select(*place, "leader.*"))
-    near = (postings.alias("x").join(leaders.alias("y"), place)
-            .where((F.col("x.class") != F.col("y.class")) & _may_match("x", "y"))
-            .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")))
-    links = confirmed(near)
-
-    # Members outside the largest connected part of their list meet the rest of the list.
-    parts = connected_components(links)
-    labelled = stored(
-        postings.join(parts, F.col("class") == F.col("node"), "left")
-        .select(*place, "class", "signature", "n", F.coalesce("component", "class").alias("part")), "labelled_postings")
+    # Every list is open at first, each member a part of its own and none the main one.
+    links = None
+    lists = postings.withColumns({"part": F.col("class"), "main": F.lit(-1).cast("long")})
+    for _ in range(STAR_ROUNDS):
+        # The most typical member outside the main part meets the whole list.
+        member = F.struct("typical", "class", "bits", "n", "part")
+        leaders = (lists.where("part <> main").groupBy(*place).agg(F.max(member).alias("leader")).select(*place, "leader.*"))
+        found = confirmed(lists, leaders, (F.col("x.part") != F.col("y.part")) & _may_match("x", "y"))
+        links = found if links is None else links.unionByName(found)
+        lists = _open_lists(postings, connected_components(links))
+
+    # What is still outside the main part of its list meets all of the list.
+    apart = ((F.col("x.part") != F.col("y.part"))
+             & ((F.col("x.part") == F.col("x.main")) | (F.col("x.class") < F.col("y.class"))))
+    fine = _different("x.fine", "y.fine", FINE_BITS // 64) <= MAX_DIFFERENT_FINE_BITS
+    lists = lists.join(sets.select("class", "fine"), "class")
+    return links.unionByName(confirmed(lists, lists.where("part <> main"), apart & _may_match("x", "y") & fine))
+
+
+def _open_lists(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """The posting lists whose members are not all connected, with each member's part of the
+    graph and the list's largest one."""
+    place = ["coordinate", "value"]
+    labelled = stored(postings.join(parts, F.col("class") == F.col("node"), "left")
+                      .select(*postings.columns, F.coalesce("component", "class").alias("part")), "labelled_postings")
     sizes = labelled.groupBy(*place, "part").agg(F.count("*").alias("members"))
-    largest = (sizes.groupBy(*place).agg(F.max_by("part", F.struct("members", "part")).alias("main"), F.count("*").alias("parts"))
+    largest = (sizes.groupBy(*place)
+               .agg(F.max_by("part", F.struct("members", "part")).alias("main"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    open_lists = stored(labelled.join(largest, place), "open_postings")
-    outside = open_lists.where("part <> main")
-    rest = (outside.alias("x").join(open_lists.alias("y"), place)
-            .where((F.col("x.part") != F.col("y.part"))
-                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-                   & _may_match("x", "y"))
-            .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")))
-    return links.unionByName(confirmed(rest))
+    return stored(labelled.join(largest, place), "open_postings")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
