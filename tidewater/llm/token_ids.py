@@ -1,8 +1,8 @@
 """Byte-level BPE token ids of a corpus, each distinct word encoded once.
 
 Texts are split into words, and blocks of texts are kept as numbers of the block's distinct
-words. The words of all blocks are shuffled so that equal ones meet, encoded, and their ids
-go back to the blocks, where every text is put together again by position.
+words. The distinct words of all blocks are shuffled so that equal ones meet, encoded, and
+their ids go back to the blocks, where every text is put together again by position.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from tidewater.sources.tables import read_table
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 400_000
 BLOCK_TOKENS = 8_000_000
-BLOCKS = "block long, docs array<{id}>, counts binary, words array<string>, numbers binary"
+BLOCKS = "block long, docs array<{id}>, counts binary, words array<array<string>>, numbers binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,7 +36,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts. A block's words are numbered group by group, where the group of a word
+    is the same in all blocks."""
     import regex
     from pyspark import TaskContext
 
@@ -44,15 +47,21 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     docs: list[pa.Array] = []
     numbers: list[np.ndarray] = []
 
-    def block() -> pa.RecordBatch:
-        def one(values: pa.Array) -> pa.Array:
-            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    def one(values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
-        packed = pa.compress(np.concatenate(numbers).tobytes(), codec="zstd", asbytes=True)
+    def block() -> pa.RecordBatch:
+        group = np.fromiter((zlib.crc32(w.encode()) % groups for w in known), np.int64, len(known))
+        order = np.argsort(group, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order))
+        words = pa.ListArray.from_arrays(
+            pa.array(np.append(0, np.cumsum(np.bincount(group, minlength=groups))), pa.int32()),
+            pa.array(list(known), pa.string()).take(pa.array(order)))
+        packed = pa.compress(place[np.concatenate(numbers)], codec="zstd", asbytes=True)
         counts = np.array([len(n) for n in numbers], dtype=np.int64).tobytes()
         return pa.RecordBatch.from_arrays(
-            [pa.array([part << 32 | blocks]), one(pa.concat_arrays(docs)), pa.array([counts]),
-             one(pa.array(list(known), pa.string())), pa.array([packed])],
+            [pa.array([part << 32 | blocks]), one(pa.concat_arrays(docs)), pa.array([counts]), one(words), pa.array([packed])],
             ["block", "docs", "counts", "words", "numbers"])
 
     size = 0
@@ -82,43 +91,36 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     vocabulary = spark.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     id_type = rows.schema["id"].dataType
-    blocks = _bucketed(rows.mapInArrow(_blocks, BLOCKS.format(id=id_type.simpleString())), "block")
+    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _bucketed(rows.mapInArrow(lambda batches: _blocks(batches, buckets), BLOCKS.format(id=id_type.simpleString())),
+                       "block", buckets)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ids of every word, one row per block that the words of this task come from."""
+        """The ids of every group of words. Equal words are all in one task, which encodes them once."""
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=WORD, mergeable_ranks=vocabulary.value, special_tokens={})
-        place: dict[str, int] = {}
-        encoded: list[list[int]] = []
-        block, number, which = [], [], []
+        encoded: dict[str, np.ndarray] = {}
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            for w in words.dictionary.to_pylist():
-                if w not in place:
-                    place[w] = len(encoded)
-                    encoded.append(encoding.encode_ordinary(w))
-            block.append(batch.column(0).to_numpy())
-            number.append(batch.column(1).to_numpy())
-            which.append(np.array([place[w] for w in words.dictionary.to_pylist()], np.int64)[words.indices.to_numpy()])
-        if not block:
-            return
-        blocks_, numbers, words_ = np.concatenate(block), np.concatenate(number), np.concatenate(which)
-        order = np.lexsort((numbers, blocks_))
-        blocks_, numbers, words_ = blocks_[order], numbers[order], words_[order]
-        sizes = np.array([len(e) for e in encoded], np.int64)
-        flat = np.fromiter((i for e in encoded for i in e), np.int32, sizes.sum())
-        edges = np.flatnonzero(np.append(True, blocks_[1:] != blocks_[:-1]))
-        for first, last in zip(edges, np.append(edges[1:], len(blocks_))):
-            ids = _gather(flat, sizes, words_[first:last])
-            parts = [numbers[first:last].astype(np.uint32), sizes[words_[first:last]].astype(np.uint32), ids.astype(np.uint32)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([blocks_[first]]), *[pa.array([pa.compress(p.tobytes(), codec="zstd", asbytes=True)]) for p in parts],
-                 pa.array([last - first]), pa.array([len(ids)])], ["block", "numbers", "sizes", "ids", "n", "n_ids"])
-
-    words = (blocks.select("block", F.posexplode("words").alias("number", "word")).repartition("word")
-             .mapInArrow(encode, "block long, numbers binary, sizes binary, ids binary, n long, n_ids long"))
-    answers = words.groupBy("block").agg(F.collect_list(F.struct("numbers", "sizes", "ids", "n", "n_ids")).alias("answers"))
+            for row in range(batch.num_rows):
+                words = batch.column(2)[row].as_py()
+                for w in words:
+                    if w not in encoded:
+                        encoded[w] = np.array(encoding.encode_ordinary(w), np.uint32)
+                ids = [encoded[w] for w in words]
+                sizes = np.array([len(i) for i in ids], np.uint16 if max(map(len, ids)) < 1 << 16 else np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(i)[row:row + 1] for i in range(2)],
+                     *[pa.array([pa.compress(p, codec="zstd", asbytes=True)]) for p in (sizes, np.concatenate(ids))],
+                     pa.array([len(ids)]), pa.array([sizes.nbytes]), pa.array([4 * int(sizes.sum())])],
+                    ["block", "word_group", "sizes", "ids", "n", "size_bytes", "id_bytes"])
+
+    answer = "word_group int, sizes binary, ids binary, n long, size_bytes long, id_bytes long"
+    words = (blocks.select("block", F.posexplode("words").alias("word_group", "words")).where(F.size("words") > 0)
+             .repartition("word_group").mapInArrow(encode, f"block long, {answer}"))
+    # Dealt as the blocks are, so neither side moves again for the join.
+    answers = (words.repartition(buckets, "block").groupBy("block")
+               .agg(F.array_sort(F.collect_list(F.struct(*words.columns[1:]))).alias("answers")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +129,8 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
                 ends = np.cumsum(np.frombuffer(counts.as_py(), np.int64))
                 numbers = np.frombuffer(pa.decompress(packed.as_py(), 4 * int(ends[-1]), "zstd", asbytes=True), np.uint32)
                 sizes, flat = _word_table(found.as_py())
-                for first in range(0, len(ends), 1000):
-                    last = min(first + 1000, len(ends))
+                for first in range(0, len(ends), 500):
+                    last = min(first + 500, len(ends))
                     part = numbers[ends[first - 1] if first else 0:ends[last - 1]]
                     stops = np.append(0, np.cumsum(sizes[part]))[ends[first:last] - (ends[first - 1] if first else 0)]
                     lists = pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), pa.array(_gather(flat, sizes, part)))
@@ -139,12 +141,11 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
             .select("docs", "counts", "numbers", "answers").mapInArrow(assemble, schema).withColumnRenamed("id", id_col))
 
 
-def _bucketed(df: DataFrame, column: str) -> DataFrame:
+def _bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
     """``df`` stored in buckets of ``column``: a later join by it leaves these rows in place."""
     spark = df.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.write.bucketBy(buckets, column).option("path", run_folder(spark, "token_blocks"))
+    (df.write.bucketBy(buckets, column).option("compression", "zstd").option("path", run_folder(spark, "token_blocks"))
      .format("parquet").saveAsTable(name))
     return spark.table(name)
 
@@ -158,14 +159,13 @@ def _gather(flat: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray
 
 
 def _word_table(answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
-    """The number of ids of each word of a block, and all the ids in the order of the words."""
-    def column(name: str, count: str) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.int64), *[np.frombuffer(
-            pa.decompress(a[name], 4 * a[count], "zstd", asbytes=True), np.uint32) for a in answers or []]]).astype(np.int64)
-
-    numbers, sizes, ids = column("numbers", "n"), column("sizes", "n"), column("ids", "n_ids")
-    order = np.argsort(numbers)
-    return sizes[order], _gather(ids.astype(np.int32), sizes, order)
+    """The number of ids of each word of a block, and the ids of all its words in order."""
+    sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for a in answers or []:
+        kind = np.uint16 if a["size_bytes"] == 2 * a["n"] else np.uint32
+        sizes.append(np.frombuffer(pa.decompress(a["sizes"], a["size_bytes"], "zstd", asbytes=True), kind).astype(np.int64))
+        ids.append(np.frombuffer(pa.decompress(a["ids"], a["id_bytes"], "zstd", asbytes=True), np.int32))
+    return np.concatenate(sizes), np.concatenate(ids)
 
 
 def decoded(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
