@@ -229,9 +229,18 @@ def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) ->
     # What is still outside the main part of its list meets all of the list.
     apart = ((F.col("x.part") != F.col("y.part"))
              & ((F.col("x.part") == F.col("x.main")) | (F.col("x.class") < F.col("y.class"))))
-    fine = _different("x.fine", "y.fine", FINE_BITS // 64) <= MAX_DIFFERENT_FINE_BITS
-    lists = lists.join(sets.select("class", "fine"), "class")
-    return links.unionByName(confirmed(lists, lists.where("part <> main"), apart & _may_match("x", "y") & fine))
+    # A pair that shares several lists is taken from the first of them.
+    first_shared = F.array_min(F.array_intersect("x.listed", "y.listed")) == _list_key("x.coordinate", "x.value")
+    fine = F.aggregate(F.zip_with("x.fine", "y.fine", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
+                       lambda total, n: total + n) <= MAX_DIFFERENT_FINE_BITS
+    listed = postings.groupBy("class").agg(F.collect_list(_list_key(*place)).alias("listed"))
+    lists = stored(lists.join(listed, "class").join(sets.select("class", "fine"), "class"), "compared_lists")
+    return links.unionByName(confirmed(
+        lists, lists.where("part <> main"), apart & _may_match("x", "y") & first_shared & fine))
+
+
+def _list_key(coordinate: str, value: str) -> Column:
+    return F.shiftleft(F.col(coordinate).cast("long"), 32).bitwiseOR(F.col(value).cast("long"))
 
 
 def _open_lists(postings: DataFrame, parts: DataFrame) -> DataFrame:
