@@ -20,6 +20,9 @@ from tidewater.sources.tables import read_table
 MIN_DOCUMENTS = 10
 BATCHES = 8
 RUNS_PER_LEVEL = 4
+# Line numbers sent to every task at most, where a row's key counts as several.
+MAX_BROADCAST_LINES = 10_000_000
+ROW_KEY_COST = 10
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
@@ -114,6 +117,10 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = M
               .select("at", "line", *_hashed(F.col("key")))
               .join(small_side(common), HASH, "left_semi")
               .groupBy("at").agg(F.sort_array(F.collect_list("line")).alias("drops")))
+    # While the places of all dropped lines fit in memory, no text has to move.
+    places = stored(places, "dropped_lines")
+    dropped = places.agg(F.sum(F.size("drops") + ROW_KEY_COST)).first()[0] or 0
+    places = F.broadcast(places) if dropped <= MAX_BROADCAST_LINES else places
     joined = keyed.join(places, keyed[row] == places["at"], "left")
     drops = F.coalesce(places["drops"], F.array().cast("array<int>"))
     return joined.select(
