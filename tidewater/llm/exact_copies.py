@@ -41,9 +41,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .select("doc", F.when(F.col("open"), F.sha2("text", 256)).alias("digest"),
                 F.monotonically_increasing_id().alias("row")), "exact_digests")
     ranked = F.struct(F.col(f"doc.{id_col}").isNotNull().alias("has_id"), F.col(f"doc.{id_col}").alias("id"), "row")
-    groups = (hashed.where("digest IS NOT NULL").groupBy("digest")
-              .agg(F.max(ranked).alias("best"), F.count("*").alias("copies")).where("copies > 1"))
-    return (hashed.join(groups, "digest", "left")
+    groups = stored(hashed.where("digest IS NOT NULL").groupBy("digest")
+                    .agg(F.max(ranked).alias("best"), F.count("*").alias("copies")).where("copies > 1"), "exact_groups")
+    return (hashed.join(small_side(groups), "digest", "left")
             .select("doc.*",
                     F.when(F.col("best").isNull(), F.col(f"doc.{id_col}")).otherwise(F.col("best.id")).alias("keep_id"),
                     F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
