@@ -48,13 +48,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     keyed, row = with_row_key(docs)
     spans = F.concat("base", "linked").alias("spans")
     found = stored(secret_spans(keyed, carry=(row,)).select(F.col(row).alias("at"), spans).where(F.size("spans") > 0), "spans")
-    joined = keyed.join(small_side(found), keyed[row] == found["at"], "left")
-    text = F.when(F.col("at").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("spans")))
-    changed = joined.withColumn("text", text)
+    marked = keyed.join(small_side(found), keyed[row] == found["at"])
+    marked = marked.withColumn("text", redacted(F.col("text"), F.col("spans")))
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("at").isNull(), F.col("n_chars")).otherwise(
-            F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return changed.select(*docs.columns)
+        marked = marked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    # Only texts with secrets pass through Python.
+    clean = keyed.join(small_side(found.select(F.col("at").alias(row))), row, "left_anti")
+    return clean.select(*docs.columns).unionByName(marked.select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ its list.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +122,14 @@ def fine_bits(hashes: np.ndarray) -> np.ndarray:
     return np.array(packed, np.uint64).view(np.int64)
 
 
-def _full_set(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(text) for text in texts]
-    return pd.DataFrame({"shingles": sets, "fine": [fine_bits(s) for s in sets]})
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            sets = [shingles(text.as_py()) for text in part.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sets, pa.list_(pa.int64())), pa.array([fine_bits(s) for s in sets], pa.list_(pa.int64()))],
+                ["class", "shingles", "fine"])
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -200,8 +207,8 @@ def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) ->
         "involved")
     sets = stored(
         keyed.join(small_side(involved), keyed[row_key] == involved["at"])
-        .select("class", F.pandas_udf(_full_set, "shingles array<long>, fine array<long>")(text_of(text_col)).alias("s"))
-        .select("class", "s.*"), "shingle_sets")
+        .select("class", text_of(text_col)).mapInArrow(_full_sets, "class long, shingles array<long>, fine array<long>"),
+        "shingle_sets")
 
     def confirmed(x: DataFrame, y: DataFrame, near: Column) -> DataFrame:
         pairs = stored(

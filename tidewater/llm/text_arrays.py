@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_500_000
 
 SPACE, LETTER, DIGIT, MARK, GLUE = range(5)
 
