@@ -59,3 +59,13 @@ def test_approx_distinct_users_within_ten_percent(spark, tables):
     approx = {tuple(r[k] for k in keys): r.users for r in clickstream.site_distinct_users_approx(spark, d).collect()}
     assert exact.keys() == approx.keys()
     assert all(approx[k] >= 1 and abs(approx[k] - v) <= 0.1 * v for k, v in exact.items())
+
+
+def test_approximate_users_are_close_in_small_windows(spark):
+    """Made-up visits: 6,000 windows with one to nine users each."""
+    from tidewater.plans.clickstream import distinct_users_approx
+
+    visits = spark.range(6000).selectExpr("id AS w", "explode(sequence(0, id % 9)) AS u").selectExpr(
+        "'a.example' AS website", "timestamp_seconds(10 * w) AS event_time", "concat('u', w, '-', u) AS user_id")
+    users = distinct_users_approx(visits).selectExpr("users - 1 - pmod(unix_seconds(window_start) div 10, 9) AS off")
+    assert users.count() == 6000 and users.where("off <> 0").count() == 0

@@ -63,3 +63,12 @@ def test_writers_refuse_an_existing_folder(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         write_lines(df, f"{scratch_dir}/once")
     assert [r.value for r in spark.read.text(f"{scratch_dir}/once").collect()] == ["1"]
+
+
+def test_delimited_text_keeps_spaces_empty_text_and_null(spark, scratch_dir):
+    from tidewater.sources.sinks import read_delimited, write_delimited
+
+    rows = [(1, "pen "), (2, " pen"), (3, ""), (4, None), (5, 'a;"b"')]
+    df = spark.createDataFrame(rows, "n int, t string")
+    write_delimited(df, f"{scratch_dir}/texts", sep=";")
+    assert sorted(map(tuple, read_delimited(spark, f"{scratch_dir}/texts", df.schema, sep=";").collect())) == rows

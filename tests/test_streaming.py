@@ -87,7 +87,7 @@ def test_delimited_feed_reads_typed_rows(spark, scratch_dir):
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 1), ("b", None)]
 
 
-def test_click_stream_counts_rows_within_the_lateness_and_drops_older_ones(spark, scratch_dir):
+def test_click_stream_counts_late_rows_in_their_own_window(spark, scratch_dir):
     from datetime import datetime
 
     from tidewater.sources import schemas
@@ -100,4 +100,4 @@ def test_click_stream_counts_rows_within_the_lateness_and_drops_older_ones(spark
             .coalesce(1).write.mode("append").parquet(feed)
         run_site_clicks(spark, feed, out, ckpt)
     got = sorted((r.window_start.hour, r.clicks) for r in site_clicks_result(spark, out).collect())
-    assert got == [(9, 1), (10, 1)]
+    assert got == [(6, 1), (9, 1), (10, 1)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.scalars import NULL_MARKER, is_decimal_int, marker_to_null
 from tidewater.operators.routing import union_all
 from tidewater.session import ensure_rdd_checkpoint_dir
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 TRIP_COLUMNS = ["cab_id", "plate", "cab_type", "driver", "ongoing", "pickup", "destination", "passengers"]
@@ -81,8 +82,8 @@ def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cab_trip_load(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     raw = read_trips(spark, tables_dir)
-    if quarantine_dir:
-        quarantined_trips(raw).write.parquet(quarantine_dir)
+    quarantine_dir = quarantine_dir or run_folder(spark, "cab_quarantine")
+    quarantined_trips(raw).write.parquet(quarantine_dir)
     return typed_trips(raw)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.windows import extremes_per_group, gap_sessions, tumbling
+from tidewater.session import run_folder
 from tidewater.sources import schemas
 from tidewater.sources.tables import read_table
 
@@ -39,12 +40,12 @@ def distinct_users(visits: DataFrame, size: str = WINDOW) -> DataFrame:
                     [F.count_distinct("user_id").alias("users")])
 
 
-def distinct_users_approx(visits: DataFrame, size: str = WINDOW, rsd: float = 0.02) -> DataFrame:
-    """Distinct users per website and window from a HyperLogLog++ sketch per group:
+def distinct_users_approx(visits: DataFrame, size: str = WINDOW, sketch_bits: int = 12) -> DataFrame:
+    """Distinct users per website and window from a HyperLogLog sketch per group:
     memory per group is fixed however many users a window holds."""
-    est = F.approx_count_distinct("user_id", rsd)
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits)))
     return tumbling(visits, "event_time", size, ["website"],
-                    [F.greatest(est, F.lit(1)).cast("long").alias("users")])
+                    [F.coalesce(est, F.lit(0)).cast("long").alias("users")])
 
 
 def avg_time_spent(visits: DataFrame, size: str = WINDOW) -> DataFrame:
@@ -101,18 +102,17 @@ def user_click_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int =
 
 
 def site_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole clickstream job. With ``output_dir``, each of the four results is
-    written to its own folder beneath it; returns the clicks per website and window."""
+    """The whole clickstream job. Each of the four results is written to its own folder
+    under ``output_dir`` (default: a fresh run folder); returns the clicks."""
     visits = read_visits(spark, tables_dir, "user_id", "website", "time_spent", "event_time")
     counts = clicks(visits)
-    if output_dir:
-        counts.write.parquet(f"{output_dir}/clicks")
-        saved = spark.read.parquet(f"{output_dir}/clicks")
-        most_least_clicked(saved).write.parquet(f"{output_dir}/most_least_clicked")
-        distinct_users(visits).write.parquet(f"{output_dir}/distinct_users")
-        avg_time_spent(visits).write.parquet(f"{output_dir}/avg_time_spent")
-        return saved
-    return counts
+    output_dir = output_dir or run_folder(spark, "site_report")
+    counts.write.parquet(f"{output_dir}/clicks")
+    saved = spark.read.parquet(f"{output_dir}/clicks")
+    most_least_clicked(saved).write.parquet(f"{output_dir}/most_least_clicked")
+    distinct_users(visits).write.parquet(f"{output_dir}/distinct_users")
+    avg_time_spent(visits).write.parquet(f"{output_dir}/avg_time_spent")
+    return saved
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

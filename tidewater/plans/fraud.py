@@ -28,6 +28,7 @@ from tidewater.operators.joins import (
     list_keys,
 )
 from tidewater.operators.routing import union_all
+from tidewater.session import run_folder
 from tidewater.sources import schemas
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
@@ -201,14 +202,15 @@ def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
 def fraud_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole fraud job: both watchlists and both window rules, unioned.
 
-    With ``output_dir``, the alerts are also written there as text, one line each.
+    The alerts are also written as text, one line each, to ``output_dir`` or a fresh run
+    folder.
     """
     txns = with_event_time(read_txns(spark, tables_dir))
     flagged = read_table(spark, tables_dir, "flagged_customers", "customer_id", schema=schemas.FLAGGED_CUSTOMERS)
     lost = read_table(spark, tables_dir, "lost_cards", "card_id", schema=schemas.LOST_CARDS)
     alerts = all_alerts(txns, flagged, lost)
-    if output_dir:
-        write_lines(alerts, output_dir)
+    output_dir = output_dir or run_folder(spark, "fraud_alerts")
+    write_lines(alerts, output_dir)
     return alerts
 
 

@@ -12,6 +12,7 @@ from tidewater.operators.graph import (
     graph_vertices,
     shortest_paths,
 )
+from tidewater.session import run_folder
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
 
@@ -27,8 +28,8 @@ def friends_graph_build(spark: SparkSession, tables_dir: str, vertices_dir: str
     """Edges with unit weight. With ``vertices_dir``, the vertex set (distinct
     endpoints) is delivered alongside as a Parquet table."""
     edges = read_edges(spark, tables_dir)
-    if vertices_dir:
-        graph_vertices(edges).write.parquet(vertices_dir)
+    vertices_dir = vertices_dir or run_folder(spark, "friend_vertices")
+    graph_vertices(edges).write.parquet(vertices_dir)
     return edges
 
 
@@ -40,8 +41,8 @@ def friends_shortest_paths(spark: SparkSession, tables_dir: str, source: str = S
 def friends_of_friends(spark: SparkSession, tables_dir: str, source: str = SOURCE,
                        output_dir: str | None = None) -> DataFrame:
     out = at_distance(read_edges(spark, tables_dir), source, 2)
-    if output_dir:
-        write_lines(out, output_dir)
+    output_dir = output_dir or run_folder(spark, "friends_of_friends")
+    write_lines(out, output_dir)
     return out
 
 

@@ -127,13 +127,11 @@ FROM (
 
 
 def _write_ordered(result: DataFrame, output_dir: str | None) -> None:
-    if output_dir:
-        write_lines(result.orderBy("rank").coalesce(1), output_dir)
+    write_lines(result.orderBy("rank").coalesce(1), output_dir or run_folder(result.sparkSession, "category_profit"))
 
 
 def _write_rows(result: DataFrame, output_dir: str | None) -> None:
-    if output_dir:
-        write_lines(result, output_dir)
+    write_lines(result, output_dir or run_folder(result.sparkSession, "rolling_profit"))
 
 
 # ---------------------------------------------------------------- jobs

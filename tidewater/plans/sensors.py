@@ -20,6 +20,7 @@ from tidewater.operators.windows import (
     gap_sessions,
     pending_count_windows,
 )
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -123,8 +124,8 @@ def sensor_count_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_odd_even_split(spark: SparkSession, tables_dir: str, odd_dir: str | None = None,
                            even_dir: str | None = None) -> DataFrame:
     tagged = tag_parity(read_readings(spark, tables_dir, "arrival_seq", "value"))
-    if odd_dir and even_dir:
-        write_parity_outputs(tagged, odd_dir, even_dir)
+    folder = run_folder(spark, "reading_parity")
+    write_parity_outputs(tagged, odd_dir or f"{folder}/odd", even_dir or f"{folder}/even")
     return tagged
 
 

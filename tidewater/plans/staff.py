@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import drop_listed, drop_listed_since
 from tidewater.operators.running import running_aggregates, running_count
+from tidewater.session import run_folder
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
 
@@ -56,13 +57,14 @@ def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staff_location_join(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Employee id, name and location for every matching pair of roster and location rows.
 
-    With ``output_dir``, also written as text lines with fields separated by one space.
+    Also written as text lines with fields separated by one space, to ``output_dir`` or a
+    fresh run folder.
     """
     roster = read_table(spark, tables_dir, "staff_roster", "employee_id", "name")
     places = read_table(spark, tables_dir, "staff_locations", "employee_id", "location")
     out = roster.join(places, "employee_id").select("employee_id", "name", "location")
-    if output_dir:
-        write_lines(out, output_dir, sep=" ")
+    output_dir = output_dir or run_folder(spark, "staff_locations")
+    write_lines(out, output_dir, sep=" ")
     return out
 
 

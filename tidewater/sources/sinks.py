@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # Text layout of timestamps in delimited files, microseconds kept.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Stands for null in delimited files, so that an empty text stays one.
+NULL_TEXT = r"\N"
+
 
 def as_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
     """One text line per row: the columns as text joined by ``sep``, null as empty.
@@ -46,11 +49,15 @@ def write_lines(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Write a delimited file set with a header line; timestamps in UTC with microseconds."""
+    """Write a delimited file set with a header line; timestamps in UTC with microseconds.
+
+    Text keeps its outer spaces; an empty text is written as ``""`` and null as ``NULL_TEXT``.
+    """
     (df.write
      .option("sep", sep).option("header", header)
      .option("timestampFormat", TIMESTAMP_TEXT).option("timeZone", "UTC")
-     .option("nullValue", "").option("emptyValue", "")
+     .option("nullValue", NULL_TEXT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -60,5 +67,5 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", header).option("mode", "FAILFAST")
             .option("timestampFormat", TIMESTAMP_TEXT).option("timeZone", "UTC")
-            .option("nullValue", "")
+            .option("nullValue", NULL_TEXT)
             .csv(path))

@@ -19,26 +19,36 @@ from tidewater.plans.text import topic_word_counts
 from tidewater.streaming.ingest import decode_messages
 from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources import schemas
-from tidewater.streaming.runner import latest_values, parquet_feed, run_available, upsert_log_writer
+from tidewater.streaming.runner import (
+    BATCH_COL, batch_folder, latest_values, parquet_feed, read_batches, run_available, upsert_log_writer)
 
-# Visits may arrive up to an hour after their event time; windows stay open this long.
-CLICK_LATENESS = "2 hours"
+CLICK_WINDOW = ["website", "window_start", "window_end"]
 
 
-def site_clicks_updates(visits: DataFrame, lateness: str = CLICK_LATENESS) -> DataFrame:
-    """Clicks per website and ten-second window of event time, counting late rows in
-    their own window as long as they are within ``lateness`` of the newest event."""
-    return clicks(visits.withWatermark("event_time", lateness))
+def run_site_clicks(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Clicks per website and ten-second window of event time, however late a visit comes.
 
+    Each micro-batch keeps its own counts in the checkpoint folder and publishes the new
+    totals of the windows it touched. A replayed batch replaces its counts, so no visit is
+    lost or counted twice, and no window has to stay open in memory.
+    """
+    partial_dir = f"{checkpoint_dir}/click_counts"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        clicks(batch).write.parquet(batch_folder(partial_dir, batch_id))
+        counts = read_batches(session, partial_dir)
+        touched = counts.where(F.col(BATCH_COL) == batch_id).select(*CLICK_WINDOW)
+        totals = (counts.where(F.col(BATCH_COL) <= batch_id).join(touched, CLICK_WINDOW, "left_semi")
+                  .groupBy(*CLICK_WINDOW).agg(F.sum("clicks").alias("clicks")))
+        totals.write.parquet(batch_folder(output_dir, batch_id))
 
-def run_site_clicks(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
-                    lateness: str = CLICK_LATENESS) -> StreamingQuery:
     visits = parquet_feed(spark, feed_dir, schemas.SITE_VISITS)
-    return run_available(upsert_log_writer(site_clicks_updates(visits, lateness), output_dir), checkpoint_dir)
+    return run_available(visits.writeStream.foreachBatch(publish), checkpoint_dir)
 
 
 def site_clicks_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_values(spark, output_dir, ["website", "window_start", "window_end"])
+    return latest_values(spark, output_dir, CLICK_WINDOW)
 
 
 def word_count_updates(lines: DataFrame) -> DataFrame:

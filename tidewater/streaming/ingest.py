@@ -50,7 +50,7 @@ def run_topic_ingest_from_folder(spark: SparkSession, log_dir: str, output_dir:
 
 
 def topic_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    t = spark.read.parquet(output_dir)
+    t = spark.read.schema(schemas.TEXT_FEED).parquet(output_dir)  # a topic of digits stays text
     return t.select("feed_offset", "topic", "partition_no", "published_at", "value")
 
 
@@ -66,7 +66,8 @@ def run_sales_view(spark: SparkSession, feed_dir: str, output_dir: str, checkpoi
     stream.toDF(*schemas.PROFIT_LOG.fieldNames()).createOrReplaceTempView(view)
     projected = spark.sql(f"SELECT seq, month, profit FROM {view}")
     writer = (projected.writeStream.format("csv").outputMode("append")
-              .option("header", "false").option("sep", ",").option("path", output_dir))
+              .option("header", "false").option("sep", ",")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("path", output_dir))
     return run_available(writer, checkpoint_dir)
 
 

@@ -63,11 +63,10 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | None = N
 
 
 def parquet_feed(spark: SparkSession, folder: str, schema: StructType,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream, oldest files first.
 
-    With ``max_files_per_trigger`` each micro-batch takes at most that many new files,
-    so an ordered feed written file by file is consumed in order.
+    A micro-batch takes all new files, or at most ``max_files_per_trigger`` of them.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -75,7 +74,7 @@ def parquet_feed(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def line_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def line_feed(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Text files arriving in a folder as a stream of UTF-8 lines (a ``value`` column)."""
     reader = spark.readStream
     if max_files_per_trigger:
@@ -112,7 +111,7 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint_dir: str,
 
 
 def delimited_feed(spark: SparkSession, folder: str, schema: StructType, sep: str = ",",
-                   header: bool = False, max_files_per_trigger: int | None = 1) -> DataFrame:
+                   header: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delimited text files arriving in a folder as a typed stream; a malformed line
     fails the query."""
     reader = (spark.readStream.schema(schema).option("sep", sep).option("header", header)

@@ -1,13 +1,12 @@
-"""Event-time window aggregates on streams, emitted once when the watermark closes
-the window (append mode).
+"""Event-time window aggregates on streams.
 
 * ``window_sums``: value sums per five-second window of a readings stream whose
   watermark trails the largest event time by ``lateness``; rows for windows the
   watermark has passed are dropped. With ``lateness="0 seconds"`` this is the
   ascending-time source.
-* ``distinct_users``: exact distinct users per website and window as two chained
-  window aggregates, (website, window, user) then (website, window), because a
-  streaming aggregate cannot count distinct values directly.
+* ``run_distinct_users``: exact distinct users per website and window. It needs no
+  watermark: each micro-batch keeps the users it saw, and they are counted when read, so
+  visits count however late they come.
 
 Spark moves the watermark between micro-batches, so a row late by more than
 ``lateness`` is still counted when it arrives in the same micro-batch as the rows that
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.sources import schemas
-from tidewater.streaming.runner import parquet_feed, run_available
+from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_available
 
 
 def window_sums(readings: DataFrame, size: str = "5 seconds", lateness: str = "0 seconds") -> DataFrame:
@@ -34,16 +33,6 @@ def window_sums(readings: DataFrame, size: str = "5 seconds", lateness: str = "0
                     "readings", "value_sum")
 
 
-def distinct_users(visits: DataFrame, size: str = "10 seconds", lateness: str = "2 hours") -> DataFrame:
-    timed = visits.withWatermark("event_time", lateness)
-    per_user = timed.groupBy("website", "user_id", F.window("event_time", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("_visits"))
-    per_site = per_user.groupBy("website", F.window(F.window_time("w"), size).alias("w")).agg(
-        F.count(F.lit(1)).alias("users"))
-    return per_site.select("website", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "users")
-
-
 def run_window_sums(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
                     lateness: str = "0 seconds") -> StreamingQuery:
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
@@ -52,12 +41,21 @@ def run_window_sums(spark: SparkSession, feed_dir: str, output_dir: str, checkpo
     return run_available(writer, checkpoint_dir)
 
 
-def run_distinct_users(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
-                       lateness: str = "2 hours") -> StreamingQuery:
+def run_distinct_users(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Every micro-batch writes the distinct users it saw per website and window."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select("website", F.window("event_time", "10 seconds").alias("w"), "user_id").distinct()
+        (seen.select("website", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_id")
+         .write.parquet(batch_folder(output_dir, batch_id)))
+
     visits = parquet_feed(spark, feed_dir, schemas.SITE_VISITS)
-    writer = (distinct_users(visits, lateness=lateness).writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir))
-    return run_available(writer, checkpoint_dir)
+    return run_available(visits.writeStream.foreachBatch(publish), checkpoint_dir)
+
+
+def distinct_users_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Exact distinct users per website and window over all micro-batches so far."""
+    return (read_batches(spark, output_dir).groupBy("website", "window_start", "window_end")
+            .agg(F.count_distinct("user_id").alias("users")))
 
 
 def appended_rows(spark: SparkSession, output_dir: str) -> DataFrame:
