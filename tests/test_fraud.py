@@ -82,3 +82,13 @@ def test_live_lists_with_large_lists_take_the_semi_join_path(spark, odd_dir):
     got = fraud.live_list_alerts(txns, flagged, lost, max_broadcast_keys=0).toPandas()
     want = duckdb_rows(odd_dir, fraud.LIVE_LIST_ALERTS_SQL)
     assert as_bag(got, got.columns) == as_bag(want, got.columns)
+
+
+def test_customer_cases_add_up(spark, odd_dir):
+    alerts, txns = fraud.fraud_alerts(spark, odd_dir).toPandas(), fraud.read_txns(spark, odd_dir).toPandas()
+    cases = fraud.fraud_customer_cases(spark, odd_dir).toPandas().set_index("customer_id").sort_index()
+    flagged = txns[txns.feed_offset.isin(alerts.feed_offset)].groupby("customer_id")
+    assert set(cases.index) == set(alerts.customer_id)
+    assert (cases.transactions == flagged.size()).all() and cases.amount.fillna(0).sum() == flagged.amount.sum().sum()
+    for rule, rows in alerts.groupby("rule"):
+        assert cases[rule].sum() == len(rows)

@@ -97,6 +97,9 @@ def live_list_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
 
 # ---------------------------------------------------------------- window rules
 
+RULES = ("flagged_customer", "lost_card", "velocity", "city_change")
+
+
 def velocity_alerts(txns: DataFrame, time_col: str | Column = "event_time", size: str = WINDOW,
                     threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
     """One row per customer and window holding more than ``threshold`` transactions,
@@ -233,6 +236,29 @@ def fraud_velocity_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return velocity_alerts(read_txns(spark, tables_dir), "received_at")
 
 
+def fraud_city_change_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City changes within ten seconds of the arrival clock, whatever the ``txn_time``."""
+    rows = city_change_alerts(read_txns(spark, tables_dir), "received_at")
+    return rows.select("feed_offset", "customer_id", "window_start", "changes", "city")
+
+
+def customer_cases(alerts: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per customer with alerts: how many of each rule, and the flagged transactions' number,
+    amount and span of arrival. A transaction under several alerts counts once."""
+    flagged = alerts.groupBy("feed_offset").agg(
+        *[F.count_if(F.col("rule") == rule).alias(rule) for rule in RULES])
+    cases = txns.select("feed_offset", "customer_id", "amount", "received_at").join(flagged, "feed_offset")
+    return cases.groupBy("customer_id").agg(
+        *[F.sum(rule).alias(rule) for rule in RULES], F.count("*").alias("transactions"),
+        F.sum("amount").cast("long").alias("amount"), F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"))
+
+
+def fraud_customer_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The case list that investigators work through."""
+    return customer_cases(fraud_alerts(spark, tables_dir), read_txns(spark, tables_dir))
+
+
 def fraud_city_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = city_change_alerts(with_event_time(read_txns(spark, tables_dir)))
     return rows.select("feed_offset", "customer_id", "window_start", "changes", "city")

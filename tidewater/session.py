@@ -7,6 +7,7 @@ never a machine-local path, because executors can be lost at any time.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
-    Without ``spark.checkpoint.dir`` (or a context checkpoint folder), a folder inside
-    the SQL warehouse is used: the warehouse is the session's shared table storage.
+    A session on a cluster must name one in ``spark.checkpoint.dir``. A local session
+    without it uses a folder inside the SQL warehouse.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tidewater_checkpoints"
     return root.rstrip("/")
 

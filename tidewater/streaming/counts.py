@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.scalars import ascii_words
 from tidewater.operators.joins import drop_listed, list_keys
+from tidewater.operators.windows import sliding, tumbling
 from tidewater.plans.clickstream import clicks
 from tidewater.plans.text import topic_word_counts
 from tidewater.streaming.ingest import decode_messages
 from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources import schemas
 from tidewater.streaming.runner import (
-    BATCH_COL, batch_folder, latest_values, parquet_feed, read_batches, run_available, upsert_log_writer)
+    BATCH_COL, batch_folder, latest_values, line_feed, parquet_feed, read_batches, run_available, upsert_log_writer)
 
 CLICK_WINDOW = ["website", "window_start", "window_end"]
 
@@ -61,6 +62,11 @@ def run_word_count(spark: SparkSession, feed_dir: str, output_dir: str, checkpoi
     return run_available(upsert_log_writer(word_count_updates(lines), output_dir), checkpoint_dir)
 
 
+def run_line_word_count(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Word counts over the lines of text files that keep arriving in ``feed_dir``."""
+    return run_available(upsert_log_writer(word_count_updates(line_feed(spark, feed_dir)), output_dir), checkpoint_dir)
+
+
 def word_count_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_values(spark, output_dir, ["word"])
 
@@ -79,6 +85,30 @@ def profit_totals_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return latest_values(spark, output_dir, ["month"])
 
 
+def run_profit_averages(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Profit per month in two-second windows of arrival, tumbling and sliding by one second.
+
+    Every micro-batch writes the sums and counts of its own records; ``profit_averages_result``
+    combines them, so a window may spread over batches and needs no watermark.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sales = batch.where(F.col("profit").isNotNull())
+        sums = [F.count(F.lit(1)).alias("records"), F.sum("profit").cast("long").alias("profit_sum")]
+        kinds = {"tumbling": tumbling(sales, "arrived_at", "2 seconds", ["month"], sums),
+                 "sliding": sliding(sales, "arrived_at", "2 seconds", "1 second", ["month"], sums)}
+        parts = [rows.withColumn("window_kind", F.lit(kind)) for kind, rows in kinds.items()]
+        parts[0].unionByName(parts[1]).write.parquet(batch_folder(output_dir, batch_id))
+
+    sales = parquet_feed(spark, feed_dir, schemas.PROFIT_LOG)
+    return run_available(sales.writeStream.foreachBatch(publish), checkpoint_dir)
+
+
+def profit_averages_result(spark: SparkSession, output_dir: str) -> DataFrame:
+    totals = read_batches(spark, output_dir).groupBy("window_kind", "month", "window_start", "window_end").agg(
+        F.sum("records").alias("records"), F.sum("profit_sum").alias("profit_sum"))
+    return totals.withColumn("avg_profit", F.col("profit_sum") / F.col("records")).drop("profit_sum")
+
+
 def headcount_updates(roster: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Headcount per department of the records whose employee is not excluded; the
     exclusion list is a static table joined to every micro-batch."""
