@@ -26,7 +26,7 @@ from tidewater.sources.tables import read_table
 # How this vocabulary splits texts into words.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_WORDS = 400_000
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 6_000_000
 BLOCKS = "block long, docs array<{id}>, counts binary, words array<array<string>>, numbers binary"
 
 
@@ -100,18 +100,18 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=WORD, mergeable_ranks=vocabulary.value, special_tokens={})
-        encoded: dict[str, np.ndarray] = {}
+        encoded: dict[str, bytes] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 words = batch.column(2)[row].as_py()
                 for w in words:
                     if w not in encoded:
-                        encoded[w] = np.array(encoding.encode_ordinary(w), np.uint32)
+                        encoded[w] = np.array(encoding.encode_ordinary(w), np.uint32).tobytes()
                 ids = [encoded[w] for w in words]
-                sizes = np.array([len(i) for i in ids], np.uint16 if max(map(len, ids)) < 1 << 16 else np.uint32)
+                sizes = np.array([len(i) // 4 for i in ids], np.uint16 if max(map(len, ids)) < 1 << 18 else np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i)[row:row + 1] for i in range(2)],
-                     *[pa.array([pa.compress(p, codec="zstd", asbytes=True)]) for p in (sizes, np.concatenate(ids))],
+                     *[pa.array([pa.compress(p, codec="zstd", asbytes=True)]) for p in (sizes, b"".join(ids))],
                      pa.array([len(ids)]), pa.array([sizes.nbytes]), pa.array([4 * int(sizes.sum())])],
                     ["block", "word_group", "sizes", "ids", "n", "size_bytes", "id_bytes"])
 
@@ -177,7 +177,7 @@ def decoded(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column
 
     @F.pandas_udf("binary")
     def look_up(lists):
-        return lists.map(lambda found: b"".join(map(shared.value.__getitem__, found)))
+        return lists.map(lambda found: b"".join(map(shared.value.__getitem__, found.tolist())))
 
     return look_up(ids)
 
