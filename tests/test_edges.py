@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.graph import at_distance, graph_edges, shortest_paths
+from tidewater.operators.graph import graph_edges, influence, shortest_paths, two_links_away
 from tidewater.operators.iterate import iterate
 from tidewater.operators.joins import drop_listed, keep_listed, keep_listed_since
 from tidewater.operators.routing import parity_tag
@@ -86,7 +86,7 @@ def test_graph_cycles_self_loops_and_limits(spark):
     edges = graph_edges(spark.createDataFrame(pairs, "src string, dst string"))
     dist = {r.vertex: r.distance for r in shortest_paths(edges, "s", max_rounds=3).collect()}
     assert dist == {"s": 0.0, "a": 1.0, "b": 1.0, "c": 2.0, "d": 3.0, "e": None, "x": None, "y": None}
-    assert sorted(r.vertex for r in at_distance(edges, "s", 2).collect()) == ["c"]
+    assert sorted(r.vertex for r in two_links_away(edges, "s").collect()) == ["c"]
 
 
 def test_iterate_counts_rounds(spark):
@@ -95,6 +95,28 @@ def test_iterate_counts_rounds(spark):
     assert sorted((r.id, r.rounds) for r in out.collect()) == [(1, 3), (2, 0)]
 
 
+def test_iterate_over_several_jobs_and_up_to_a_limit(spark):
+    seeds = spark.createDataFrame([(1, 0), (2, 9), (3, 10)], "id int, v int")
+    loop = dict(step=lambda v: v + 1, feed_back=lambda v: v < 10, emit=lambda v: v == 10, steps_per_job=3)
+    assert sorted((r.id, r.rounds) for r in iterate(seeds, "v", **loop).collect()) == [(1, 10), (2, 1), (3, 0)]
+    assert sorted(r.id for r in iterate(seeds, "v", max_rounds=4, **loop).collect()) == [2, 3]
+
+
+def test_influence_equals_a_plain_walk(spark):
+    pairs = [("a", "b"), ("a", "b"), ("b", "a"), ("c", "a"), ("c", "c"), ("c", "d"), ("e", "e")]
+    links = {(s, d) for s, d in pairs if s != d}
+    people = sorted({p for pair in pairs for p in pair})
+    want = dict.fromkeys(people, 1 / len(people))
+    for _ in range(3):
+        out = {p: [d for s, d in links if s == p] for p in people}
+        idle = sum(want[p] for p in people if not out[p])
+        want = {p: 0.15 / len(people) + 0.85 * (idle / len(people) + sum(want[s] / len(out[s]) for s, d in links if d == p))
+                for p in people}
+    rows = influence(graph_edges(spark.createDataFrame(pairs, "src string, dst string")), rounds=3).collect()
+    assert {r.person: round(r.influence, 12) for r in rows} == {p: round(v, 12) for p, v in want.items()}
+    assert {r.person: r.followers for r in rows} == {"a": 2, "b": 1, "c": 0, "d": 1, "e": 0}
+
+
 def test_parity_of_negative_and_null(spark):
     df = spark.createDataFrame([(-3,), (4,), (None,)], "v int")
     assert [r.t for r in df.select(parity_tag("v").alias("t")).collect()] == ["odd", "even", None]

@@ -101,3 +101,52 @@ def test_click_stream_counts_late_rows_in_their_own_window(spark, scratch_dir):
         run_site_clicks(spark, feed, out, ckpt)
     got = sorted((r.window_start.hour, r.clicks) for r in site_clicks_result(spark, out).collect())
     assert got == [(6, 1), (9, 1), (10, 1)]
+
+
+def _feed(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_sessions_grow_over_batches_and_include_the_last(spark, scratch_dir):
+    from tidewater.sources import schemas
+    from tidewater.streaming.sessions import run_session_sums, session_result
+    feed, out, ckpt = f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    # event times in seconds: 14 continues the first session, 15 lies inside the open one at its
+    # second batch, 1 comes after its session closed
+    seconds = [[0, 4, 9], [14, 30], [33, 1, 31, 26], [60]]
+    for n, batch in enumerate(seconds):
+        _feed(spark, feed, [(10 * n + i, 1, 1000 * s, s) for i, s in enumerate(batch)], schemas.SENSOR_READINGS)
+        run_session_sums(spark, feed, out, ckpt)
+    got = sorted((r.session_start.timestamp() % 100, r.session_end.timestamp() % 100, r.readings, r.value_sum)
+                 for r in session_result(spark, out).collect())
+    assert got == [(0, 19, 4, 27), (26, 38, 4, 120), (60, 65, 1, 60)]
+
+
+def test_groups_are_delivered_when_full_also_after_a_stop(spark, scratch_dir):
+    from tidewater.sources import schemas
+    from tidewater.streaming.delivery import delivered_groups, run_group_delivery
+    feed, out, ckpt = f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    delivered = []
+    for rows, end in ((range(1, 6), False), (range(6, 8), False), (range(8, 16), False), (range(16, 18), True)):
+        _feed(spark, feed, [(i, 1, i, None if i == 4 else i) for i in rows], schemas.SENSOR_READINGS)
+        run_group_delivery(spark, feed, out, ckpt, 4, end_of_feed=end)
+        delivered.append(delivered_groups(spark, out).count())
+    assert delivered == [4, 4, 12, 17]
+    groups = delivered_groups(spark, out)
+    assert {r.arrival_seq: r.group_no for r in groups.collect()} == {i: (i + 3) // 4 for i in range(1, 18)}
+    files = spark.read.parquet(out).where("group_no IS NOT NULL").selectExpr("input_file_name() AS file", "group_no").distinct()
+    assert files.count() == files.select("file").distinct().count() == 5
+
+
+def test_redelivered_transactions_pass_once(spark, scratch_dir):
+    from datetime import datetime
+
+    from tidewater.sources import schemas
+    from tidewater.streaming.transactions import delivered_txns, run_first_deliveries
+    feed, out, ckpt = f"{scratch_dir}/feed", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    # made-up transactions: offset, id and amount
+    for batch in ([(1, "t1", 5), (2, "t1", 5), (3, "t1", None)], [(4, "t1", None), (5, "T1", 5)], [(6, "t1", 5)]):
+        rows = [(n, t, "", "c", "u", "a", "k", amount, datetime(2026, 1, 1, 0, 0, n)) for n, t, amount in batch]
+        _feed(spark, feed, rows, schemas.CARD_TXNS)
+        run_first_deliveries(spark, feed, out, ckpt)
+    assert sorted(r.feed_offset for r in delivered_txns(spark, out).collect()) == [1, 3, 5]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidewater.operators.joins import BROADCAST_MAX_KEYS
+from tidewater.operators.joins import BROADCAST_MAX_KEYS, bounded_broadcast
 from tidewater.session import ensure_rdd_checkpoint_dir
 
 
@@ -80,10 +80,41 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     return graph_vertices(edges).join(reached, "vertex", "left").select("vertex", "distance")
 
 
-def at_distance(edges: DataFrame, source: str, hops: int) -> DataFrame:
-    """Vertices whose least distance from ``source`` is exactly ``hops``."""
-    reached = reached_within(edges, source, hops)
-    return reached.where(F.col("distance") == float(hops)).select("vertex", "distance")
+def two_links_away(edges: DataFrame, source: str) -> DataFrame:
+    """Vertices at distance 2 from ``source``: only the edges out of its direct neighbours
+    are looked at, and nothing else of the graph."""
+    near = edges.where((F.col("src") == source) & (F.col("dst") != source)).select(F.col("dst").alias("vertex")).distinct()
+    near = bounded_broadcast(near)
+    beyond = edges.join(near, edges["src"] == near["vertex"]).select(F.col("dst").alias("vertex"))
+    return (beyond.where(F.col("vertex") != source).distinct().join(near, "vertex", "left_anti")
+            .select("vertex", F.lit(2.0).alias("distance")))
+
+
+def influence(edges: DataFrame, damping: float = 0.85, rounds: int = 20) -> DataFrame:
+    """Every person's influence: a share of that of each person who links to them.
+
+    In each round a person divides their influence among their links, and everyone gets an
+    equal part of what people without links hold and of ``1 - damping``. Repeated edges
+    count once and links to oneself not at all. Returns ``person``, ``influence`` (adding up
+    to 1) and ``followers``. Each round is checkpointed.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    links = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
+    followers = links.groupBy(F.col("dst").alias("person")).agg(F.count("*").alias("followers"))
+    following = links.groupBy(F.col("src").alias("person")).agg(F.count("*").alias("links"))
+    people = (graph_vertices(edges).withColumnRenamed("vertex", "person")
+              .join(followers, "person", "left").join(following, "person", "left")
+              .na.fill(0, ["followers", "links"]).checkpoint())
+    number = people.count()
+    ranked = people.withColumn("influence", F.lit(1.0) / number)
+    for _ in range(rounds):
+        idle = ranked.where("links = 0").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
+        given = (ranked.where("links > 0").select(F.col("person").alias("src"), (F.col("influence") / F.col("links")).alias("share"))
+                 .join(links, "src").groupBy(F.col("dst").alias("person")).agg(F.sum("share").alias("given")))
+        received = damping * (F.coalesce("given", F.lit(0.0)) + idle / number)
+        ranked = (people.join(given, "person", "left")
+                  .select(*people.columns, (received + (1 - damping) / number).alias("influence")).checkpoint())
+    return ranked.select("person", "influence", "followers")
 
 
 def distance_histogram(distances: DataFrame) -> DataFrame:

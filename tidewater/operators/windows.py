@@ -96,17 +96,21 @@ def pending_count_windows(df: DataFrame, keys: Sequence[str], order_col: str, va
 
 
 def drop_closed_window_rows(df: DataFrame, arrival_col: str, event_ms_col: str, size_ms: int,
-                            delay_ms: int, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                            delay_ms: int, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                            seen_before: int | None = None) -> DataFrame:
     """Rows that a stream with a bounded-lateness watermark still accepts.
 
     Taking rows in ``arrival_col`` order, the watermark before a row is the largest
     earlier event time minus ``delay_ms``. A row is dropped when its epoch-aligned
     window of ``size_ms`` has closed, i.e. ``window_end - 1 <= watermark``. With
     ``delay_ms=1`` this is the ascending-time rule: dropped when an earlier row
-    reached the window's end. Adds ``window_start_ms``.
+    reached the window's end. ``seen_before`` is the largest event time of rows before
+    ``df``. Adds ``window_start_ms``.
     """
     with_max = running_aggregates(df, [], arrival_col, {"_seen_max": running_max(event_ms_col)},
                                   include_current=False, bucket_width=bucket_width)
+    if seen_before is not None:
+        with_max = with_max.withColumn("_seen_max", F.greatest("_seen_max", F.lit(seen_before)))
     start = F.floor(F.col(event_ms_col) / size_ms).cast("long") * size_ms
     with_max = with_max.withColumn("window_start_ms", start)
     closed = (start + size_ms - 1) <= (F.col("_seen_max") - delay_ms)

@@ -9,7 +9,7 @@ fixed-size sketch per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.windows import extremes_per_group, gap_sessions, tumbling
@@ -68,6 +68,30 @@ def click_sessions(visits: DataFrame, gap_seconds: int = 5) -> DataFrame:
                     "clicks", "websites", "total_time_spent")
 
 
+def next_clicks(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """How often, by how many users and how soon a click on one website follows one on another.
+
+    A user's clicks are cut into ranges of the gap's length. The next click within the gap lies
+    in the same range or is the first of the following one, so that first click also enters the
+    range before its own, and a busy user's clicks are ordered range by range.
+    """
+    gap_us = gap_seconds * 1_000_000
+    clicks = visits.distinct().select("user_id", "website", F.unix_micros("event_time").alias("at"))
+    clicks = clicks.withColumn("range", F.floor(F.col("at") / gap_us))
+    first = clicks.groupBy("user_id", "range").agg(F.min(F.struct("at", "website")).alias("first"))
+    ahead = first.select("user_id", "first.website", "first.at", (F.col("range") - 1).alias("range"), F.lit(True).alias("ahead"))
+    walk = Window.partitionBy("user_id", "range").orderBy("at", "website")
+    steps = (clicks.withColumn("ahead", F.lit(False)).unionByName(ahead)
+             .withColumn("to_website", F.lead("website").over(walk))
+             .withColumn("wait", F.lead("at").over(walk) - F.col("at"))
+             .where(~F.col("ahead") & (F.col("wait") <= gap_us)))
+    per_user = steps.groupBy(F.col("website").alias("from_website"), "to_website", "user_id").agg(
+        F.count("*").alias("steps"), F.sum("wait").alias("wait"))
+    return per_user.groupBy("from_website", "to_website").agg(
+        F.sum("steps").alias("steps"), F.count("*").alias("users"),
+        (F.sum("wait") / F.sum("steps") / 1e6).alias("avg_seconds"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def site_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +125,11 @@ def user_click_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int =
     return click_sessions(visits, gap_seconds)
 
 
+def site_next_clicks(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Where visitors go next; clicks recorded twice count once."""
+    return next_clicks(read_visits(spark, tables_dir), gap_seconds)
+
+
 def site_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole clickstream job. Each of the four results is written to its own folder
     under ``output_dir`` (default: a fresh run folder); returns the clicks."""
@@ -164,3 +193,14 @@ SELECT user_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us)
        count(*) AS clicks, count(DISTINCT website) AS websites, CAST(sum(time_spent) AS BIGINT) AS total_time_spent
 FROM s GROUP BY user_id, sid
 """
+
+NEXT_CLICKS_SQL = """
+WITH n AS (
+  SELECT user_id, website, lead(website) OVER w AS to_website,
+         lead(epoch_us(event_time)) OVER w - epoch_us(event_time) AS wait
+  FROM (SELECT DISTINCT * FROM site_visits) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, website)
+)
+SELECT website AS from_website, to_website, count(*) AS steps, count(DISTINCT user_id) AS users,
+       avg(wait) / 1e6 AS avg_seconds
+FROM n WHERE wait <= 1800000000 GROUP BY website, to_website
+"""

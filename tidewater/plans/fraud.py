@@ -30,6 +30,7 @@ from tidewater.operators.joins import (
 from tidewater.operators.routing import union_all
 from tidewater.session import run_folder
 from tidewater.sources import schemas
+from tidewater.sources.keyed_table import create_keyed_table, upsert
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
 
@@ -164,14 +165,16 @@ def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
         for flag, _, key, lookup in lists:
             keys = F.broadcast(list_keys(lookup, key, f"{flag}_key").withColumn(flag, F.lit(True)))
             marked = marked.join(keys, marked[key] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
-    walk = Window.partitionBy("customer_id", "window_start").orderBy("feed_offset")
+    # No window rule reads rows without a time, so each stands alone instead of in one large group.
+    window = ["customer_id", "window_start", F.when(F.col("window_start").isNull(), F.col("feed_offset"))]
+    walk = Window.partitionBy(*window).orderBy("feed_offset")
     city = F.lower(F.col("city"))
     prev = F.lag(city).over(walk)
     change = F.when(prev.isNotNull() & (prev != F.lit("")) & (city != prev), 1).otherwise(0)
     rows = (marked.withColumn("_change", change)
             .withColumn("_changes", F.sum("_change").over(walk.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("_pos", F.row_number().over(walk))
-            .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy("customer_id", "window_start"))))
+            .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy(*window))))
     timed = F.col("window_start").isNotNull()
 
     def alert(rule: str, when: Column, window_start: Column, n: Column) -> Column:
@@ -273,21 +276,20 @@ def fraud_alerts_live_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed list state
 
 def latest_flagged_entries(flagged: DataFrame) -> DataFrame:
-    """The watchlist as a keyed table: per customer the entry applied last.
+    """Per customer the entry applied last, and the sum of ``entries``.
 
     Entries apply in order of ``listed_at`` (missing first), then ``account``; the
     result is the same however often the same entries are applied.
     """
     order = F.struct(F.col("listed_at").isNotNull().alias("timed"), F.col("listed_at").alias("at"),
                      F.col("account").alias("account"))
-    g = flagged.groupBy("customer_id").agg(F.max(order).alias("_last"),
-                                           F.count(F.lit(1)).alias("entries"))
+    g = flagged.groupBy("customer_id").agg(F.max(order).alias("_last"), F.sum("entries").alias("entries"))
     return g.select("customer_id", F.col("_last.account").alias("account"),
                     F.col("_last.at").alias("listed_at"), "entries")
 
 
 def latest_lost_card_reports(lost: DataFrame) -> DataFrame:
-    """The lost-card list as a keyed table: per card the report applied last.
+    """Per card the report applied last, and the sum of ``reports``.
 
     Reports apply in order of ``reported_at`` read as UTC (empty or invalid first),
     then ``status``, then ``holder_name``.
@@ -295,18 +297,30 @@ def latest_lost_card_reports(lost: DataFrame) -> DataFrame:
     at = utc_time("reported_at")
     order = F.struct(at.isNotNull().alias("timed"), at.alias("at"), F.col("status").alias("status"),
                      F.col("holder_name").alias("holder_name"), F.col("reported_at").alias("text"))
-    g = lost.groupBy("card_id").agg(F.max(order).alias("_last"), F.count(F.lit(1)).alias("reports"))
+    g = lost.groupBy("card_id").agg(F.max(order).alias("_last"), F.sum("reports").alias("reports"))
     return g.select("card_id", F.col("_last.holder_name").alias("holder_name"),
                     F.col("_last.status").alias("status"), F.col("_last.text").alias("reported_at"),
                     "reports")
 
 
-def flagged_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_flagged_entries(read_table(spark, tables_dir, "flagged_customers"))
+def _into_keyed_table(entries: DataFrame, table_dir: str | None, name: str, merge) -> DataFrame:
+    if table_dir is None:
+        table_dir = run_folder(entries.sparkSession, name)
+        create_keyed_table(entries.sparkSession, table_dir)
+    return upsert(entries, table_dir, merge)
+
+
+def flagged_customer_state(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The watchlist by customer, after its entries went into the keyed table ``table_dir``
+    (default: a new one)."""
+    entries = read_table(spark, tables_dir, "flagged_customers").withColumn("entries", F.lit(1).cast("long"))
+    return _into_keyed_table(entries, table_dir, "flagged_customers", latest_flagged_entries)
 
 
-def lost_card_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_lost_card_reports(read_table(spark, tables_dir, "lost_cards"))
+def lost_card_state(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The lost-card list by card, kept as ``flagged_customer_state`` keeps the watchlist."""
+    reports = read_table(spark, tables_dir, "lost_cards").withColumn("reports", F.lit(1).cast("long"))
+    return _into_keyed_table(reports, table_dir, "lost_cards", latest_lost_card_reports)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.graph import (
-    at_distance,
     distance_histogram,
     graph_edges,
     graph_vertices,
+    influence,
     shortest_paths,
+    two_links_away,
 )
 from tidewater.session import run_folder
 from tidewater.sources.sinks import write_lines
@@ -40,7 +41,7 @@ def friends_shortest_paths(spark: SparkSession, tables_dir: str, source: str = S
 
 def friends_of_friends(spark: SparkSession, tables_dir: str, source: str = SOURCE,
                        output_dir: str | None = None) -> DataFrame:
-    out = at_distance(read_edges(spark, tables_dir), source, 2)
+    out = two_links_away(read_edges(spark, tables_dir), source)
     output_dir = output_dir or run_folder(spark, "friends_of_friends")
     write_lines(out, output_dir)
     return out
@@ -51,6 +52,11 @@ def friend_distance_histogram(spark: SparkSession, tables_dir: str, source: str
     return distance_histogram(friends_shortest_paths(spark, tables_dir, source, max_rounds))
 
 
+def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone ranked by influence, to find whom to ask for spreading news."""
+    return influence(read_edges(spark, tables_dir))
+
+
 GRAPH_BUILD_SQL = "SELECT src, dst, 1.0::DOUBLE AS weight FROM friend_edges"
 
 # Breadth-first search as a recursive statement; each level keeps only the vertices

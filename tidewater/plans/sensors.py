@@ -55,15 +55,29 @@ def accepted_window_sums(readings: DataFrame, delay_ms: int, size_ms: int = WIND
     return _window_sums(kept, F.col("window_start_ms"), size_ms)
 
 
+def joined_moments(moments: DataFrame, gap_ms: int) -> DataFrame:
+    """Sessions of moments whose ``last_ms`` lie at most ``gap_ms`` apart."""
+    tagged = gap_sessions(moments.withColumn("_t", F.col("last_ms") * 1000), [], "_t", gap_ms * 1000)
+    return tagged.groupBy("session_start_us").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+        F.sum("readings").alias("readings"), F.sum("value_sum").alias("value_sum")).drop("session_start_us")
+
+
+def session_columns(sessions: DataFrame, gap_ms: int) -> DataFrame:
+    return sessions.select(F.timestamp_millis("first_ms").alias("session_start"),
+                           F.timestamp_millis(F.col("last_ms") + gap_ms).alias("session_end"),
+                           "readings", "value_sum")
+
+
 def session_sums(readings: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Readings and value sum per burst of activity across all sensors."""
-    tagged = gap_sessions(readings.withColumn("_t", F.col("epoch_ms") * 1000), [], "_t", gap_ms * 1000)
-    g = tagged.groupBy("session_start_us").agg(F.max("epoch_ms").alias("_last"),
-                                               F.count(F.lit(1)).alias("readings"),
-                                               F.sum("value").cast("long").alias("value_sum"))
-    return g.select(F.timestamp_micros("session_start_us").alias("session_start"),
-                    F.timestamp_millis(F.col("_last") + gap_ms).alias("session_end"),
-                    "readings", "value_sum")
+    """Readings and value sum per burst of activity across all sensors.
+
+    Readings of one millisecond are summed first, so what is sorted is bounded by time.
+    """
+    moments = readings.groupBy(F.col("epoch_ms").alias("last_ms")).agg(
+        F.first("epoch_ms").alias("first_ms"), F.count("*").alias("readings"),
+        F.sum("value").cast("long").alias("value_sum"))
+    return session_columns(joined_moments(moments, gap_ms), gap_ms)
 
 
 def reading_groups(readings: DataFrame, n: int = GROUP_SIZE) -> DataFrame:

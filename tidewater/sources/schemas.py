@@ -1,13 +1,23 @@
 """Declared schemas of the feeds, for stream readers and text parsers."""
 
-from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (BinaryType, BooleanType, DateType, DoubleType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampType)
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
+_TYPES = {"string": StringType, "int": IntegerType, "long": LongType, "double": DoubleType,
+          "boolean": BooleanType, "date": DateType, "timestamp": TimestampType}
+
+
+def table(base: StructType | None = None, **columns: str) -> StructType:
+    """A schema of ``base``'s columns followed by ``columns``, given as name and type."""
+    added = [StructField(name, _TYPES[kind]()) for name, kind in columns.items()]
+    return StructType((base.fields if base else []) + added)
+
+
 CARD_TXNS = _schema(("feed_offset", LongType()), ("txn_id", StringType()), ("txn_time", StringType()),
                     ("city", StringType()), ("customer_id", StringType()), ("account", StringType()),
                     ("card_id", StringType()), ("amount", IntegerType()), ("received_at", TimestampType()))
@@ -16,6 +26,9 @@ SITE_VISITS = _schema(("user_id", StringType()), ("network", StringType()), ("ip
                       ("country", StringType()), ("website", StringType()), ("time_spent", LongType()),
                       ("event_time", TimestampType()))
 
+VISIT_FEED = table(feed_offset="long", user_id="string", country="string", website="string", time_spent="long",
+                   event_time="timestamp", received_at="timestamp")
+
 SENSOR_READINGS = _schema(("arrival_seq", LongType()), ("sensor_id", LongType()), ("epoch_ms", LongType()),
                           ("value", IntegerType()))
 

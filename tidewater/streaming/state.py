@@ -1,5 +1,5 @@
-"""State across micro-batches: ten-reading count windows per sensor, the lookup of
-their unfinished groups, and delivery of rows in bounded groups.
+"""State across micro-batches: ten-reading count windows per sensor and the lookup of
+their unfinished groups.
 
 Count windows run per micro-batch on batch DataFrame operations. The state is one
 row per sensor, written in full by every micro-batch to a state log in the checkpoint
@@ -15,7 +15,7 @@ restart continues the unfinished groups with nothing lost or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,7 +29,6 @@ from tidewater.streaming.runner import (
     parquet_feed,
     previous_state,
     read_batches,
-    run_available,
     run_until_caught_up,
     seed_state,
 )
@@ -127,43 +126,3 @@ def pending_state(spark: SparkSession, checkpoint_dir: str, n: int = 10) -> Data
     state = latest_state(spark, state_log_folder(checkpoint_dir))
     return (state.select("sensor_id", (F.col("counted") % n).alias("pending_count"), "pending_sum")
             .where(F.col("pending_count") > 0))
-
-
-# ---------------------------------------------------------------- bounded delivery
-
-def delivery_groups(batch: DataFrame, batch_id: int, threshold: int) -> DataFrame:
-    """Number the rows of one micro-batch into groups of at most ``threshold``.
-
-    Rows are grouped within their input partition, in arrival order, so no shuffle
-    gathers the batch in one task. The group id joins batch, partition and chunk.
-    """
-    part = F.spark_partition_id()
-    tagged = batch.withColumn("_part", part)
-    pos = F.row_number().over(Window.partitionBy("_part").orderBy("arrival_seq")) - 1
-    chunk = F.floor(pos / threshold).cast("long")
-    group = (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.col("_part").cast("long") * F.lit(1 << 24)
-             + chunk)
-    return tagged.withColumn("group_id", group).drop("_part")
-
-
-def run_batched_delivery(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
-                         threshold: int) -> StreamingQuery:
-    """Deliver every reading once, in groups of at most ``threshold`` rows.
-
-    Each group is written as one file in its own ``group_id=<g>`` folder under the
-    micro-batch's folder. A micro-batch interrupted by a stop is replayed from the
-    checkpoint as a newer attempt that supersedes the old one, so held-back rows are
-    delivered after the restart, exactly once.
-    """
-    readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        groups = delivery_groups(batch, batch_id, threshold)
-        groups.repartition("group_id").write.partitionBy("group_id").parquet(batch_folder(output_dir, batch_id))
-
-    return run_available(readings.writeStream.foreachBatch(deliver), checkpoint_dir)
-
-
-def delivered_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    d = read_batches(spark, output_dir)
-    return d.select("arrival_seq", "sensor_id", "epoch_ms", "value", "group_id")
