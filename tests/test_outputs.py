@@ -7,7 +7,8 @@ from tidewater.plans import cabs, clickstream, fraud, friends, sensors, staff
 def test_fraud_alerts_written_one_line_each(spark, odd_dir, scratch_dir):
     alerts = fraud.fraud_alerts(spark, odd_dir, output_dir=f"{scratch_dir}/alerts")
     lines = spark.read.text(f"{scratch_dir}/alerts")
-    assert lines.count() == alerts.count()
+    first_fields = sorted(tuple(r.value.split(",")[:3]) for r in lines.collect())
+    assert first_fields == sorted((r.rule, str(r.feed_offset), r.txn_id) for r in alerts.collect())
     assert all(r.value.split(",")[0] in {"flagged_customer", "lost_card", "velocity", "city_change"}
                for r in lines.collect())
 
@@ -38,7 +39,8 @@ def test_odd_even_side_outputs(spark, odd_dir, scratch_dir):
 
 def test_location_lines_are_space_separated(spark, odd_dir, scratch_dir):
     rows = staff.staff_location_join(spark, odd_dir, output_dir=f"{scratch_dir}/loc")
-    assert spark.read.text(f"{scratch_dir}/loc").count() == rows.count()
+    lines = sorted(r.value for r in spark.read.text(f"{scratch_dir}/loc").collect())
+    assert lines == sorted(" ".join(v or "" for v in r) for r in rows.collect())
 
 
 def test_graph_vertices_delivered(spark, odd_dir, scratch_dir):

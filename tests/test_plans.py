@@ -20,6 +20,13 @@ BATCH_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def whole_plans(spark, monkeypatch):
+    """Results that jobs compute once and then write show their plan, not the stored rows."""
+    frame, checkpoint = type(spark.range(1)), type(spark.range(1)).checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: checkpoint(df) if "_gd" in df.columns else df)
+
+
 def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -166,7 +166,8 @@ def all_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame,
             keys = F.broadcast(list_keys(lookup, key, f"{flag}_key").withColumn(flag, F.lit(True)))
             marked = marked.join(keys, marked[key] == keys[f"{flag}_key"], "left").drop(f"{flag}_key")
     # No window rule reads rows without a time, so each stands alone instead of in one large group.
-    window = ["customer_id", "window_start", F.when(F.col("window_start").isNull(), F.col("feed_offset"))]
+    marked = marked.withColumn("_untimed", F.when(F.col("window_start").isNull(), F.col("feed_offset")))
+    window = ["customer_id", "window_start", "_untimed"]
     walk = Window.partitionBy(*window).orderBy("feed_offset")
     city = F.lower(F.col("city"))
     prev = F.lag(city).over(walk)
@@ -216,8 +217,7 @@ def fraud_alerts(spark: SparkSession, tables_dir: str, output_dir: str | None =
     lost = read_table(spark, tables_dir, "lost_cards", "card_id", schema=schemas.LOST_CARDS)
     alerts = all_alerts(txns, flagged, lost)
     output_dir = output_dir or run_folder(spark, "fraud_alerts")
-    write_lines(alerts, output_dir)
-    return alerts
+    return write_lines(alerts, output_dir)
 
 
 def fraud_flagged_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

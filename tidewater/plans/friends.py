@@ -43,8 +43,7 @@ def friends_of_friends(spark: SparkSession, tables_dir: str, source: str = SOURC
                        output_dir: str | None = None) -> DataFrame:
     out = two_links_away(read_edges(spark, tables_dir), source)
     output_dir = output_dir or run_folder(spark, "friends_of_friends")
-    write_lines(out, output_dir)
-    return out
+    return write_lines(out, output_dir)
 
 
 def friend_distance_histogram(spark: SparkSession, tables_dir: str, source: str = SOURCE,

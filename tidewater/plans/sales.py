@@ -126,44 +126,39 @@ FROM (
 """
 
 
-def _write_ordered(result: DataFrame, output_dir: str | None) -> None:
-    write_lines(result.orderBy("rank").coalesce(1), output_dir or run_folder(result.sparkSession, "category_profit"))
+def _write_ordered(result: DataFrame, output_dir: str | None) -> DataFrame:
+    return write_lines(result.orderBy("rank").coalesce(1), output_dir or run_folder(result.sparkSession, "category_profit"))
 
 
-def _write_rows(result: DataFrame, output_dir: str | None) -> None:
-    write_lines(result, output_dir or run_folder(result.sparkSession, "rolling_profit"))
+def _write_rows(result: DataFrame, output_dir: str | None) -> DataFrame:
+    return write_lines(result, output_dir or run_folder(result.sparkSession, "rolling_profit"))
 
 
 # ---------------------------------------------------------------- jobs
 
 def profit_running_sum(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = rolling_sum(read_sales(spark, tables_dir))
-    _write_rows(out, output_dir)
-    return out
+    return _write_rows(out, output_dir)
 
 
 def profit_running_min(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = rolling_min(read_sales(spark, tables_dir))
-    _write_rows(out, output_dir)
-    return out
+    return _write_rows(out, output_dir)
 
 
 def profit_running_max(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = rolling_max(read_sales(spark, tables_dir))
-    _write_rows(out, output_dir)
-    return out
+    return _write_rows(out, output_dir)
 
 
 def profit_running_min_by(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = rolling_min_by(read_sales(spark, tables_dir))
-    _write_rows(out, output_dir)
-    return out
+    return _write_rows(out, output_dir)
 
 
 def profit_running_max_by(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     out = rolling_max_by(read_sales(spark, tables_dir))
-    _write_rows(out, output_dir)
-    return out
+    return _write_rows(out, output_dir)
 
 
 def profit_running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,16 +172,14 @@ def profit_count_trigger(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
 def category_profit_table(spark: SparkSession, tables_dir: str, category: str = "Category5",
                           output_dir: str | None = None) -> DataFrame:
     out = category_totals(read_sales(spark, tables_dir), category)
-    _write_ordered(out, output_dir)
-    return out
+    return _write_ordered(out, output_dir)
 
 
 def category_profit_sql(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The category query in SQL, over the sales records registered as ``profit_log``."""
     read_sales(spark, tables_dir).createOrReplaceTempView("profit_log")
     out = spark.sql(CATEGORY_TOTALS_SQL)
-    _write_ordered(out, output_dir)
-    return out
+    return _write_ordered(out, output_dir)
 
 
 def profit_tumbling_average(spark: SparkSession, tables_dir: str, size: str = "2 seconds") -> DataFrame:

@@ -64,8 +64,7 @@ def staff_location_join(spark: SparkSession, tables_dir: str, output_dir: str |
     places = read_table(spark, tables_dir, "staff_locations", "employee_id", "location")
     out = roster.join(places, "employee_id").select("employee_id", "name", "location")
     output_dir = output_dir or run_folder(spark, "staff_locations")
-    write_lines(out, output_dir, sep=" ")
-    return out
+    return write_lines(out, output_dir, sep=" ")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.session import ensure_rdd_checkpoint_dir
+
 # Text layout of timestamps in delimited files, microseconds kept.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -43,9 +45,15 @@ def _text_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def write_lines(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write every row as one UTF-8 line of its columns joined by ``sep``."""
+def write_lines(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
+    """Write every row as one UTF-8 line of its columns joined by ``sep``.
+
+    Returns the rows as they were written; they are computed once for both.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     df.select(as_line(_text_columns(df), sep)).write.text(path)
+    return df
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:

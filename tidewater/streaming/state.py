@@ -41,9 +41,8 @@ COUNT_STATE = StructType([StructField("sensor_id", LongType()), StructField("cou
 
 def latest_state(spark: SparkSession, state_log: str) -> DataFrame:
     """The full state table written by the latest micro-batch."""
-    states = read_batches(spark, state_log, COUNT_STATE)
-    last = states.agg(F.max(BATCH_COL).alias(BATCH_COL))
-    return states.join(F.broadcast(last), BATCH_COL, "left_semi").drop(BATCH_COL)
+    last = read_batches(spark, state_log, COUNT_STATE).agg(F.max(BATCH_COL)).first()[0]
+    return previous_state(spark, state_log, last + 1, COUNT_STATE)
 
 
 def batch_groups(readings: DataFrame, prior: DataFrame, n: int) -> DataFrame:
