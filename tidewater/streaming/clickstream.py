@@ -51,7 +51,8 @@ def run_site_report(spark: SparkSession, feed_dir: str, output_dir: str, checkpo
     def publish(batch: DataFrame, batch_id: int) -> None:
         sums = tumbling(batch, "event_time", WINDOW, ["website", "user_id"], [
             F.count("*").alias("clicks"), F.sum("time_spent").alias("time_spent"), F.count("time_spent").alias("timed")])
-        (sums.drop("window_end").withColumn("day", F.to_date("window_start"))
+        # A few files a day, however many tasks made the sums; a busy day is split.
+        (sums.drop("window_end").withColumn("day", F.to_date("window_start")).hint("rebalance", F.col("day"))
          .write.partitionBy("day").parquet(batch_folder(sums_dir, batch_id)))
         stored = read_batches(batch.sparkSession, sums_dir, schemas.table(USER_VISITS, day="date"))
         touched = stored.where(F.col(BATCH_COL) == batch_id).select("day", "window_start").distinct()
