@@ -17,4 +17,5 @@ def test_each_stage_does_its_part(spark, odd_docs, tokenizer_dir, scratch_dir):
         if name == "secrets":
             row = docs.where("doc_id = 6").first()
             assert row.text == 'a very different text, with [secret]" inside of it' and row.n_chars == len(row.text)
+    assert docs.where("size(token_ids) = length").count() == docs.count() > 0
     assert ids == [[1, 2, 3, 6], [2, 3, 6], [2, 6], [2, 6], [2, 6]]

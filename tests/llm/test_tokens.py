@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import LONG, ODD_ROWS
 from tidewater.llm.fingerprints import fingerprint, likeness
 from tidewater.llm.languages import document_languages, language_of, learn_languages
-from tidewater.llm.packing import WordIds, best_fit_decreasing, pack, pack_documents, token_ids as word_token_ids
+from tidewater.llm.packing import (
+    END_OF_TEXT, WordIds, best_fit_decreasing, ids_checksum, pack, pack_documents, token_ids as word_token_ids)
 from tidewater.llm.token_ids import WORD, decoded, token_ids
 from tidewater.llm.web_archives import DamagedArchive, _gzip, read_archives, read_records, warc_record, write_archives
 
@@ -52,6 +53,15 @@ def test_packed_pieces_cover_every_document(spark, odd_docs, no_docs, tokenizer_
     assert pack(many, window=128, pieces_per_group=500).groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 128").count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(spark, odd_docs, tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    rows = pack_documents(odd_docs, tokenizer_dir).orderBy("doc_id", "start").collect()
+    assert all(len(r.token_ids) == r.length and ids_checksum(np.array(r.token_ids)) == r.ids_crc32 for r in rows)
+    want = words.tokenizer.encode(LONG, add_special_tokens=False).ids + [END_OF_TEXT]
+    assert sum((r.token_ids for r in rows if r.doc_id == 5), []) == want
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     pick = random.Random(4)
     words = [f"w{pick.randrange(10**6)}" for _ in range(400)]

@@ -88,38 +88,43 @@ def token_ids(texts: list[str], words: WordIds) -> Iterator[np.ndarray]:
         yield from np.split(flat, stops[:-1])
 
 
+def ids_checksum(ids: np.ndarray) -> int:
+    """CRC-32 over the ids as little-endian 32-bit numbers."""
+    return zlib.crc32(ids.astype("<u4", copy=False).tobytes())
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-                     window: int = WINDOW, end_id: int = END_OF_TEXT, with_ids: bool = False) -> DataFrame:
+                     window: int = WINDOW, end_id: int = END_OF_TEXT) -> DataFrame:
     """Each document's token ids and an end id, cut into full windows and a remainder.
 
     One row per piece: the document's id, ``start`` (its ids before the piece), ``length``,
-    ``ids_crc32`` over the ids as little-endian 32-bit numbers, ``doc_tokens``, and with
-    ``with_ids`` the ``token_ids`` themselves. A null or empty text is its end id alone.
+    ``ids_crc32`` over the ids as little-endian 32-bit numbers, ``doc_tokens``, and the
+    ``token_ids`` themselves. A null or empty text is its end id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     names = ["start", "length", "ids_crc32", "doc_tokens"]
-    fields = [rows.schema["id"], *[StructField(n, LongType()) for n in names]]
-    if with_ids:
-        fields.append(StructField("token_ids", ArrayType(IntegerType())))
+    fields = [rows.schema["id"], *[StructField(n, LongType()) for n in names],
+              StructField("token_ids", ArrayType(IntegerType()))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(shared.value)
         for batch in batches:
-            rows_of, found, kept = [], [], []
-            for row, ids in enumerate(token_ids(batch.column(1).to_pylist(), words)):
-                ids = np.append(ids, end_id).astype("<u4")
-                for start in range(0, len(ids), window):
-                    piece = ids[start:start + window]
-                    rows_of.append(row)
-                    found.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-                    if with_ids:
-                        kept.append(piece.astype(np.int32))
-            columns = np.array(found, dtype=np.int64).reshape(-1, 4)
-            out = [batch.column(0).take(pa.array(rows_of, pa.int64())), *[pa.array(columns[:, i]) for i in range(4)]]
-            if with_ids:
-                out.append(pa.array(kept, pa.list_(pa.int32())))
-            yield pa.RecordBatch.from_arrays(out, ["id", *names, *["token_ids"] * with_ids])
+            texts = batch.column(1).to_pylist()
+            for first, last in text_slices(texts):
+                rows_of, found, kept = [], [], []
+                for row, ids in enumerate(token_ids(texts[first:last], words), first):
+                    ids = np.append(ids, end_id).astype("<u4")
+                    kept.append(ids)
+                    for start in range(0, len(ids), window):
+                        piece = ids[start:start + window]
+                        rows_of.append(row)
+                        found.append((start, len(piece), ids_checksum(piece), len(ids)))
+                columns = np.array(found, dtype=np.int64)
+                ends = np.append(0, np.cumsum(columns[:, 1])).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows_of, pa.int64())), *[pa.array(columns[:, i]) for i in range(4)],
+                     pa.ListArray.from_arrays(ends, np.concatenate(kept).astype(np.int32))], ["id", *names, "token_ids"])
 
     return rows.mapInArrow(cut, StructType(fields)).withColumnRenamed("id", id_col)
 
@@ -183,11 +188,12 @@ def pack(pieces: DataFrame, length_col: str = "length", window: int = WINDOW,
 
     Pieces are dealt at random into groups of about ``pieces_per_group``, each packed by one
     task, so padding stays that of a large group while no task grows with the corpus.
-    Every length must be 1 to ``window``. A table without rows gives no rows.
+    Every length must be 1 to ``window``. A table without rows gives no rows. A group is held
+    in memory, so ``pieces`` should have narrow rows: keys and lengths, not token ids.
     """
     groups = max(1, -(-pieces.count() // pieces_per_group))
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    dealt = F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "token_ids"]), F.lit(groups))
+    dealt = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
 
     def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         numbers, offsets = best_fit_decreasing(group[length_col].to_numpy(), window)
@@ -197,15 +203,24 @@ def pack(pieces: DataFrame, length_col: str = "length", window: int = WINDOW,
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document tokenized and packed into sequences of 2048 tokens."""
+    """Where each piece of every document went, with a checksum of the token ids stored there."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
-    return pack_documents(docs, tokenizer_dir)
+    checksum = F.pandas_udf(lambda pieces: pieces.map(ids_checksum), "long")
+    return pack_documents(docs, tokenizer_dir).withColumn("ids_crc32", checksum("token_ids")).drop("token_ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` tokenized with the word-level vocabulary of ``tokenizer_dir`` (default: the
-    folder named by TOKENIZER_DIR) and packed; one row per piece."""
+    folder named by TOKENIZER_DIR) and packed into sequences of 2048 tokens.
+
+    One row per piece, with its ``token_ids`` and their place: a sequence is the ids of its
+    pieces in the order of ``offset``.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         pieces = tokenized_pieces(docs, file.read())
-    return pack(stored(pieces, "token_pieces"))
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "token_pieces")
+    # Stored, because packing a group again could place equal lengths in another order.
+    places = stored(pack(pieces.select("piece", "length")).drop("length"), "token_places")
+    # Hashing the narrow places spares a sort of the token ids.
+    return pieces.join(places.hint("shuffle_hash"), "piece").drop("piece")
