@@ -42,6 +42,20 @@ def test_a_reliable_context_reveals_an_unseen_identifier(spark):
     assert not result[101].learnt and not result[5].learnt
 
 
+def test_a_context_with_many_unseen_identifiers_is_learnt(spark):
+    # Made up: half of the numbers after the same words are local ones. Other words introduce
+    # as many numbers, but mostly ones that stand everywhere.
+    rows = [(i, f"my phone is +1 (555) 010-{1000 + i} today") for i in range(50)]
+    rows += [(100 + i, f"my phone is 555-{1000 + i} today") for i in range(50)]
+    rows += [(200 + i, f"moved in +1 (555) 020-{1000 + i} today") for i in range(20)]
+    rows += [(300 + i, f"moved in {1980 + i} today") for i in range(20)]
+    rows += [(1000 + 20 * j + i, f"{a} {b} {1980 + i}") for i in range(20)
+             for j, (a, b) in enumerate([("the", "year"), ("born", "around"), ("built", "before"), ("since", "about")])]
+    result = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found(result[100 + i], "learnt") == [("phone", 12, 20)] for i in range(50))
+    assert not any(r.learnt for i, r in result.items() if not 100 <= i < 150)
+
+
 def test_weak_parts_count_only_together(spark):
     # Credentials are made up.
     key = "aB3" + "xY7z" * 9 + "Q"

@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, payment cards and telephone numbers have recognisable forms.
 They seed a bootstrapped search: the words before a known entity become a lexical pattern, a
 graph of patterns and the instances that follow them is scored in rounds, and patterns that
-introduce almost nothing but entities mark unseen identifiers ("my number is 0199-22").
+reliably introduce entities mark unseen identifiers ("my number is 0199-22"). Unseen ones are
+what the search is for, so they speak against a pattern only if they are at home elsewhere.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ CONTEXT_CHARS = 48
 
 MIN_SUPPORT = 5.0
 MIN_CONFIDENCE = 0.9
+# A few telephone numbers among thousands of order numbers do not make a context of telephone
+# numbers: so large a share of a pattern's distinct followers must be entities.
+MIN_KNOWN_SHARE = 0.2
 ROUNDS = 3
 
 
@@ -67,8 +71,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per input row: its id, ``base`` and ``learnt`` spans.
 
     Both are arrays of (kind, start, end) in code points. ``learnt`` holds identifiers that
-    match no fixed form but follow a pattern of which at least ``min_support`` distinct
-    entities and a share of ``min_confidence`` of all distinct followers are of one kind.
+    match no fixed form but follow a pattern that introduces at least ``min_support`` distinct
+    entities of one kind. These must be a share of ``min_confidence`` of all distinct followers
+    that tell: entities, and other words common after patterns that do not introduce this kind.
 
     Null and empty texts have no spans. Null and repeated ids keep their rows. A table
     without rows gives no rows.
@@ -102,20 +107,34 @@ def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float, r
     # The graph: one edge per pattern and distinct instance. Patterns with too few
     # instances to ever qualify leave before the rounds.
     edges = occurrences.groupBy("pattern", "instance").agg(F.max("known").alias("known"))
+    contexts = stored(edges.groupBy("instance").agg(F.count("*").alias("contexts")), "personal_data_contexts")
     degree = (edges.groupBy("pattern").agg(F.count("*").alias("followers"))
               .where(F.col("followers") >= min_support))
     edges = stored(edges.join(degree, "pattern"), "personal_data_graph")
     scores = (edges.where("known IS NOT NULL")
               .groupBy("instance", F.col("known").alias("kind")).agg(F.lit(1.0).alias("score")))
     for _ in range(rounds):
-        patterns = (edges.select("pattern", "instance", "followers").join(scores, "instance")
-                    .groupBy("pattern", "kind")
-                    .agg(F.sum("score").alias("support"), F.max("followers").alias("followers"))
-                    .withColumn("confidence", F.col("support") / F.col("followers"))
-                    .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)))
-        patterns = stored(patterns, "personal_data_patterns")
+        likely = stored(
+            edges.select("pattern", "instance", "followers").join(scores, "instance")
+            .groupBy("pattern", "kind").agg(F.sum("score").alias("support"), F.max("followers").alias("followers"))
+            .where((F.col("support") >= min_support) & (F.col("support") >= MIN_KNOWN_SHARE * F.col("followers"))),
+            "personal_data_likely")
+        introduced = edges.join(likely.select("pattern", "kind"), "pattern")
+        elsewhere = F.col("contexts") - F.col("here")
+        strangers = stored(
+            introduced.groupBy("instance", "kind").agg(F.count("*").alias("here"), F.max("known").alias("known"))
+            .join(contexts, "instance")
+            .where(F.when(F.col("known").isNull(), elsewhere >= F.greatest(F.lit(min_support), F.col("here")))
+                   .otherwise(F.col("known") != F.col("kind")))
+            .select("instance", "kind"), "personal_data_strangers")
+        against = introduced.join(strangers, ["instance", "kind"]).groupBy("pattern", "kind").agg(F.count("*").alias("against"))
+        patterns = stored(
+            likely.join(against, ["pattern", "kind"], "left")
+            .withColumn("confidence", F.col("support") / (F.col("support") + F.coalesce("against", F.lit(0))))
+            .where(F.col("confidence") >= min_confidence), "personal_data_patterns")
         # An instance is as sure as the surest pattern that introduces it; known ones are sure.
         scores = (edges.join(patterns.select("pattern", "kind", "confidence"), "pattern")
+                  .join(strangers, ["instance", "kind"], "left_anti")
                   .select("instance", "kind", F.when(F.col("known").isNull(), F.col("confidence"))
                           .otherwise(F.lit(0.0)).alias("score"))
                   .unionByName(edges.where("known IS NOT NULL")
