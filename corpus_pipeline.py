@@ -17,14 +17,26 @@ from tidewater.llm.storage import small_side, stored, with_row_key
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
-# Less than this share of a text's letter sequences known to any language: not prose.
-MIN_LANGUAGE_SCORE = 0.2
+# A text that scores less than this part of the median of its language is not prose.
+MIN_PART_OF_USUAL_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
-    found = language_of(spark, F.col("text"), learn_languages(docs))
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    """Documents in a language that the labelled ones teach; texts without letters go.
+
+    Languages differ in how much of a text their common letter sequences cover, so a text is
+    held against the labelled ones of its language. Without any, all texts with letters stay.
+    """
+    filters = learn_languages(docs)
+    found = language_of(spark, F.col("text"), filters)
+    usual = (docs.select(F.col("lang").cast("string").alias("label"), found.alias("found"))
+             .where(F.col("label").isNotNull() & (F.col("found.lang") != UNDETERMINED))
+             .groupBy("label").agg(F.percentile_approx("found.score", 0.5)).collect()) if filters.languages else []
+    if not usual:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    limits = F.create_map(*[F.lit(x) for label, score in usual for x in (label, score * MIN_PART_OF_USUAL_SCORE)])
+    language = F.coalesce(F.col("lang").cast("string"), found["lang"])
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= limits[language]))
 
 
 def _without_copies(docs: DataFrame, find_copies) -> DataFrame:

@@ -1,5 +1,7 @@
 """The pipeline on made-up documents with copies, a secret and a text without letters."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -19,3 +21,14 @@ def test_each_stage_does_its_part(spark, odd_docs, tokenizer_dir, scratch_dir):
             assert row.text == 'a very different text, with [secret]" inside of it' and row.n_chars == len(row.text)
     assert docs.where("size(token_ids) = length").count() == docs.count() > 0
     assert ids == [[1, 2, 3, 6], [2, 3, 6], [2, 6], [2, 6], [2, 6]]
+
+
+def test_languages_without_labels_or_common_sequences_stay(spark):
+    # Made-up texts; hardly any three characters of the second language come twice.
+    pick = random.Random(5)
+    rows = [(i, "the cat sat on the mat and looked at the dog " * 3, "en") for i in range(20)]
+    rows += [(100 + i, "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(900)), "zh") for i in range(50)]
+    docs = spark.createDataFrame([*rows, (999, "12 ...", None)], "doc_id long, text string, lang string")
+    for given in (docs, docs.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang")):
+        kept = corpus_pipeline.keep_known_languages(spark, given, "").collect()
+        assert sorted(r.doc_id for r in kept) == [r[0] for r in rows]
