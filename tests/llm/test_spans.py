@@ -56,6 +56,15 @@ def test_a_context_with_many_unseen_identifiers_is_learnt(spark):
     assert not any(r.learnt for i, r in result.items() if not 100 <= i < 150)
 
 
+def test_chains_of_contexts_are_followed_to_their_end(spark):
+    # Made up: each context shares its numbers with the next; only the first has known ones.
+    words = ["call", "ring", "dial", "text", "fax", "page"]
+    rows = [(0, f"call +1 (555) 010-{1000 + i}") for i in range(9)]
+    rows += [(link, f"{word} {link}55-{1000 + i}") for link in range(1, 6) for word in words[link - 1:link + 1] for i in range(9)]
+    result = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r.base) + len(r.learnt) == 1 for r in result)
+
+
 def test_weak_parts_count_only_together(spark):
     # Credentials are made up.
     key = "aB3" + "xY7z" * 9 + "Q"

@@ -37,7 +37,6 @@ MIN_CONFIDENCE = 0.9
 # A few telephone numbers among thousands of order numbers do not make a context of telephone
 # numbers: so large a share of a pattern's distinct followers must be entities.
 MIN_KNOWN_SHARE = 0.2
-ROUNDS = 3
 
 
 def _digits(value: Column) -> Column:
@@ -66,8 +65,7 @@ def _contexts(before: Column) -> Column:
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
-                  rounds: int = ROUNDS) -> DataFrame:
+                  min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per input row: its id, ``base`` and ``learnt`` spans.
 
     Both are arrays of (kind, start, end) in code points. ``learnt`` holds identifiers that
@@ -83,7 +81,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = stored(rows.select(
         "id", F.monotonically_increasing_id().alias("row"), known_entities(F.col("text")).alias("base"),
         pattern_spans(F.col("text"), CANDIDATE, CONTEXT_CHARS).alias("candidates")), "personal_data")
-    learnt = (_learnt_spans(found, min_support, min_confidence, rounds)
+    learnt = (_learnt_spans(found, min_support, min_confidence)
               .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("learnt")))
     out = found.select("id", "row", "base").join(learnt, "row", "left")
     return out.select(
@@ -92,7 +90,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .alias(fresh_name(docs.select(id_col), "learnt")))
 
 
-def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float, rounds: int) -> DataFrame:
+def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     candidate = found.select("row", "base", F.explode("candidates").alias("c"))
     value = F.regexp_replace(F.col("c.value"), r"^[^\p{L}\p{N}+@]+|[^\p{L}\p{N}]+$", "")
     inside = F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
@@ -113,7 +111,8 @@ def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float, r
     edges = stored(edges.join(degree, "pattern"), "personal_data_graph")
     scores = (edges.where("known IS NOT NULL")
               .groupBy("instance", F.col("known").alias("kind")).agg(F.lit(1.0).alias("score")))
-    for _ in range(rounds):
+    qualified = 0
+    while True:
         likely = stored(
             edges.select("pattern", "instance", "followers").join(scores, "instance")
             .groupBy("pattern", "kind").agg(F.sum("score").alias("support"), F.max("followers").alias("followers"))
@@ -132,6 +131,10 @@ def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float, r
             likely.join(against, ["pattern", "kind"], "left")
             .withColumn("confidence", F.col("support") / (F.col("support") + F.coalesce("against", F.lit(0))))
             .where(F.col("confidence") >= min_confidence), "personal_data_patterns")
+        # Support only grows and evidence against a pattern only shrinks, so none leaves again.
+        before, qualified = qualified, patterns.count()
+        if qualified <= before:
+            break
         # An instance is as sure as the surest pattern that introduces it; known ones are sure.
         scores = (edges.join(patterns.select("pattern", "kind", "confidence"), "pattern")
                   .join(strangers, ["instance", "kind"], "left_anti")
@@ -140,6 +143,7 @@ def _learnt_spans(found: DataFrame, min_support: float, min_confidence: float, r
                   .unionByName(edges.where("known IS NOT NULL")
                                .select("instance", F.col("known").alias("kind"), F.lit(1.0).alias("score")))
                   .groupBy("instance", "kind").agg(F.max("score").alias("score")).where("score > 0"))
+        scores = stored(scores, "personal_data_scores")
     best = patterns.groupBy("pattern").agg(F.max_by("kind", "confidence").alias("kind"))
     return (occurrences.where("known IS NULL").join(best, "pattern")
             .select("row", F.struct("kind", "start", (F.col("start") + F.col("chars")).alias("end")).alias("span")))
