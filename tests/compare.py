@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "card_txns", "flagged_customers", "lost_cards", "site_visits", "sensor_readings", "profit_log",
     "text_feed", "cab_trips", "friend_edges", "staff_roster", "staff_exclusions", "staff_locations",
-    "visit_feed",
+    "visit_feed", "documents", "embeddings",
 ]
 
 
