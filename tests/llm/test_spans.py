@@ -1,5 +1,6 @@
 """Personal data and secrets: places against Python's regular expressions, and learnt ones."""
 
+import random
 import re
 
 import pytest
@@ -75,6 +76,56 @@ def test_weak_parts_count_only_together(spark):
     assert [s.kind for s in result[5].base] == ["assign", "access"]
 
 
+def test_addresses_and_single_assignments_complete_nothing(spark):
+    # Made-up addresses and credentials.
+    key = "aB3" + "xY7z" * 9 + "Q"
+    plain = ["https://en.example.org/wiki/List_of_Best_Albums_of_2019_By_Country", f"client_id = {key}",
+             "see https://a.example.com/x and /wiki/List_of_Best_Albums_of_2019_By_Country too",
+             "http://media.example.net/img/2021/07/Sunset-Over-The-Bay-Area-No-12-Large.jpeg and user_id=7777",
+             "user_id=0123456789abcdef0123 at https://a.example.com", f"https://store.example.com/{key}/index.html"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*plain, f"https://a.example.com/login?next=1 {key}"])], "doc_id long, text string")
+    result = {r.doc_id: r for r in secret_spans(rows).collect()}
+    assert not any(result[i].linked for i in range(len(plain)))
+    assert [s.kind for s in result[len(plain)].linked] == ["key"]
+
+
+# The forms in their plain spelling, without the guards that make a search fast.
+PLAIN_SECRETS = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 12),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 16)}
+
+
+def _luhn(match):
+    digits = [int(c) for c in match[0] if c.isdigit()]
+    doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+    return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+PLAIN_IDENTIFIERS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", _luhn),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= sum(c.isdigit() for c in m[0]) <= 15)}
+
+
+@pytest.mark.parametrize("operator,forms,pieces", [
+    (secret_spans, PLAIN_SECRETS, ["password", "Token", "api_key", "APIKEY", '"', "'", " ", "  ", ":", "=", "AKIA", "A1B2C3D4E5F6G7", "0123456789abcdef",
+                                   "abc", "f", "-", ".", "é", "😀", "ZZ"]),
+    (personal_data, PLAIN_IDENTIFIERS, ["a", "b.c", "@", "x-y", ".", "..", "%", "+", "1", "25", "256", "4111", "4111111111111111", "0000", "-", " ",
+                                        "(", ")", "é", "😀", "+1 555", "10.0.0.1"])])
+def test_base_spans_equal_a_search_with_the_plain_forms(spark, operator, forms, pieces):
+    # Made-up texts of pieces that nearly or just match.
+    pick = random.Random(12)
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 30))) for _ in range(4000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    total = 0
+    for row in operator(rows).collect():
+        wanted = {(kind, *m.span()) for kind, (form, fits) in forms.items() for m in re.finditer(form, texts[row.doc_id]) if fits(m)}
+        assert set(found(row, "base")) == wanted and len(row.base) == len(wanted)
+        total += len(wanted)
+    assert total > 1000
+
+
 def test_covered_spans_may_overlap():
     assert _covered("0123456789", [(2, 5), (3, 7), (8, 9)], "*") == "01*7*9"
     assert _covered(None, [(1, 2)], "*") is None

@@ -27,11 +27,17 @@ MIN_ASSIGNED_CHARS = 12
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"[0-9a-f]{16,}+"
 
-# Parts that say little alone. A key is mixed-case with digits, as random base64 is.
+# Parts that say little alone. A key is mixed-case with digits and few marks, as random base64 is.
 WEAK_KEY = (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+            r"(?=(?:[A-Za-z0-9]*+[+/_-]){0,4}+[A-Za-z0-9]*+(?![+/_-]))"
             r"[A-Za-z0-9+/_-]{32,64}+={0,2}(?![A-Za-z0-9+/=_-])")
-WEAK_ID = r"(?<![A-Za-z0-9_])(?i:client|account|access|key|user)_?(?i:id|name)[\"']?\x20*+[:=]\x20*+[\"']?[A-Za-z0-9@._-]{4,64}+"
-ENDPOINT = r"(?<![A-Za-z0-9])(?:https?|jdbc:[a-z]{2,16}|s3a?|amqps?|redis|mongodb|postgres(?:ql)?)://[A-Za-z0-9._:-]{4,253}+"
+ID_NAME = r"(?i:client|account|access|key|user)_?(?i:id|name)[\"']?\x20*+[:=]"
+WEAK_ID = r"(?<![A-Za-z0-9_])" + ID_NAME + r"\x20*+[\"']?[A-Za-z0-9@._-]{4,64}+"
+SCHEME = r"(?:https?|jdbc:[a-z]{2,16}|s3a?|amqps?|redis|mongodb|postgres(?:ql)?)://"
+# An address up to its query, so that its host and path are one part.
+ENDPOINT = r"(?<![A-Za-z0-9])" + SCHEME + r"[^\s\"'<>?#]{4,2048}+"
+# One search for all parts: where one matches, no other can, so no part completes itself.
+PARTS = "|".join([ENDPOINT, WEAK_ID, ASSIGN[:-1] + "{12,}+", ACCESS, HEX, WEAK_KEY])
 SCOPE_CHARS = 400
 
 
@@ -48,24 +54,32 @@ def plain_secrets(text: Column) -> Column:
                     _of_kind(pattern_spans(text, HEX), "hex"))
 
 
+def _part_kind(value: Column) -> Column:
+    """What a match of PARTS is. Assigned and hexadecimal secrets are found without company and
+    only complete others here."""
+    return (F.when(value.rlike(f"^{SCHEME}"), "endpoint").when(value.rlike(f"^{ID_NAME}"), "id")
+            .when(value.rlike(f"^(?:{ACCESS})$"), "access").when(value.rlike(f"^(?:{ASSIGN}|{HEX})$"), "secret").otherwise("key"))
+
+
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  scope_chars: int = SCOPE_CHARS, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per input row: its id, ``base`` and ``linked`` spans, and the ``carry`` columns.
 
     Both are arrays of (kind, start, end) in code points. ``linked`` holds weak candidates:
     a ``key`` with an identifier or endpoint that starts at most ``scope_chars`` away, and an
-    ``id`` with a key that near. Endpoints only lend support.
+    ``id`` with a key that near. Endpoints only lend support. Parts never overlap: what looks
+    like a key within an address or an identifier belongs to that.
 
     Null and empty texts have no spans. Null and repeated ids keep their rows. A table
     without rows gives no rows.
     """
     text = text_of(text_col)
-    weak = F.concat(_of_kind(pattern_spans(text, WEAK_KEY), "key"), _of_kind(pattern_spans(text, WEAK_ID), "id"),
-                    _of_kind(pattern_spans(text, ENDPOINT), "endpoint"))
+    parts = F.transform(pattern_spans(text, PARTS), lambda s: F.struct(
+        _part_kind(s["value"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     # One pass over the texts; the links are found among the parts alone.
     found = stored(docs.select(
         F.struct(id_col, *carry).alias("doc"), F.monotonically_increasing_id().alias("row"),
-        plain_secrets(text).alias("base"), weak.alias("weak")), "secrets")
+        plain_secrets(text).alias("base"), parts.alias("parts")), "secrets")
     linked = _linked(found, scope_chars).groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("linked"))
     return (found.select("doc", "row", "base").join(linked, "row", "left")
             .select("doc.*", "base", F.coalesce(
@@ -79,10 +93,9 @@ def _linked(found: DataFrame, scope_chars: int) -> DataFrame:
     of its own and the two neighbouring stretches, which decide whether one is in reach, so
     a text full of credentials makes no pairs.
     """
-    role = F.when(F.col("p.kind").isin("key", "assign", "hex"), "key").when(
+    role = F.when(F.col("p.kind").isin("key", "secret"), "key").when(
         F.col("p.kind").isin("id", "access"), "id").otherwise("endpoint")
-    parts = (found.where(F.size("weak") > 0)
-             .select("row", F.explode(F.concat("base", "weak")).alias("p"))
+    parts = (found.where(F.size("parts") > 1).select("row", F.explode("parts").alias("p"))
              .select("row", "p", role.alias("role"),
                      F.floor(F.col("p.start") / scope_chars).alias("stretch")))
     ends = (parts.groupBy("row", "role", "stretch")
