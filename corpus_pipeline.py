@@ -1,10 +1,12 @@
 """Cleans a table of documents and packs it into training sequences.
 
-Each stage reads what the one before it wrote, so a failed run loses one stage at most and
-every stage can be inspected. Stages take ``(spark, docs, tables_dir)``; all but the last
+Each stage reads what the one before it wrote, so every stage can be inspected, and a failed run
+that was given a folder goes on from its last finished stage. Stages take ``(spark, docs, tables_dir)``; all but the last
 return documents with the columns they got.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     held against the labelled ones of its language. Without any, all texts with letters stay.
     """
     filters = learn_languages(docs)
-    found = language_of(spark, F.col("text"), filters)
-    usual = (docs.select(F.col("lang").cast("string").alias("label"), found.alias("found"))
-             .where(F.col("label").isNotNull() & (F.col("found.lang") != UNDETERMINED))
-             .groupBy("label").agg(F.percentile_approx("found.score", 0.5)).collect()) if filters.languages else []
-    if not usual:
+    if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    limits = F.create_map(*[F.lit(x) for label, score in usual for x in (label, score * MIN_PART_OF_USUAL_SCORE)])
-    language = F.coalesce(F.col("lang").cast("string"), found["lang"])
-    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= limits[language]))
+    keyed, row = with_row_key(docs)
+    # Stored, so that each text is identified once.
+    found = stored(keyed.select(F.col(row).alias("at"), F.col("lang").cast("string").alias("label"),
+                                language_of(spark, F.col("text"), filters).alias("found")).select("at", "label", "found.*"), "languages")
+    usual = (found.where((F.col("lang") != UNDETERMINED) & F.col("label").isNotNull())
+             .groupBy("label").agg((F.percentile_approx("score", 0.5) * MIN_PART_OF_USUAL_SCORE).alias("least")))
+    judged = found.withColumn("label", F.coalesce("label", "lang")).join(small_side(stored(usual, "usual_scores")), "label", "left")
+    prose = (F.col("lang") != UNDETERMINED) & (F.col("score") >= F.col("least"))
+    gone = stored(judged.where(~F.coalesce(prose, F.lit(False))).select(F.col("at").alias(row)), "other_texts")
+    return keyed.join(small_side(gone), row, "left_anti").select(*docs.columns)
 
 
 def _without_copies(docs: DataFrame, find_copies) -> DataFrame:
@@ -83,11 +88,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of ``tables_dir``, each stored under the checkpoint folder."""
-    folder = run_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the documents of ``tables_dir``, each stored under ``folder``.
+
+    Without one, a new folder under the checkpoint folder is taken. With the folder of an
+    earlier run, its finished stages are read and the others run.
+    """
+    folder = folder or run_folder(spark, "corpus_pipeline")
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        finished = _finished(spark, f"{folder}/{name}")
+        if finished is None:
+            finished = f"{folder}/{name}/{uuid.uuid4().hex}"
+            stage(spark, docs, tables_dir).write.parquet(finished)
+        docs = spark.read.parquet(finished)
     return docs
+
+
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """The attempt under ``folder`` that was written to its end, if any."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
