@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -29,6 +30,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -47,7 +50,7 @@ def _norm(v):
 def as_bag(df: pd.DataFrame, columns) -> Counter:
     rows = []
     for rec in df[list(columns)].itertuples(index=False):
-        rows.append(tuple(_norm(None if (not isinstance(x, (list, tuple, str)) and pd.isna(x)) else x)
+        rows.append(tuple(_norm(None if (not isinstance(x, (list, tuple, str, np.ndarray)) and pd.isna(x)) else x)
                           for x in rec))
     return Counter(rows)
 

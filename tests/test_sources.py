@@ -72,3 +72,13 @@ def test_delimited_text_keeps_spaces_empty_text_and_null(spark, scratch_dir):
     df = spark.createDataFrame(rows, "n int, t string")
     write_delimited(df, f"{scratch_dir}/texts", sep=";")
     assert sorted(map(tuple, read_delimited(spark, f"{scratch_dir}/texts", df.schema, sep=";").collect())) == rows
+
+
+def test_delimited_files_tell_null_from_empty_text(spark, scratch_dir):
+    # Made-up texts, among them ones that other tools use for null.
+    rows = [(1, None), (2, ""), (3, r"\N"), (4, "null"), (5, " a;b "), (6, '"')]
+    table = spark.createDataFrame(rows, "n int, t string")
+    write_delimited(table.coalesce(1), f"{scratch_dir}/d", sep=";")
+    lines = [r.value for r in spark.read.text(f"{scratch_dir}/d").collect()]
+    assert lines[:3] == ["n;t", "1;", '2;""']
+    assert sorted(map(tuple, read_delimited(spark, f"{scratch_dir}/d", table.schema, sep=";").collect())) == rows

@@ -1,6 +1,6 @@
-"""Directed graphs as edge and vertex DataFrames, and single-source shortest paths.
+"""Directed graphs as edge and vertex DataFrames: paths from one vertex, influence, circles.
 
-Distances use unit edge weights, so the search is a breadth-first frontier loop: each
+Distances in links count every edge as one, so their search is a breadth-first frontier loop: each
 round joins the newly reached vertices to their out-edges and keeps the targets not
 reached before. A frontier (or reached set) whose row count is within a bound is
 broadcast; a larger one is shuffled, where adaptive execution splits a hub's edges.
@@ -11,7 +11,7 @@ lets a lost executor be replaced without replaying earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -80,6 +80,71 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int = 10) -> DataF
     return graph_vertices(edges).join(reached, "vertex", "left").select("vertex", "distance")
 
 
+def closest_paths(edges: DataFrame, source: str, max_broadcast_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
+    """``vertex``, ``distance`` and ``path`` of everything reachable from ``source`` over weighted edges.
+
+    A distance can still shrink after a vertex was first reached, by a chain of more but shorter
+    edges. So each round passes on only the vertices that got closer in the last one, and the
+    search ends when none did. ``path`` holds the vertices of one shortest chain. Weights must be
+    positive; of parallel edges the shortest counts.
+    """
+    spark = edges.sparkSession
+    ensure_rdd_checkpoint_dir(spark)
+    links = edges.where("src <> dst").groupBy("src", "dst").agg(F.min("weight").alias("weight")).checkpoint()
+    closer = _seed(spark, source).select("vertex", F.struct(F.lit(0.0).alias("distance"), F.array("vertex").alias("path")).alias("best"))
+    reached = closer
+    while True:
+        ways = closer.join(links, closer["vertex"] == links["src"]).select(F.col("dst").alias("vertex"), F.struct(
+            (F.col("best.distance") + F.col("weight")).alias("distance"), F.concat("best.path", F.array("dst")).alias("path")).alias("best"))
+        found = ways.groupBy("vertex").agg(F.min("best").alias("best"))
+        known = reached.select("vertex", F.col("best.distance").alias("known"))
+        closer = (found.join(known, "vertex", "left").where("known IS NULL OR best.distance < known")
+                  .select("vertex", "best").checkpoint())
+        rows = closer.count()
+        if not rows:
+            return reached.select("vertex", "best.*")
+        closer = F.broadcast(closer) if rows <= max_broadcast_rows else closer
+        reached = reached.join(closer.select("vertex"), "vertex", "left_anti").unionByName(closer).checkpoint()
+
+
+def circles(edges: DataFrame) -> DataFrame:
+    """Per person, how many others they know and how many circles of three they belong to.
+
+    Two people know each other when an edge joins them in either direction. Each acquaintance is
+    kept only with whichever of the two knows fewer people, so that even someone whom everybody
+    knows has few to pair up, and each circle is found once.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    known = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct().checkpoint()
+    friends = known.select(F.explode(F.array("a", "b")).alias("person")).groupBy("person").agg(F.count("*").alias("friends")).checkpoint()
+    ranked = (known.join(friends.select(F.col("person").alias("a"), F.struct("friends", "person").alias("x")), "a")
+              .join(friends.select(F.col("person").alias("b"), F.struct("friends", "person").alias("y")), "b"))
+    kept = ranked.select(F.least("x", "y")["person"].alias("low"), F.greatest("x", "y").alias("high")).checkpoint()
+    pairs = (kept.alias("p").join(kept.alias("q"), "low").where("p.high < q.high")
+             .select("low", F.col("p.high.person").alias("mid"), F.col("q.high.person").alias("top")))
+    closed = pairs.join(kept.select(F.col("low").alias("mid"), F.col("high.person").alias("top")), ["mid", "top"])
+    found = closed.select(F.explode(F.array("low", "mid", "top")).alias("person")).groupBy("person").agg(F.count("*").alias("circles"))
+    people = graph_vertices(edges).withColumnRenamed("vertex", "person")
+    return (people.join(friends, "person", "left").join(found, "person", "left").na.fill(0, ["friends", "circles"])
+            .withColumn("closeness", F.when(F.col("friends") > 1, 2 * F.col("circles") / (F.col("friends") * (F.col("friends") - 1)))))
+
+
+def suggestions(edges: DataFrame, top: int) -> DataFrame:
+    """For each person the ``top`` others whom most of their friends have as a friend, but not they.
+
+    Friendship goes from ``src`` to ``dst``. Ties go to the smaller name.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    links = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
+    shared = (links.select(F.col("src").alias("person"), F.col("dst").alias("friend"))
+              .join(links.select(F.col("src").alias("friend"), F.col("dst").alias("suggestion")), "friend")
+              .where("person <> suggestion").groupBy("person", "suggestion").agg(F.count("*").alias("shared")))
+    new = shared.join(links.select(F.col("src").alias("person"), F.col("dst").alias("suggestion")), ["person", "suggestion"], "left_anti")
+    best = Window.partitionBy("person").orderBy(F.desc("shared"), "suggestion")
+    return (new.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
+            .select("person", "place", "suggestion", "shared"))
+
+
 def two_links_away(edges: DataFrame, source: str) -> DataFrame:
     """Vertices at distance 2 from ``source``: only the edges out of its direct neighbours
     are looked at, and nothing else of the graph."""

@@ -206,6 +206,39 @@ def profit_csv_roundtrip(spark: SparkSession, tables_dir: str, folder: str | Non
     return read_delimited(spark, folder, SALES_SCHEMA, sep=sep)
 
 
+def profit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit by month, category and product with totals at every level.
+
+    ``share`` is a line's part of the line above it, ``place`` its rank among the lines there.
+    Rows without profit take no part. One pass over the sales gives all levels.
+    """
+    levels = ["month", "category", "product"]
+    lines = (with_profit(read_sales(spark, tables_dir)).rollup(*levels)
+             .agg(F.sum("profit").alias("profit_sum"), F.count("*").alias("records"), F.grouping_id().alias("unused"))
+             .where("records > 0").withColumn("level", 3 - F.bit_count("unused")))
+    # The line above is given by the columns that are used there.
+    above = [F.when(F.col("level") > i + 1, F.col(c)) for i, c in enumerate(levels[:2])]
+    siblings = Window.partitionBy("level", *above)
+    return lines.select(
+        "level", *levels, "profit_sum", "records",
+        (F.col("profit_sum") / F.nullif(F.sum("profit_sum").over(siblings), F.lit(0))).alias("share"),
+        F.rank().over(siblings.orderBy(F.desc("profit_sum"))).cast("long").alias("place"),
+    ).withColumn("share", F.when(F.col("level") == 0, 1.0).otherwise(F.col("share")))
+
+
+PROFIT_REPORT_SQL = """
+WITH g AS (
+  SELECT length(replace(bin(7 - grouping(month, category, product)), '0', '')) AS level, month, category, product,
+         sum(profit)::BIGINT AS profit_sum, count(*) AS records
+  FROM profit_log WHERE profit IS NOT NULL GROUP BY ROLLUP (month, category, product) HAVING count(*) > 0
+)
+SELECT l.level::INTEGER AS level, l.month, l.category, l.product, l.profit_sum, l.records,
+       CASE WHEN l.level = 0 THEN 1.0 ELSE l.profit_sum / nullif(up.profit_sum, 0)::DOUBLE END AS share,
+       1 + (SELECT count(*) FROM g o WHERE o.level = l.level AND o.profit_sum > l.profit_sum
+            AND (l.level < 2 OR o.month = l.month) AND (l.level < 3 OR o.category = l.category)) AS place
+FROM g l LEFT JOIN g up ON up.level = l.level - 1 AND (l.level < 2 OR up.month = l.month) AND (l.level < 3 OR up.category = l.category)
+"""
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _RUN = "PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.joins import drop_listed, drop_listed_since
 from tidewater.operators.running import running_aggregates, running_count
 from tidewater.session import run_folder
+from tidewater.sources.releases import release
 from tidewater.sources.sinks import write_lines
 from tidewater.sources.tables import read_table
 
@@ -54,6 +55,39 @@ def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final_headcount(kept)
 
 
+def directory_entries(roster: DataFrame, exclusions: DataFrame, locations: DataFrame) -> DataFrame:
+    """One entry per employee who is not excluded: each field as last given in the roster, all
+    known locations in order, and the number of roster rows."""
+    def latest(column: str):
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("seq"))).alias(column)
+
+    entries = drop_listed(roster, exclusions, "employee_id").groupBy("employee_id").agg(
+        *map(latest, ("name", "role", "department", "department_code")), F.count("*").alias("records"))
+    places = locations.groupBy("employee_id").agg(F.array_sort(F.collect_set("location")).alias("locations"))
+    return (entries.join(places, "employee_id", "left")
+            .select("employee_id", "name", "role", "department", "department_code",
+                    F.coalesce("locations", F.array().cast("array<string>")).alias("locations"), "records"))
+
+
+def staff_directory(spark: SparkSession, tables_dir: str, directory_dir: str | None = None) -> DataFrame:
+    """The staff directory, released as a whole to ``directory_dir`` or a fresh folder. Readers of
+    the folder keep the old directory until the new one is complete."""
+    roster = read_table(spark, tables_dir, "staff_roster", "seq", "employee_id", "name", "role", "department", "department_code")
+    locations = read_table(spark, tables_dir, "staff_locations", "employee_id", "location")
+    entries = directory_entries(roster, _exclusions(spark, tables_dir), locations)
+    return release(entries, directory_dir or run_folder(spark, "staff_directory"))
+
+
+DIRECTORY_SQL = """
+WITH l AS (SELECT employee_id, list_sort(list(DISTINCT location)) AS locations FROM staff_locations WHERE location IS NOT NULL GROUP BY ALL)
+SELECT r.employee_id, arg_max(name, seq) AS name, arg_max(role, seq) AS role, arg_max(department, seq) AS department,
+       arg_max(department_code, seq) AS department_code, coalesce(any_value(l.locations), []) AS locations, count(*) AS records
+FROM staff_roster r LEFT JOIN l ON l.employee_id = r.employee_id
+WHERE r.employee_id NOT IN (SELECT employee_id FROM staff_exclusions WHERE employee_id IS NOT NULL)
+GROUP BY r.employee_id
+"""
+
+
 def staff_location_join(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Employee id, name and location for every matching pair of roster and location rows.
 

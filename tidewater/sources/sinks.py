@@ -17,8 +17,9 @@ from tidewater.session import ensure_rdd_checkpoint_dir
 # Text layout of timestamps in delimited files, microseconds kept.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# Stands for null in delimited files, so that an empty text stays one.
-NULL_TEXT = r"\N"
+# What an empty field without quotes reads as before it becomes null. No text read line by line
+# can hold a line feed, so every text, the quoted empty one included, stays what it is.
+NULL_FIELD = "\n"
 
 
 def as_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
@@ -59,12 +60,11 @@ def write_lines(df: DataFrame, path: str, sep: str = ",") -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
     """Write a delimited file set with a header line; timestamps in UTC with microseconds.
 
-    Text keeps its outer spaces; an empty text is written as ``""`` and null as ``NULL_TEXT``.
+    Text keeps its outer spaces; an empty text is written as ``""`` and null as an empty field.
     """
     (df.write
      .option("sep", sep).option("header", header)
      .option("timestampFormat", TIMESTAMP_TEXT).option("timeZone", "UTC")
-     .option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -75,5 +75,5 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     return (spark.read.schema(schema)
             .option("sep", sep).option("header", header).option("mode", "FAILFAST")
             .option("timestampFormat", TIMESTAMP_TEXT).option("timeZone", "UTC")
-            .option("nullValue", NULL_TEXT)
+            .option("nullValue", NULL_FIELD)
             .csv(path))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tidewater.sources import schemas
+from tidewater.sources.sinks import NULL_FIELD
 from tidewater.streaming.runner import parquet_feed, run_available
 
 
@@ -73,7 +74,7 @@ def run_sales_view(spark: SparkSession, feed_dir: str, output_dir: str, checkpoi
 
 def sales_view_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return (spark.read.schema(SALES_VIEW_SCHEMA).option("sep", ",").option("mode", "FAILFAST")
-            .csv(output_dir))
+            .option("nullValue", NULL_FIELD).csv(output_dir))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
