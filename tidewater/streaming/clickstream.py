@@ -115,6 +115,55 @@ def watermarked_clicks_result(spark: SparkSession, output_dir: str) -> DataFrame
             .agg(F.sum("clicks").alias("clicks")))
 
 
+HOUR_US = 3_600_000_000
+OPEN_WINDOWS = schemas.table(website="string", start_us="long", clicks="long")
+PEAKS = schemas.table(website="string", hour_start="timestamp", peak_start="timestamp", peak_clicks="long", clicks="long")
+
+
+def hourly_peaks(windows: DataFrame) -> DataFrame:
+    """Each website's busiest window of every hour, the earliest of equal ones, and all its clicks."""
+    hour = F.floor(F.col("start_us") / HOUR_US) * HOUR_US
+    return (windows.groupBy("website", hour.alias("hour_us"))
+            .agg(F.min(F.struct((-F.col("clicks")).alias("rank"), "start_us")).alias("peak"), F.sum("clicks").alias("clicks"))
+            .select("website", F.timestamp_micros("hour_us").alias("hour_start"), F.timestamp_micros("peak.start_us").alias("peak_start"),
+                    (-F.col("peak.rank")).alias("peak_clicks"), "clicks"))
+
+
+def run_peak_load(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str, delay_ms: int = DELAY_MS,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Each website's busiest ten seconds of every hour, published once, when the hour closes.
+
+    Visits count as in ``run_watermarked_clicks``. An hour closes with its last window. The clicks
+    of open hours are carried from one micro-batch to the next, so only those are read again.
+    """
+    open_dir, seen_dir = f"{checkpoint_dir}/open_windows", f"{checkpoint_dir}/latest_visit"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        latest = previous_state(session, seen_dir, batch_id, SEEN).agg(F.max("latest_us")).first()[0]
+        timed = batch.select("feed_offset", "website", F.unix_micros("event_time").alias("at_us")).persist()
+        kept = drop_closed_window_rows(timed, "feed_offset", "at_us", WINDOW_US, delay_ms * 1000 - 999, seen_before=latest)
+        clicks = kept.groupBy("website", F.col("window_start_ms").alias("start_us")).agg(F.count("*").alias("clicks"))
+        windows = (clicks.unionByName(previous_state(session, open_dir, batch_id, OPEN_WINDOWS))
+                   .groupBy("website", "start_us").agg(F.sum("clicks").alias("clicks")).persist())
+        seen = timed.agg(F.greatest(F.max("at_us"), F.lit(latest).cast("long")).alias("latest_us")).first()[0]
+        closed = F.floor(F.col("start_us") / HOUR_US + 1) * HOUR_US - 1000 <= F.lit(seen).cast("long") - delay_ms * 1000
+        hourly_peaks(windows.where(closed)).write.parquet(batch_folder(output_dir, batch_id))
+        windows.where(~closed).write.parquet(batch_folder(open_dir, batch_id))
+        session.createDataFrame([(seen,)], SEEN).write.parquet(batch_folder(seen_dir, batch_id))
+        windows.unpersist()
+        timed.unpersist()
+
+    seed_state(spark, seen_dir, SEEN)
+    seed_state(spark, open_dir, OPEN_WINDOWS)
+    visits = parquet_feed(spark, feed_dir, schemas.VISIT_FEED, max_files_per_trigger)
+    return run_available(visits.writeStream.foreachBatch(publish), checkpoint_dir)
+
+
+def peak_load(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_batches(spark, output_dir, PEAKS).select(*PEAKS.fieldNames())
+
+
 # The same result in DuckDB, for the default delay.
 WATERMARKED_CLICKS_SQL = f"""
 WITH v AS (
@@ -128,6 +177,13 @@ FROM v WHERE seen IS NULL OR start_us + {WINDOW_US} - 1000 > seen - {DELAY_MS} *
 GROUP BY website, start_us
 """
 
+PEAK_LOAD_SQL = f"""
+WITH c AS ({WATERMARKED_CLICKS_SQL}), h AS (SELECT *, to_timestamp(epoch_us(window_start) // {HOUR_US} * {HOUR_US} / 1000000) AS hour_start FROM c)
+SELECT website, hour_start, arg_min(window_start, (-clicks, window_start)) AS peak_start, max(clicks) AS peak_clicks,
+       sum(clicks)::BIGINT AS clicks
+FROM h GROUP BY website, hour_start
+"""
+
 _VISITS = "(SELECT *, to_timestamp(epoch_us(event_time) // 10000000 * 10) AS window_start FROM site_visits)"
 
 SITE_REPORT_SQL = f"""
