@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import LONG, ODD_ROWS
-from tidewater.llm.fingerprints import fingerprint, likeness
+from tidewater.llm.fingerprints import compared_fingerprints, fingerprint, likeness
 from tidewater.llm.languages import document_languages, language_of, learn_languages
 from tidewater.llm.packing import (
     END_OF_TEXT, WordIds, best_fit_decreasing, ids_checksum, pack, pack_documents, token_ids as word_token_ids)
@@ -26,6 +26,7 @@ def test_token_ids_equal_those_of_whole_texts(spark, odd_docs, no_docs, ranks):
     want = sorted((str(i), encoding.encode_ordinary(t or ""), (t or "").encode()) for i, t, *_ in ODD_ROWS)
     assert sorted((str(r.doc_id), list(r.token_ids), bytes(r.back)) for r in rows) == want
     assert token_ids(no_docs, ranks).count() == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("blocks_")]
 
 
 def test_word_pieces_tokenize_like_whole_texts(tokenizer_dir):
@@ -78,6 +79,15 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert spark.createDataFrame([(LONG,)], "t string").select(F.length(fingerprint(F.col("t")))).first()[0] == 256
 
 
+def test_fingerprints_beside_others_keep_odd_rows(odd_docs, no_docs):
+    docs = odd_docs.selectExpr("*", "reverse(text) AS revised", "IF(doc_id = 7, 9, 7) AS other_id")
+    found = compared_fingerprints(docs, carry=("row_key",)).collect()
+    assert sorted(r.row_key for r in found if r.row_key) == sorted(r[3] for r in ODD_ROWS if r[3])
+    assert len(found) == len(ODD_ROWS) and all(r.near_other is not None for r in found)
+    assert all(r.near_revised == 1 for r in found if r.doc_id in (3, 4, 8))
+    assert compared_fingerprints(no_docs.selectExpr("*", "text AS revised", "doc_id AS other_id")).count() == 0
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     from tidewater.sources.tables import read_table
 

@@ -8,10 +8,11 @@ a pair only if both k-mers are in both texts, as often and in the same order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.spans import bind
+from tidewater.llm.storage import stored
 
 # Words longer than this count as several pieces, so texts without spaces have k-mers too.
 PIECE = r"[^\x20\x09-\x0D]{1,8}"
@@ -99,3 +100,24 @@ def likeness(a: Column, b: Column) -> Column:
 
     equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(SIGNATURES - 1)), lambda i: at(a, i) == at(b, i)))
     return F.when(a == b, 1.0).when((a == "") | (b == ""), 0.0).otherwise(equal / SIGNATURES)
+
+
+def compared_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", revised_col: str = "revised",
+                          other_col: str = "other_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each document's fingerprint beside those of its revised text and of another document.
+
+    One row per input row: id, ``carry`` columns, ``fingerprint``, ``revised_fingerprint``, and the
+    likenesses ``near_revised`` and ``near_other``. Every text is fingerprinted once; only the
+    fingerprints meet in the join with the other documents.
+
+    Null and empty texts have empty fingerprints. Where ``other_col`` is null or no row's id,
+    ``near_other`` is null; where it is the id of several rows, the smallest fingerprint counts. A
+    table without rows gives no rows.
+    """
+    found = stored(docs.select(id_col, *carry, F.col(other_col).alias("_other"), fingerprint(F.col(text_col)).alias("fingerprint"),
+                               fingerprint(F.col(revised_col)).alias("revised_fingerprint")), "fingerprints")
+    others = found.groupBy(F.col(id_col).alias("_other")).agg(F.min("fingerprint").alias("_fingerprint"))
+    return found.join(others, "_other", "left").select(
+        id_col, *carry, "fingerprint", "revised_fingerprint",
+        likeness(F.col("fingerprint"), F.col("revised_fingerprint")).alias("near_revised"),
+        likeness(F.col("fingerprint"), F.col("_fingerprint")).alias("near_other"))

@@ -101,8 +101,12 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 
         encoding = tiktoken.Encoding("ranks", pat_str=WORD, mergeable_ranks=vocabulary.value, special_tokens={})
         encoded: dict[str, bytes] = {}
+        group = None
         for batch in batches:
             for row in range(batch.num_rows):
+                # The groups of a task come one after another, and each has its own words.
+                if group != (group := batch.column(1)[row].as_py()):
+                    encoded = {}
                 words = batch.column(2)[row].as_py()
                 for w in words:
                     if w not in encoded:
@@ -117,7 +121,7 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 
     answer = "word_group int, sizes binary, ids binary, n long, size_bytes long, id_bytes long"
     words = (blocks.select("block", F.posexplode("words").alias("word_group", "words")).where(F.size("words") > 0)
-             .repartition("word_group").mapInArrow(encode, f"block long, {answer}"))
+             .repartition("word_group").sortWithinPartitions("word_group").mapInArrow(encode, f"block long, {answer}"))
     # Dealt as the blocks are, so neither side moves again for the join.
     answers = (words.repartition(buckets, "block").groupBy("block")
                .agg(F.array_sort(F.collect_list(F.struct(*words.columns[1:]))).alias("answers")))
@@ -142,12 +146,16 @@ def token_ids(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
 
 
 def _bucketed(df: DataFrame, column: str, buckets: int) -> DataFrame:
-    """``df`` stored in buckets of ``column``: a later join by it leaves these rows in place."""
+    """``df`` stored in buckets of ``column``: a later join by it leaves these rows in place.
+
+    Only a table has buckets. It leaves the catalog once it is read; its files stay."""
     spark = df.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
     (df.write.bucketBy(buckets, column).option("compression", "zstd").option("path", run_folder(spark, "token_blocks"))
      .format("parquet").saveAsTable(name))
-    return spark.table(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def _gather(flat: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> np.ndarray:
