@@ -7,6 +7,7 @@ from collections import Counter
 from tests.compare import as_bag
 from tidewater.llm.components import connected_components
 from tidewater.llm.exact_copies import EXACT_COPIES_SQL, document_copies, exact_copies
+from tidewater.llm.line_runs import LineRuns
 from tidewater.llm.near_copies import near_copies, shingles
 from tidewater.llm.repeated_lines import drop_common_lines
 from tests.llm.conftest import ODD_ROWS
@@ -90,3 +91,39 @@ def test_common_lines_leave_every_row(spark):
 def test_common_lines_of_odd_rows(odd_docs, no_docs):
     assert drop_common_lines(odd_docs, min_docs=2, batches=3).count() == len(ODD_ROWS)
     assert drop_common_lines(no_docs).count() == 0
+
+
+def test_runs_count_the_lines_of_all_jobs(spark, scratch_dir):
+    pick, counts = random.Random(7), Counter()
+    for job in range(6):
+        lines = Counter({pick.randrange(60): pick.randrange(1, 3) for _ in range(40)})
+        counts.update(lines)
+        runs = LineRuns(spark, f"{scratch_dir}/it's", min_docs=5, runs_per_level=3)
+        runs.add(spark.createDataFrame([(k, -k, n) for k, n in lines.items()], "h1 long, h2 long, docs long"))
+        assert Counter(r.h1 for r in runs.common().collect()) == Counter([k for k, n in counts.items() if n >= 5])
+    assert len(runs.levels) == 2 and not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
+def test_a_batch_meets_earlier_runs_without_a_shuffle(spark, scratch_dir):
+    runs = LineRuns(spark, scratch_dir + "/runs", min_docs=5)
+    for first in (0, 50):
+        runs.add(spark.range(first, first + 100).selectExpr("id AS h1", "id AS h2", "1L AS docs"))
+    one, other = runs._runs()
+    plan = one.join(other.hint("merge"), ["h1", "h2"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_common_lines_equal_plain_counting(spark, scratch_dir):
+    pick = random.Random(11)
+    words = ["", " ", "Menu", "menu ", "\tMENU", "é", "É", "home", "a b", "x\r"]
+    texts = ["\n".join(pick.choice([*words, f"own {i}"]) for _ in range(pick.randrange(9))) for i in range(60)]
+    key = lambda line: "".join(c.lower() if c < "\x7f" else c for c in line.strip(" \t\n\v\f\r"))
+    holders = Counter(k for t in texts for k in {key(line) for line in t.split("\n")} if k)
+    want = {i: "\n".join(line for line in t.split("\n") if holders[key(line)] < 20) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_common_lines(docs, min_docs=20).collect()} == want
+
+    # A second job with the same folder knows the lines of the first.
+    first = drop_common_lines(docs, min_docs=20, batches=2, runs_dir=scratch_dir + "/kept")
+    second = drop_common_lines(spark.createDataFrame([(99, "Home\nnew")], docs.schema), min_docs=20, batches=1, runs_dir=scratch_dir + "/kept")
+    assert first.count() == 60 and holders["home"] >= 20 and second.first().text == "new"

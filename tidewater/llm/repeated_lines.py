@@ -1,32 +1,28 @@
 """Lines that many documents share, found with levelled sorted runs of line hashes.
 
-Documents arrive in batches. Each batch counts its own lines, drops those already known to
-be common by merging with the runs kept so far, and adds the rest as a new sorted run.
-When a level has enough runs they are compacted into one run of the next level, and lines
-that have reached the threshold move to the common ones. Every batch touches short, sorted
-runs only, so a growing corpus never recounts its past.
+Documents arrive in batches. Each batch counts its own lines, merges them with the runs kept so
+far, drops those known to be common and adds the rest as a new run. The runs can be kept, so that
+a growing corpus never recounts its past.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.line_runs import HASH, LineRuns
 from tidewater.llm.storage import fresh_name, small_side, stored, text_of, with_row_key
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
 BATCHES = 8
-RUNS_PER_LEVEL = 4
 # Line numbers sent to every task at most, where a row's key counts as several.
 MAX_BROADCAST_LINES = 10_000_000
 ROW_KEY_COST = 10
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLANKS = " \t\n\x0b\f\r"
-HASH = ["h1", "h2"]
 
 
 def line_key(line: Column) -> Column:
@@ -38,57 +34,8 @@ def _hashed(key: Column) -> list[Column]:
     return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key).alias("h2")]
 
 
-class LineRuns:
-    """How many documents hold each line, as levels of runs sorted by line hash.
-
-    ``add`` takes one batch: a table with ``h1``, ``h2`` and ``docs``, one row per line hash.
-    ``common`` is the table of line hashes found in at least ``min_docs`` documents.
-    """
-
-    def __init__(self, min_docs: int, runs_per_level: int = RUNS_PER_LEVEL):
-        self.min_docs = min_docs
-        self.runs_per_level = runs_per_level
-        self.levels: list[list[DataFrame]] = [[]]
-        self.settled: list[DataFrame] = []
-
-    def add(self, batch: DataFrame) -> None:
-        for known in self.settled:
-            batch = batch.join(known.hint("merge"), HASH, "left_anti")
-        self.levels[0].append(self._run(batch))
-        level = 0
-        while len(self.levels[level]) >= self.runs_per_level:
-            self._compact(level)
-            level += 1
-
-    def common(self) -> DataFrame:
-        """Settles every run that is left and returns all common line hashes."""
-        left = [run for level in self.levels for run in level]
-        if left:
-            self._settle(self._merged(left))
-            self.levels = [[]]
-        return reduce(DataFrame.unionByName, self.settled)
-
-    def _compact(self, level: int) -> None:
-        merged = stored(self._merged(self.levels[level]), "line_runs")
-        self._settle(merged)
-        if level + 1 == len(self.levels):
-            self.levels.append([])
-        self.levels[level] = []
-        self.levels[level + 1].append(self._run(merged.where(F.col("docs") < self.min_docs)))
-
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(*HASH).agg(F.sum("docs").alias("docs"))
-
-    def _settle(self, counts: DataFrame) -> None:
-        self.settled.append(self._run(counts.where(F.col("docs") >= self.min_docs).select(*HASH)))
-
-    @staticmethod
-    def _run(lines: DataFrame) -> DataFrame:
-        return stored(lines.sortWithinPartitions(*HASH), "line_runs")
-
-
 def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = MIN_DOCUMENTS,
-                      batches: int = BATCHES) -> DataFrame:
+                      batches: int = BATCHES, runs_dir: str | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_docs`` rows hold, in any row.
 
     All columns stay; ``text_col`` holds the lines that are left, joined by line feeds, and
@@ -96,6 +43,9 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = M
     and dropped. Lines are compared by ``line_key``; blank lines are never common. A null or
     empty text is one empty line. Every row counts as a document, also with a null or
     repeated id. A table without rows gives no rows.
+
+    With ``runs_dir``, a shared folder, the documents of earlier calls with that folder count too,
+    and those of this call are added to them. Pass each document once.
     """
     columns = docs.columns
     n_lines, n_dropped = fresh_name(docs, "n_lines"), fresh_name(docs, "n_dropped")
@@ -108,7 +58,7 @@ def drop_common_lines(docs: DataFrame, text_col: str = "text", min_docs: int = M
         keyed.select(batch, F.explode(F.array_distinct(keys)).alias("key")).where("key != ''")
         .select("batch", *_hashed(F.col("key")))
         .groupBy("batch", *HASH).agg(F.count("*").alias("docs")), "line_batches", partition_by=("batch",))
-    runs = LineRuns(min_docs)
+    runs = LineRuns(docs.sparkSession, runs_dir or run_folder(docs.sparkSession, "line_runs"), min_docs)
     for number in range(batches):
         runs.add(counts.where(F.col("batch") == number).select(*HASH, "docs"))
     common = stored(runs.common(), "common_lines")
