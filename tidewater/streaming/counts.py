@@ -21,7 +21,7 @@ from tidewater.streaming.ingest import decode_messages
 from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources import schemas
 from tidewater.streaming.runner import (
-    BATCH_COL, batch_folder, latest_values, line_feed, parquet_feed, read_batches, run_available, upsert_log_writer)
+    batch_folder, latest_values, line_feed, parquet_feed, read_batches, rocksdb_state, run_available, upsert_log_writer)
 
 CLICK_WINDOW = ["website", "window_start", "window_end"]
 
@@ -29,23 +29,12 @@ CLICK_WINDOW = ["website", "window_start", "window_end"]
 def run_site_clicks(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Clicks per website and ten-second window of event time, however late a visit comes.
 
-    Each micro-batch keeps its own counts in the checkpoint folder and publishes the new
-    totals of the windows it touched. A replayed batch replaces its counts, so no visit is
-    lost or counted twice, and no window has to stay open in memory.
+    Spark's state store holds one count per window on disk, so a micro-batch reads and
+    publishes only the windows it touches and none has to be closed or kept in memory.
     """
-    partial_dir = f"{checkpoint_dir}/click_counts"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        clicks(batch).write.parquet(batch_folder(partial_dir, batch_id))
-        counts = read_batches(session, partial_dir)
-        touched = counts.where(F.col(BATCH_COL) == batch_id).select(*CLICK_WINDOW)
-        totals = (counts.where(F.col(BATCH_COL) <= batch_id).join(touched, CLICK_WINDOW, "left_semi")
-                  .groupBy(*CLICK_WINDOW).agg(F.sum("clicks").alias("clicks")))
-        totals.write.parquet(batch_folder(output_dir, batch_id))
-
-    visits = parquet_feed(spark, feed_dir, schemas.SITE_VISITS)
-    return run_available(visits.writeStream.foreachBatch(publish), checkpoint_dir)
+    with rocksdb_state(spark):
+        visits = parquet_feed(spark, feed_dir, schemas.SITE_VISITS)
+        return run_available(upsert_log_writer(clicks(visits), output_dir), checkpoint_dir)
 
 
 def site_clicks_result(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@ exclusion list is itself a feed.
 
 Roster records and exclusion entries arrive as one tagged stream. Each micro-batch:
 
-1. merges its exclusion entries into the exclusion table of the previous batch
-   (earliest time per employee) and writes the result to the exclusion log in the
-   checkpoint folder;
+1. merges its exclusion entries into the exclusion list in the checkpoint folder
+   (earliest time per employee), reading and writing only the buckets they fall into;
 2. drops the batch's roster records that an entry (this batch or earlier) has
    excluded at or before their ``arrived_at``;
 3. adds the batch's per-department counts of kept records to the previous batch's
@@ -14,7 +13,7 @@ Roster records and exclusion entries arrive as one tagged stream. Each micro-bat
    scan, adds the department totals of earlier batches (a small table, one row per
    department), and appends one row per kept record to the output.
 
-Each batch reads only the previous batch's tables, however long the stream has run.
+Of the exclusion list, a batch reads only the buckets its employees fall into.
 
 Everything is written under the batch id; a replayed batch writes a newer attempt
 that supersedes the old one, so nothing is counted twice and nothing is deleted. Records must arrive in ``seq`` order.
@@ -29,6 +28,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
 from tidewater.operators.running import running_aggregates, running_count
+from tidewater.streaming.keyed_state import KeyedState, buckets_of
 from tidewater.streaming.runner import (
     batch_folder,
     parquet_feed,
@@ -60,17 +60,17 @@ OUTPUT_SCHEMA = StructType([StructField("seq", LongType()), StructField("employe
 
 def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataFrame, output_dir: str,
                        checkpoint_dir: str) -> StreamingQuery:
-    excl_log = f"{checkpoint_dir}/exclusion_log"
+    excluded, employee = KeyedState(spark, f"{checkpoint_dir}/exclusions", EXCLUSION_SCHEMA), F.col("employee_id")
     totals_log = f"{checkpoint_dir}/department_totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         entries = batch.where(F.col("_entry")).select("employee_id", "since")
-        (previous_state(spark, excl_log, batch_id, EXCLUSION_SCHEMA).unionByName(entries)
-         .groupBy("employee_id").agg(F.min("since").alias("since"))
-         .write.parquet(batch_folder(excl_log, batch_id)))
-        known = bounded_broadcast(previous_state(spark, excl_log, batch_id + 1, EXCLUSION_SCHEMA))
+        changed = buckets_of(entries, employee)
+        merged = excluded.before(batch_id, changed).unionByName(entries).groupBy("employee_id").agg(F.min("since").alias("since"))
+        excluded.replace(batch_id, changed, merged, employee)
         records = batch.where(~F.col("_entry")).select(*_ROSTER_FIELDS)
+        known = bounded_broadcast(excluded.before(batch_id + 1, buckets_of(records, employee)))
         cond = (records["employee_id"] == known["employee_id"]) & (records["arrived_at"] >= known["since"])
         kept = records.join(known, on=cond, how="left_anti").persist()
         # one row per department: the kept records of all earlier batches
@@ -78,7 +78,7 @@ def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataF
         (prior.unionByName(kept.groupBy("department").agg(F.count(F.lit(1)).alias("kept")))
          .groupBy("department").agg(F.sum("kept").cast("long").alias("kept"))
          .write.parquet(batch_folder(totals_log, batch_id)))
-        earlier = F.broadcast(prior.select(F.col("department").alias("_dept"), F.col("kept").alias("_prior")))
+        earlier = bounded_broadcast(prior.select(F.col("department").alias("_dept"), F.col("kept").alias("_prior")))
         numbered = running_aggregates(kept, ["department"], "seq", {"_n": running_count()})
         numbered = numbered.join(earlier, numbered["department"].eqNullSafe(earlier["_dept"]), "left")
         out = numbered.select("seq", "employee_id", "department",
@@ -87,7 +87,7 @@ def run_headcount_live(spark: SparkSession, roster: DataFrame, exclusions: DataF
         kept.unpersist()
         batch.unpersist()
 
-    seed_state(spark, excl_log, EXCLUSION_SCHEMA)
+    excluded.seed()
     seed_state(spark, totals_log, TOTALS_SCHEMA)
     writer = tagged_feed(roster, exclusions).writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint_dir)

@@ -3,11 +3,10 @@
 List entries and transactions arrive as streams. They are tagged and unioned into one
 stream, and each micro-batch is handled with ordinary DataFrame joins:
 
-1. the list known after the previous batch (list, key, earliest effective time) is
-   read from the list log in the checkpoint folder, this batch's entries are merged
-   in keeping the earliest time per key (entries are never withdrawn), and the result
-   is written back under the batch id;
-2. the batch's transactions are semi-joined to that list on key, keeping those whose
+1. the batch's entries are merged into the list kept in the checkpoint folder (list,
+   key, earliest effective time; entries are never withdrawn). Only the buckets of the
+   list that new entries fall into are read and written;
+2. the buckets that the batch's customers and cards fall into are read, and its transactions are semi-joined to that list on key, keeping those whose
    ``received_at`` is at or after the key's effective time.
 
 A transaction is judged by the entries that have arrived by its micro-batch, as a live
@@ -26,14 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tidewater.functions.scalars import utc_time
 from tidewater.operators.joins import BEGINNING_OF_TIME, bounded_broadcast
-from tidewater.streaming.runner import (
-    batch_folder,
-    parquet_feed,
-    previous_state,
-    read_batches,
-    run_available,
-    seed_state,
-)
+from tidewater.streaming.keyed_state import KeyedState, buckets_of
+from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_available
 
 ALERT_COLUMNS = ["rule", "feed_offset", "txn_id", "customer_id", "card_id", "received_at"]
 ALERT_SCHEMA = StructType([StructField("rule", StringType()), StructField("feed_offset", LongType()),
@@ -83,20 +76,20 @@ def batch_alerts(txns: DataFrame, known: DataFrame) -> DataFrame:
 def run_live_lists(spark: SparkSession, txns: DataFrame, flagged: DataFrame, lost: DataFrame,
                    output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Run the live-list rules over three streams until the available input is read."""
-    log_dir = f"{checkpoint_dir}/list_log"
+    lists, key = KeyedState(spark, f"{checkpoint_dir}/lists", ENTRY_SCHEMA), F.col("key")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = previous_state(spark, log_dir, batch_id, ENTRY_SCHEMA)
         entries = batch.where(F.col("rule").isNotNull()).select("rule", "key", "since")
-        known = earliest_entries(prior.unionByName(entries))
-        known.write.parquet(batch_folder(log_dir, batch_id))
-        known = previous_state(spark, log_dir, batch_id + 1, ENTRY_SCHEMA)
-        alerts = batch_alerts(batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS), known)
+        changed = buckets_of(entries, key)
+        lists.replace(batch_id, changed, earliest_entries(lists.before(batch_id, changed).unionByName(entries)), key)
+        txns = batch.where(F.col("rule").isNull()).select(*_TXN_FIELDS)
+        known = lists.before(batch_id + 1, buckets_of(txns, F.col("customer_id"), F.col("card_id")))
+        alerts = batch_alerts(txns, known)
         alerts.write.parquet(batch_folder(output_dir, batch_id))
         batch.unpersist()
 
-    seed_state(spark, log_dir, ENTRY_SCHEMA)
+    lists.seed()
     writer = tagged_feed(txns, flagged, lost).writeStream.foreachBatch(handle)
     return run_available(writer, checkpoint_dir)
 

@@ -2,9 +2,9 @@
 their unfinished groups.
 
 Count windows run per micro-batch on batch DataFrame operations. The state is one
-row per sensor, written in full by every micro-batch to a state log in the checkpoint
-folder: readings counted so far and the sum of the unfinished group. Each batch
-reads only the previous batch's state. Each micro-batch numbers its readings per sensor
+row per sensor in the checkpoint folder: readings counted so far and the sum of the
+unfinished group. A micro-batch reads and writes the state of its own sensors'
+buckets only (see ``keyed_state``). Each micro-batch numbers its readings per sensor
 with the two-level prefix scan (so the hot sensor is split over many tasks), offsets
 the numbers by the sensor's earlier count, sums each group of ``n`` within the
 batch, adds the earlier part of a group that began in an earlier batch, and emits
@@ -23,15 +23,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tidewater.operators.joins import bounded_broadcast
 from tidewater.operators.running import running_aggregates, running_count
 from tidewater.sources import schemas
-from tidewater.streaming.runner import (
-    BATCH_COL,
-    batch_folder,
-    parquet_feed,
-    previous_state,
-    read_batches,
-    run_until_caught_up,
-    seed_state,
-)
+from tidewater.streaming.keyed_state import KeyedState, buckets_of
+from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_until_caught_up
 
 GROUP_OUTPUT = StructType([StructField("sensor_id", LongType()), StructField("group_no", LongType()),
                            StructField("value_sum", LongType()), StructField("last_arrival_seq", LongType())])
@@ -39,10 +32,8 @@ COUNT_STATE = StructType([StructField("sensor_id", LongType()), StructField("cou
                           StructField("pending_sum", LongType())])
 
 
-def latest_state(spark: SparkSession, state_log: str) -> DataFrame:
-    """The full state table written by the latest micro-batch."""
-    last = read_batches(spark, state_log, COUNT_STATE).agg(F.max(BATCH_COL)).first()[0]
-    return previous_state(spark, state_log, last + 1, COUNT_STATE)
+def count_state(spark: SparkSession, checkpoint_dir: str) -> KeyedState:
+    return KeyedState(spark, f"{checkpoint_dir}/sensor_state", COUNT_STATE)
 
 
 def batch_groups(readings: DataFrame, prior: DataFrame, n: int) -> DataFrame:
@@ -90,38 +81,40 @@ def run_count_windows(spark: SparkSession, feed_dir: str, output_dir: str, check
     """Run the count windows with a checkpoint commit every ``every`` until the
     available readings are processed, then cancel; the checkpoint and the state log
     are kept, and a later call with the same folders resumes the unfinished groups."""
-    state_log = state_log_folder(checkpoint_dir)
+    state, sensor = count_state(spark, checkpoint_dir), F.col("sensor_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         valued = batch.where(F.col("value").isNotNull()).select("sensor_id", "arrival_seq", "value")
-        prior = previous_state(spark, state_log, batch_id, COUNT_STATE).persist()
+        buckets = buckets_of(valued, sensor)
+        prior = state.before(batch_id, buckets).persist()
         # both outputs come from the per-group sums, computed once
         groups = batch_groups(valued, prior, n).persist()
         completed_groups(groups, n).write.parquet(batch_folder(output_dir, batch_id))
         touched = new_state(groups, n)
         untouched = prior.join(touched.select("sensor_id"), "sensor_id", "left_anti")
-        touched.unionByName(untouched).write.parquet(batch_folder(state_log, batch_id))
+        state.replace(batch_id, buckets, touched.unionByName(untouched), sensor)
         groups.unpersist()
         prior.unpersist()
         batch.unpersist()
 
-    seed_state(spark, state_log, COUNT_STATE)
+    state.seed()
     readings = parquet_feed(spark, feed_dir, schemas.SENSOR_READINGS)
     return run_until_caught_up(readings.writeStream.foreachBatch(handle), checkpoint_dir, every)
 
 
-def state_log_folder(checkpoint_dir: str) -> str:
-    return f"{checkpoint_dir}/sensor_state"
-
-
 def count_window_result(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_batches(spark, output_dir, GROUP_OUTPUT).select(*GROUP_OUTPUT.fieldNames())
 
 
-def pending_state(spark: SparkSession, checkpoint_dir: str, n: int = 10) -> DataFrame:
+def pending_state(spark: SparkSession, checkpoint_dir: str, n: int = 10, sensors: DataFrame | None = None) -> DataFrame:
     """The unfinished group per sensor, looked up by key in the count-window job's
-    saved state: its row count and value sum. Sensors with nothing pending are absent."""
-    state = latest_state(spark, state_log_folder(checkpoint_dir))
+    saved state: its row count and value sum. Sensors with nothing pending are absent.
+    With ``sensors`` (``sensor_id``), only theirs are read."""
+    saved = count_state(spark, checkpoint_dir)
+    if sensors is None:
+        state = saved.latest()
+    else:
+        state = saved.latest(buckets_of(sensors, F.col("sensor_id"))).join(sensors, "sensor_id", "left_semi")
     return (state.select("sensor_id", (F.col("counted") % n).alias("pending_count"), "pending_sum")
             .where(F.col("pending_count") > 0))
