@@ -2,13 +2,18 @@
 
 import os
 import random
+import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from tests.compare import as_bag
 from tidewater.llm.components import connected_components
 from tidewater.llm.exact_copies import EXACT_COPIES_SQL, document_copies, exact_copies
 from tidewater.llm.line_runs import LineRuns
-from tidewater.llm.near_copies import near_copies, shingles
+from tidewater.llm import near_copies as near
+from tidewater.llm.near_copies import bit_planes, equal_coordinates, near_copies
 from tidewater.llm.repeated_lines import drop_common_lines
 from tests.llm.conftest import ODD_ROWS
 
@@ -46,8 +51,24 @@ def test_components_are_those_of_a_union_find(spark):
     assert got == {n: find(n) for link in links if link[0] != link[1] for n in link}
 
 
-def test_near_copies_equal_all_pairs(spark):
+def five_word_sequences(text):
+    words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", words)
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def test_equal_coordinates_are_counted(spark):
+    pick = np.random.default_rng(3)
+    a, b = pick.integers(0, 1 << 31, (2, 128), dtype=np.int32)
+    b[::3] = a[::3]
+    row = spark.createDataFrame([(bit_planes(a).tolist(), bit_planes(b).tolist())], "a array<long>, b array<long>")
+    assert row.select(equal_coordinates("a", "b")).first()[0] == int((a % 16 == b % 16).sum())
+
+
+@pytest.mark.parametrize("slice_members", [near.SLICE_MEMBERS, 3])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, slice_members):
     """Made-up texts: groups of edited copies of a few originals, more and less alike."""
+    monkeypatch.setattr(near, "SLICE_MEMBERS", slice_members)
     pick = random.Random(11)
     words = [f"w{i}" for i in range(3000)]
     texts = []
@@ -59,7 +80,7 @@ def test_near_copies_equal_all_pairs(spark):
                 copy[pick.randrange(len(copy))] = pick.choice(words)
             texts.append(" ".join(copy))
     texts += ["", None, " \n", "one", "ONE"]
-    sets = [set(shingles(t or "")) for t in texts]
+    sets = [five_word_sequences(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):

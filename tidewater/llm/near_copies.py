@@ -1,16 +1,17 @@
 """Groups of nearly equal texts, by an inverted index of MinHash signatures.
 
-A text is the set of its five-word sequences. Its signature has 32 coordinates, each the
+A text is the set of its five-word sequences. Its signature has 128 coordinates, each the
 smallest hash of the set under another function, so two texts agree in about as many
-coordinates as their sets overlap. Texts are posted under each coordinate-value pair. Pairs
-that could agree in enough coordinates must meet in a posting list of their rarest values,
-so frequent values are skipped; every pair that meets there and agrees often enough is
-confirmed on the full sets.
+coordinates as their sets overlap. Texts are posted under the coordinate-value pairs of the
+first 32. Pairs that could agree in enough of these must meet in a posting list of their
+rarest values, so frequent values are skipped. For every pair that meets, the equal
+coordinates of the whole signatures are counted; pairs with enough of them are confirmed on
+the full sets.
 
 Large groups of copies never become all pairs. Equal sets are one class. Each posting list
 first links its members to its most typical one, which is the original where a text was
 copied with changes; only what is still unconnected after that is compared with the rest of
-its list.
+its list. Long lists are cut into slices, which different tasks compare.
 """
 
 from __future__ import annotations
@@ -33,11 +34,13 @@ MIN_PERCENT = 75
 COORDINATES = 32
 # A pair at 75 % similarity agrees in fewer coordinates once in about 700,000 cases.
 MIN_AGREEING = 12
-# More coordinates, four bits of each, decide whether a pair is worth confirming. Unequal
-# values differ in two bits on average. A pair at 75 % similarity differs in 64 of 512 bits;
-# it exceeds the bound about as rarely.
+# A pair that meets is worth confirming if this many of all its coordinates are equal. Four bits
+# of each are compared, so one in sixteen unequal ones counts as well. A pair at 75 % similarity
+# has 98 equal ones; it has fewer than the bound once in about a million cases.
 COMPARED = 128
-MAX_DIFFERENT_BITS = 122
+MIN_EQUAL = 74
+# Members of a posting list that one task compares with the list's open members.
+SLICE_MEMBERS = 500
 STAR_ROUNDS = 2
 # Before whole lists are compared, one bit of each of many more functions. A pair at 75 %
 # similarity differs in 256 bits; it exceeds this bound about as rarely. At 60 % nearly all do.
@@ -92,10 +95,12 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return np.array([(values * f).min() >> np.uint64(33) for f in _FUNCTIONS], dtype=np.int32)
 
 
-def compared_bits(coordinates: np.ndarray) -> np.ndarray:
-    """Four bits of each coordinate, packed into 64-bit numbers."""
-    low = (coordinates & 15).astype(np.uint64).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)
-    return np.bitwise_or.reduce(low, axis=1).view(np.int64)
+def bit_planes(coordinates: np.ndarray) -> np.ndarray:
+    """The low four bits of each coordinate. Each number holds one bit of 64 coordinates; the
+    four numbers of the first 64 come first."""
+    groups = coordinates.astype(np.uint64).reshape(-1, 1, 64)
+    bits = (groups >> np.arange(4, dtype=np.uint64)[:, None]) & np.uint64(1)
+    return np.bitwise_or.reduce(bits << np.arange(64, dtype=np.uint64), axis=2).reshape(-1).view(np.int64)
 
 
 def _sketch(texts: pd.Series) -> pd.DataFrame:
@@ -105,7 +110,7 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
         if len(found):
             coordinates = signature(found)
             rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(),
-                         coordinates[:COORDINATES], compared_bits(coordinates)))
+                         coordinates[:COORDINATES], bit_planes(coordinates)))
         else:
             rows.append((0, None, None, None))
     return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "bits"])
@@ -184,18 +189,24 @@ def _postings(classes: DataFrame) -> DataFrame:
         ranked.join(classes.select("class", "bits", "n"), "class")
         .select("class", "bits", "n", "typical", F.explode(F.slice(
             "values", F.lit(1), F.size("values") - MIN_AGREEING + 1)).alias("v"))
-        .select("class", "bits", "n", "typical", "v.coordinate", "v.value"), "postings")
+        .select("class", "bits", "n", "typical", "v.coordinate", "v.value",
+                F.ceil(F.col("v.frequency") / SLICE_MEMBERS).cast("int").alias("slices")), "postings")
 
 
-def _different(a: str, b: str, longs: int) -> Column:
-    """In how many bits two arrays of longs differ."""
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(longs)), F.lit(0))
+def equal_coordinates(a: str, b: str) -> Column:
+    """In how many coordinates two signatures, given as bit planes, are equal."""
+    def differs(i: int) -> Column:
+        return F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+
+    unequal = [F.bit_count(differs(i).bitwiseOR(differs(i + 1)).bitwiseOR(differs(i + 2)).bitwiseOR(differs(i + 3)))
+               for i in range(0, COMPARED // 16, 4)]
+    return F.lit(COMPARED) - sum(unequal, F.lit(0))
 
 
 def _may_match(a: str, b: str) -> Column:
-    """Whether sizes and compared bits allow 75 % similarity."""
+    """Whether sizes and the number of equal coordinates allow 75 % similarity."""
     near_size = F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * MIN_PERCENT
-    return near_size & (_different(f"{a}.bits", f"{b}.bits", COMPARED // 16) <= MAX_DIFFERENT_BITS)
+    return near_size & (equal_coordinates(f"{a}.bits", f"{b}.bits") >= MIN_EQUAL)
 
 
 def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) -> DataFrame:
@@ -211,8 +222,11 @@ def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) ->
         "shingle_sets")
 
     def confirmed(x: DataFrame, y: DataFrame, near: Column) -> DataFrame:
+        # Each slice of a list's members ``x`` meets all of ``y``.
+        x = x.withColumn("slice", F.pmod(F.xxhash64("class"), "slices").cast("int"))
+        y = y.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         pairs = stored(
-            x.alias("x").join(y.alias("y"), place).where(near)
+            x.alias("x").join(y.alias("y"), [*place, "slice"]).where(near)
             .select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct(),
             "near_pairs")
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -227,7 +241,7 @@ def _links(keyed: DataFrame, row_key: str, text_col: str, classes: DataFrame) ->
     lists = postings.withColumns({"part": F.col("class"), "main": F.lit(-1).cast("long")})
     for _ in range(STAR_ROUNDS):
         # The most typical member outside the main part meets the whole list.
-        member = F.struct("typical", "class", "bits", "n", "part")
+        member = F.struct("typical", "class", "bits", "n", "part", "slices")
         leaders = (lists.where("part <> main").groupBy(*place).agg(F.max(member).alias("leader")).select(*place, "leader.*"))
         found = confirmed(lists, leaders, (F.col("x.part") != F.col("y.part")) & _may_match("x", "y"))
         links = found if links is None else links.unionByName(found)
