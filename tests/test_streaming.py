@@ -1,10 +1,18 @@
 """Streaming jobs on small made-up feeds: restart in the middle, compare with batch."""
 
+import random
 from collections import Counter
+from datetime import datetime, timedelta
 
-from tidewater.streaming import counts
-from tidewater.streaming.runner import latest_values, line_feed, run_available, upsert_log_writer
+from pyspark.sql import Row
+
+from tidewater.plans.fraud import all_alerts
+from tidewater.plans.sensors import accepted_window_sums
 from tidewater.plans.text import word_counts
+from tidewater.streaming import counts
+from tidewater.streaming.fraud import OPEN_TXNS, fraud_stream_result, run_fraud_stream
+from tidewater.streaming.runner import latest_values, line_feed, previous_state, run_available, upsert_log_writer
+from tidewater.streaming.windows import run_window_sums, window_sums_result
 
 
 def test_word_counts_over_text_files_survive_a_restart(spark, scratch_dir):
@@ -32,34 +40,46 @@ def test_count_windows_fold_across_batches(spark):
     assert sorted(tuple(r) for r in state.collect()) == [(1, 22, 2), (2, 3, 6)]
 
 
-def test_window_rules_of_the_stream_match_the_batch_walk(spark):
-    import random
-    from datetime import datetime, timedelta
-
-    from pyspark.sql import Row
-
-    from tidewater.plans.fraud import city_change_alerts, velocity_alerts
-    from tidewater.streaming.fraud import window_rule_alerts
-
+def test_fraud_stream_equals_the_batch_rules_however_it_is_cut(spark, scratch_dir):
     rnd = random.Random(3)
-    base = datetime(2026, 1, 1)
-    rows, o = [], 0
+    start = datetime(2026, 1, 1)
     # made-up swipes: fixed city sequences, then long random windows with many changes
-    for cust, cities in [("aba", "ABA"), ("abcc", "ABCC"), ("aAa", "AaA"), ("a_b", ["A", "", "B"])]:
-        for i, c in enumerate(cities):
-            o += 1
-            rows.append(Row(feed_offset=o, txn_id=f"T{o}", city=c, customer_id=cust,
-                            received_at=base + timedelta(seconds=i)))
-    for n in range(40):
-        o += 1
-        rows.append(Row(feed_offset=o, txn_id=f"T{o}", city=rnd.choice(["X", "x", "Y", "", "Z"]),
-                        customer_id=rnd.choice(["r1", "r2"]), received_at=base + timedelta(seconds=rnd.randint(0, 25))))
-    df = spark.createDataFrame(rows)
-    got = {(r.rule, r.feed_offset, r.n) for r in window_rule_alerts(df).collect()}
-    city = {("city_change", r.feed_offset, r.changes) for r in city_change_alerts(df, "received_at").collect()}
-    vel = {("velocity", r.first_feed_offset, r.txn_count) for r in velocity_alerts(df, "received_at").collect()}
-    assert got == city | vel
-    assert ("city_change", 3, 2) in got
+    swipes = [(cust, c, 0) for cust, cities in [("aba", "ABA"), ("abcc", "ABCC"), ("aAa", "AaA")] for c in cities]
+    swipes += [("a_b", "A", 1), ("a_b", "", 1), ("a_b", "B", 1), ("listed", None, 2)]
+    swipes += [(rnd.choice(["r1", "r2"]), rnd.choice(["X", "x", "Y", "", "Z"]), n // 2) for n in range(5, 90)]
+    rows = [Row(feed_offset=i, txn_id=f"T{i}", customer_id=cust, card_id=f"C{i % 7}", city=city,
+                received_at=start + timedelta(seconds=at)) for i, (cust, city, at) in enumerate(swipes)]
+    rows.append(Row(feed_offset=len(rows), txn_id="untimed", customer_id="listed", card_id="C9", city="X", received_at=None))
+    rows.append(Row(feed_offset=len(rows), txn_id="end", customer_id="", card_id="", city="", received_at=start + timedelta(days=1)))
+    txns = spark.createDataFrame(rows)
+    flagged = spark.createDataFrame([("listed",)], "customer_id string")
+    lost = spark.createDataFrame([("C3",)], "card_id string")
+    feed, out, ckpt = f"{scratch_dir}/swipes", f"{scratch_dir}/alerts", f"{scratch_dir}/fraud"
+    for first, stop in [(0, 12), (12, 60), (60, len(rows))]:
+        txns.where(f"feed_offset >= {first} AND feed_offset < {stop}").coalesce(1).write.mode("append").parquet(feed)
+        if first:
+            run_fraud_stream(spark, feed, flagged, lost, out, ckpt, max_files_per_trigger=1)
+    got = fraud_stream_result(spark, out)
+    want = all_alerts(txns, flagged, lost, "received_at").select(*got.columns)
+    assert Counter(got.collect()) == Counter(want.collect())
+    assert {r.rule for r in got.collect()} == {"flagged_customer", "lost_card", "velocity", "city_change"}
+    # only the last transaction's window is still open
+    assert [r.txn_id for r in previous_state(spark, f"{ckpt}/open_txns", 3, OPEN_TXNS).collect()] == ["end"]
+
+
+def test_late_readings_are_judged_one_by_one(spark, scratch_dir):
+    rnd = random.Random(8)
+    # made-up readings, up to eight seconds late
+    rows = [(i % 3, i, i * 400 - rnd.randrange(8_000) + 1_000_000, rnd.choice([None, i])) for i in range(120)]
+    readings = spark.createDataFrame(rows, "sensor_id long, arrival_seq long, epoch_ms long, value int")
+    want = Counter(accepted_window_sums(readings, 3_500).collect())
+    for cuts in ([0, 120], [0, 7, 50, 51, 120]):
+        base = f"{scratch_dir}/readings{len(cuts)}"
+        for first, stop in zip(cuts, cuts[1:]):
+            part = readings.where(f"arrival_seq >= {first} AND arrival_seq < {stop}")
+            part.coalesce(1).write.mode("append").parquet(f"{base}/feed")
+            run_window_sums(spark, f"{base}/feed", f"{base}/out", f"{base}/checkpoint")
+        assert Counter(window_sums_result(spark, f"{base}/out").collect()) == want
 
 
 def test_parity_split_stream_writes_each_side_once(spark, scratch_dir):

@@ -48,10 +48,12 @@ def window_sums(readings: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return _window_sums(readings, start, size_ms)
 
 
-def accepted_window_sums(readings: DataFrame, delay_ms: int, size_ms: int = WINDOW_MS) -> DataFrame:
+def accepted_window_sums(readings: DataFrame, delay_ms: int, size_ms: int = WINDOW_MS,
+                         seen_before: int | None = None) -> DataFrame:
     """Window sums over the rows a watermark ``delay_ms`` behind the largest event time
-    seen so far (in arrival order) still accepts."""
-    kept = drop_closed_window_rows(readings, "arrival_seq", "epoch_ms", size_ms, delay_ms)
+    seen so far (in arrival order) still accepts. ``seen_before`` is the largest event
+    time of earlier readings."""
+    kept = drop_closed_window_rows(readings, "arrival_seq", "epoch_ms", size_ms, delay_ms, seen_before=seen_before)
     return _window_sums(kept, F.col("window_start_ms"), size_ms)
 
 

@@ -1,101 +1,85 @@
 """The card-fraud job as a restartable stream.
 
-The two list rules are stream-static semi joins and emit as transactions arrive.
-The two window rules share one windowed aggregate over the arrival clock
-(``received_at``): per customer and ten-second window it keeps the row count, the
-first transaction and the window's (offset, city) pairs. When the watermark passes a
-window's end, the window is closed and emits its velocity alert (more than ten rows)
-and its city-change alerts, computed with array functions over the offset-sorted
-rows in time linear in the window's size. All four rules are one append-mode query writing to a file sink, so each alert
-is written once across stops and restarts.
+The two list rules raise their alerts as transactions arrive. The two window rules wait
+until a ten-second window of the arrival clock (``received_at``) is over: the transactions
+of open windows are carried from one micro-batch to the next as ordinary rows, and those of
+closed ones go through the batch rules. So a customer's busy window is never held in one
+state row, and what is carried is at most the last ten seconds of the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.joins import keep_listed, list_keys
-from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.operators.routing import union_all
+from tidewater.plans.fraud import ALERT_COLUMNS, city_change_alerts, velocity_alerts
+from tidewater.session import ensure_rdd_checkpoint_dir
 from tidewater.sources import schemas
-from tidewater.streaming.runner import parquet_feed, run_available
+from tidewater.streaming.runner import batch_folder, parquet_feed, previous_state, read_batches, run_available, seed_state
 
-WINDOW = "10 seconds"
-VELOCITY_THRESHOLD = 10
-# The arrival clock never goes backwards in feed order, so no row is ever late.
-LATENESS = "0 seconds"
+WINDOW_US = 10_000_000
+ALERTS = schemas.table(rule="string", feed_offset="long", txn_id="string", customer_id="string",
+                       window_start="timestamp", n="long")
+OPEN_TXNS = schemas.table(feed_offset="long", txn_id="string", customer_id="string", city="string",
+                          received_at="timestamp")
 
 
-def _alert(rule: str, offset: Column, txn_id: Column, n: Column) -> Column:
-    return F.struct(F.lit(rule).alias("rule"), offset.alias("feed_offset"), txn_id.alias("txn_id"),
-                    F.col("customer_id").alias("customer_id"), F.col("w.start").alias("window_start"),
-                    n.cast("long").alias("n"))
+def list_alerts(txns: DataFrame, keys: DataFrame, key: str, rule: str) -> DataFrame:
+    return keep_listed(txns.select("feed_offset", "txn_id", "customer_id", "card_id"), keys, key).select(
+        F.lit(rule).alias("rule"), "feed_offset", "txn_id", "customer_id",
+        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("long").alias("n"))
 
 
-def window_rule_alerts(txns: DataFrame, size: str = WINDOW, threshold: int = VELOCITY_THRESHOLD) -> DataFrame:
-    """Velocity and city-change alerts of each closed (customer, window).
+def window_alerts(txns: DataFrame) -> DataFrame:
+    """Velocity and city-change alerts of whole windows of the arrival clock."""
+    velocity = velocity_alerts(txns, "received_at").select(
+        F.lit("velocity").alias("rule"), F.col("first_feed_offset").alias("feed_offset"),
+        F.col("first_txn_id").alias("txn_id"), "customer_id", "window_start", F.col("txn_count").alias("n"))
+    city = city_change_alerts(txns, "received_at").select(
+        F.lit("city_change").alias("rule"), "feed_offset", "txn_id", "customer_id", "window_start",
+        F.col("changes").alias("n"))
+    return velocity.unionByName(city)
 
-    City changes are found in time linear in the window's rows: the positions of the
-    changes are listed once; the k-th change (k >= 2) covers the rows from its
-    position up to the next change, and each covered row is flagged with count k.
-    """
-    g = txns.groupBy("customer_id", F.window("received_at", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.array_sort(F.collect_list(F.struct(F.col("feed_offset").alias("o"), F.lower("city").alias("c"),
-                                             F.col("txn_id").alias("t")))).alias("rows"))
-    rows = F.col("rows")
-
-    def previous_city(i: Column) -> Column:
-        return F.try_element_at(rows, i).getField("c")
-
-    is_change = F.transform(rows, lambda x, i: (i > 0) & (previous_city(i) != F.lit(""))
-                            & (x.getField("c") != previous_city(i)))
-    changes_at = F.filter(F.transform(is_change, lambda f, i: F.when(f, i)), lambda p: p.isNotNull())
-    covered = F.transform(
-        F.slice(changes_at, 2, F.size(rows)),
-        lambda p, k: F.transform(
-            F.sequence(p, F.coalesce(F.try_element_at(changes_at, k + 3), F.size(rows)) - 1),
-            lambda i: _alert("city_change", F.element_at(rows, i + 1).getField("o"),
-                             F.element_at(rows, i + 1).getField("t"), k + 2)))
-    city_alerts = F.flatten(covered)
-    first = rows[0]
-    velocity = F.filter(F.array(_alert("velocity", first.getField("o"), first.getField("t"), F.col("txn_count"))),
-                        lambda a: a.getField("n") > threshold)
-    alerts = g.select(F.explode(F.concat(velocity, city_alerts)).alias("a"))
-    return alerts.select("a.*")
-
-
-def stream_alerts(txns: DataFrame, flagged: DataFrame, lost: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    t = txns.withWatermark("received_at", lateness)
-    base = t.select("feed_offset", "txn_id", "customer_id", "card_id")
-    no_window = F.lit(None).cast("timestamp").alias("window_start")
-    no_n = F.lit(None).cast("long").alias("n")
-    by_customer = keep_listed(base, flagged, "customer_id").select(
-        F.lit("flagged_customer").alias("rule"), "feed_offset", "txn_id", "customer_id", no_window, no_n)
-    by_card = keep_listed(base, lost, "card_id").select(
-        F.lit("lost_card").alias("rule"), "feed_offset", "txn_id", "customer_id", no_window, no_n)
-    return union_all([by_customer, by_card, window_rule_alerts(t)])
-
-
-def run_fraud_stream(spark: SparkSession, feed_dir: str, flagged: DataFrame, lost: DataFrame,
-                     output_dir: str, checkpoint_dir: str) -> StreamingQuery:
+
+def run_fraud_stream(spark: SparkSession, feed_dir: str, flagged: DataFrame, lost: DataFrame, output_dir: str,
+                     checkpoint_dir: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the fraud stream until the available transactions are read.
 
-    The two lists are static for the run: their distinct keys are materialised once
-    to the shared checkpoint folder, so micro-batches do not scan and deduplicate the
-    list tables again.
+    A window closes when a transaction arrives at or after its end; a transaction that comes
+    later still takes part in the list rules only, as does one without an arrival time. The two
+    lists are static for the run: their distinct keys are computed once.
     """
     ensure_rdd_checkpoint_dir(spark)
     flagged_keys = list_keys(flagged, "customer_id").checkpoint()
     lost_keys = list_keys(lost, "card_id").checkpoint()
-    txns = parquet_feed(spark, feed_dir, schemas.CARD_TXNS)
-    writer = (stream_alerts(txns, flagged_keys, lost_keys)
-              .writeStream.format("parquet").outputMode("append").option("path", output_dir))
-    return run_available(writer, checkpoint_dir)
+    open_dir = f"{checkpoint_dir}/open_txns"
+    at = F.unix_micros("received_at")
+    window_end = at - F.pmod(at, F.lit(WINDOW_US)) + WINDOW_US
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        left_open = previous_state(batch.sparkSession, open_dir, batch_id, OPEN_TXNS)
+        # The latest transaction so far is always in an open window.
+        seen = left_open.agg(F.max(at)).first()[0]
+        timed = batch.select(*OPEN_TXNS.fieldNames()).where("received_at IS NOT NULL")
+        if seen is not None:
+            timed = timed.where(window_end > seen)
+        txns = left_open.unionByName(timed).persist()
+        closed = window_end <= F.lit(txns.agg(F.max(at)).first()[0]).cast("long")
+        union_all([list_alerts(batch, flagged_keys, "customer_id", "flagged_customer"),
+                   list_alerts(batch, lost_keys, "card_id", "lost_card"),
+                   window_alerts(txns.where(closed))]).write.parquet(batch_folder(output_dir, batch_id))
+        txns.where(~closed).write.parquet(batch_folder(open_dir, batch_id))
+        txns.unpersist()
+        batch.unpersist()
+
+    seed_state(spark, open_dir, OPEN_TXNS)
+    feed = parquet_feed(spark, feed_dir, schemas.CARD_TXNS, max_files_per_trigger)
+    return run_available(feed.writeStream.foreachBatch(publish), checkpoint_dir)
 
 
 def fraud_stream_result(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("rule", "feed_offset", "txn_id", "customer_id",
-                                                 "window_start", "n")
+    return read_batches(spark, output_dir, ALERTS).select(*ALERT_COLUMNS)
