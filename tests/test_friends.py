@@ -7,7 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.compare import assert_same_rows
-from tidewater.operators.graph import circles, closest_paths
+from tidewater.operators.graph import circles, closest_paths, suggestions
 from tidewater.plans import friends
 
 
@@ -61,6 +61,24 @@ def test_circles_equal_a_count_of_all_threes(spark):
     assert {r.person: r.circles for r in found} == {p: count[p] for p in {x for pair in pairs for x in pair}}
 
 
+def test_popular_friends_are_not_paired_with_everyone(spark):
+    pick = random.Random(4)
+    people = [f"p{i}" for i in range(40)]
+    pairs = {(pick.choice(people), pick.choice(people)) for _ in range(90)}
+    for hub, share in (("p0", 0.9), ("p1", 0.5), ("hub", 0.4)):
+        pairs |= {p for other in people for p in ((hub, other), (other, hub)) if pick.random() < share}
+    friends_of = {a: {y for x, y in pairs if x == a != y} for a in [*people, "hub"]}
+    wanted = set()
+    for person, own in friends_of.items():
+        shared = Counter(c for friend in own for c in friends_of[friend] if c != person and c not in own)
+        best = sorted(shared.items(), key=lambda found: (-found[1], found[0]))[:3]
+        wanted |= {(person, place, name, n) for place, (name, n) in enumerate(best, 1)}
+    edges = spark.createDataFrame(sorted(pairs), "src string, dst string")
+    for max_pairs in (0, 20, 150, 10_000):
+        found = [tuple(r) for r in suggestions(edges, 3, max_pairs).collect()]
+        assert len(found) == len(wanted) and set(found) == wanted
+
+
 def test_circles_and_suggestions_of_the_tables(spark, odd_dir, small_dir):
     for tables in (odd_dir, small_dir):
         assert_same_rows(friends.friend_circles(spark, tables), tables, friends.CIRCLES_SQL)

@@ -18,6 +18,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidewater.operators.joins import BROADCAST_MAX_KEYS, bounded_broadcast
 from tidewater.session import ensure_rdd_checkpoint_dir
 
+# People who could meet through one friend before that friend is looked at apart.
+MAX_PAIRS_PER_FRIEND = 100_000
+# Friends of a popular person that one task handles at a time.
+SLICE_FRIENDS = 1000
+
 
 def graph_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """One edge per input pair with unit weight; repeats and self-loops kept."""
@@ -129,20 +134,54 @@ def circles(edges: DataFrame) -> DataFrame:
             .withColumn("closeness", F.when(F.col("friends") > 1, 2 * F.col("circles") / (F.col("friends") * (F.col("friends") - 1)))))
 
 
-def suggestions(edges: DataFrame, top: int) -> DataFrame:
+def suggestions(edges: DataFrame, top: int, max_pairs: int = MAX_PAIRS_PER_FRIEND) -> DataFrame:
     """For each person the ``top`` others whom most of their friends have as a friend, but not they.
 
     Friendship goes from ``src`` to ``dst``. Ties go to the smaller name.
+
+    Everyone who has a friend is paired with everyone that friend has, unless these are more than
+    ``max_pairs``. People with the same such popular friends share one list of whom those have as
+    friends, best first. Each needs no more of it than ``top`` names beyond the ones they know.
     """
     ensure_rdd_checkpoint_dir(edges.sparkSession)
     links = edges.select("src", "dst").where("src <> dst").distinct().checkpoint()
-    shared = (links.select(F.col("src").alias("person"), F.col("dst").alias("friend"))
-              .join(links.select(F.col("src").alias("friend"), F.col("dst").alias("suggestion")), "friend")
-              .where("person <> suggestion").groupBy("person", "suggestion").agg(F.count("*").alias("shared")))
-    new = shared.join(links.select(F.col("src").alias("person"), F.col("dst").alias("suggestion")), ["person", "suggestion"], "left_anti")
+    having = links.select(F.col("src").alias("person"), F.col("dst").alias("friend"))
+    had = links.select(F.col("src").alias("friend"), F.col("dst").alias("suggestion"))
+    known = links.select(F.col("src").alias("person"), F.col("dst").alias("suggestion"))
+    friends = having.groupBy("person").agg(F.count("*").cast("int").alias("friends"))
+    popular = (having.groupBy("friend").agg(F.count("*").alias("people"))
+               .join(friends.withColumnRenamed("person", "friend"), "friend").where(F.col("people") * F.col("friends") > max_pairs)
+               .select("friend", F.ceil(F.col("friends") / SLICE_FRIENDS).cast("int").alias("slices")).checkpoint())
+    few = bounded_broadcast(popular)
+
+    # A group is the people with the same popular friends, named after its first member.
+    sharing = having.join(few, "friend").groupBy("person").agg(F.array_sort(F.collect_list(F.struct("friend", "slices"))).alias("popular")).checkpoint()
+    groups = sharing.groupBy("popular").agg(F.min("person").alias("group")).checkpoint()
+    members = sharing.join(groups, "popular").select("person", "group").checkpoint()
+    asked = (groups.select("group", F.explode("popular").alias("p")).select("group", "p.*")
+             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices"))
+    answers = had.join(few, "friend").withColumn("slice", F.pmod(F.xxhash64("suggestion"), "slices").cast("int")).drop("slices")
+    listed = asked.join(answers, ["friend", "slice"]).groupBy("group", "suggestion").agg(F.count("*").alias("listed"))
+    in_order = Window.partitionBy("group").orderBy(F.desc("listed"), "suggestion")
+    listed = listed.withColumn("rank", F.row_number().over(in_order)).checkpoint()
+
+    near = (having.join(few, "friend", "left_anti").join(members, "person", "left").join(had, "friend").where("person <> suggestion")
+            .groupBy("person", "suggestion").agg(F.count("*").alias("shared"), F.max("group").alias("group"))
+            .join(known, ["person", "suggestion"], "left_anti")
+            .join(listed.drop("rank"), ["group", "suggestion"], "left")
+            .select("person", "suggestion", (F.col("shared") + F.coalesce("listed", F.lit(0))).alias("shared")))
+    far = (members.join(friends, "person")
+           .select("person", "group", F.explode(F.sequence(F.lit(1), F.col("friends") + top + 1)).alias("rank"))
+           .join(listed, ["group", "rank"]).where("person <> suggestion")
+           .join(known, ["person", "suggestion"], "left_anti").select("person", "suggestion", F.col("listed").alias("shared")))
+    # Whoever is in both has the full number in the first.
+    both = _best_shared(near, top).drop("place").unionByName(far).groupBy("person", "suggestion").agg(F.max("shared").alias("shared"))
+    return _best_shared(both, top).select("person", "place", "suggestion", "shared")
+
+
+def _best_shared(found: DataFrame, top: int) -> DataFrame:
     best = Window.partitionBy("person").orderBy(F.desc("shared"), "suggestion")
-    return (new.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
-            .select("person", "place", "suggestion", "shared"))
+    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= top)
 
 
 def two_links_away(edges: DataFrame, source: str) -> DataFrame:
