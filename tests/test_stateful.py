@@ -8,7 +8,7 @@ import pytest
 from tidewater.sources import schemas
 from tidewater.streaming.disputes import disputes, run_disputes, run_report_quarantine
 from tidewater.streaming.outages import outages, run_outage_watch
-from tidewater.streaming.profiles import customer_profiles, run_unusual_amounts
+from tidewater.streaming.profiles import PROFILE, after_profiles, customer_profiles, run_unusual_amounts, unusual_payments
 
 SILENCE = 60
 
@@ -55,6 +55,17 @@ def test_profiles_can_be_looked_up_as_they_were(spark, scratch_dir):
     assert {tuple(r) for r in customer_profiles(spark, f"{scratch_dir}/checkpoint", batch_id=0).collect()} == states[0]
 
 
+def test_payments_of_one_customer_are_spread_over_tasks(spark):
+    # Far apart in the feed, so that different tasks hold them. A saved profile counts as earlier payments.
+    paid = spark.createDataFrame([(i << 21, f"t{i}", "a", 100 if i == 7 else 2) for i in range(9)] + [(5, "u", "b", 90), (6, "v", None, 9)],
+                                 "feed_offset long, txn_id string, customer_id string, amount int")
+    saved = spark.createDataFrame([("a", 3, 14), ("b", 4, 4), ("c", 9, 9)], PROFILE)
+    found = unusual_payments(after_profiles(paid, saved), factor=10, history=4)
+    assert sorted(tuple(r) for r in found.collect()) == [(5, "u", "b", 90, 4, 1.0), (7 << 21, "t7", "a", 100, 10, 2.8)]
+    plan = found._jdf.queryExecution().toString()
+    assert "Python" not in plan and "hashpartitioning(customer_id" in plan and "_bucket" in plan
+
+
 @pytest.mark.parametrize("ahead", ["txns", "reports"])
 def test_disputes_wait_for_the_other_feed_and_then_forget(spark, scratch_dir, ahead):
     begin = datetime(2026, 1, 1, tzinfo=timezone.utc)

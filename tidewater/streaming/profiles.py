@@ -1,70 +1,77 @@
 """Payments far above what a customer usually pays, and the customers' running profiles.
 
-A profile is the number and total of all payments so far. Profiles are kept in Spark's state store,
-where they can be looked up after a stop, also as they were after an earlier micro-batch.
+A profile is the number and total of all payments so far. A micro-batch takes each customer's
+saved profile as one payment before its own ones, so one running sum gives what came earlier, and
+even a customer with most of the payments is spread over many tasks. Profiles are kept in the
+checkpoint folder (see ``keyed_state``), where they can be looked up after a stop, also as they
+were after an earlier micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.operators.running import running_aggregates, running_sum
 from tidewater.sources import schemas
-from tidewater.streaming.runner import parquet_feed, rocksdb_state, run_available
+from tidewater.streaming.keyed_state import BUCKETS, KeyedState, buckets_of
+from tidewater.streaming.runner import batch_folder, parquet_feed, read_batches, run_available
 
 UNUSUAL = schemas.table(feed_offset="long", txn_id="string", customer_id="string", amount="int", earlier="long", usual_amount="double")
+PROFILE = schemas.table(customer_id="string", payments="long", total="long")
+# The place of saved profiles in the feed, before all payments.
+BEFORE_ALL = -(1 << 62)
+
 
+def profile_state(spark: SparkSession, checkpoint_dir: str) -> KeyedState:
+    return KeyedState(spark, f"{checkpoint_dir}/profiles", PROFILE)
 
-class CustomerProfile(StatefulProcessor):
-    """One customer's payments in the order of the feed, each held against those before it."""
 
-    def __init__(self, factor: int, history: int):
-        self.factor, self.history = factor, history
+def after_profiles(paid: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``paid`` with the saved profiles of its customers in front, each as one row."""
+    saved = profiles.select(F.lit(BEFORE_ALL).cast("long").alias("feed_offset"), "customer_id", "payments", "total")
+    return (paid.withColumns({"payments": F.lit(1).cast("long"), "total": F.col("amount").cast("long")})
+            .unionByName(saved, allowMissingColumns=True))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.profile = handle.getValueState("profile", "payments long, total long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        # A micro-batch delivers a customer's payments in any order. Only the columns needed are held.
-        paid = pd.concat([part[["feed_offset", "txn_id", "amount"]] for part in rows]).sort_values("feed_offset")
-        payments, total = self.profile.get() if self.profile.exists() else (0, 0)
-        amount = paid["amount"].to_numpy(np.int64)
-        earlier = payments + np.arange(len(amount))
-        spent = total + np.cumsum(amount) - amount
-        self.profile.update((payments + len(amount), total + int(amount.sum())))
-        flagged = (earlier >= self.history) & (amount * earlier > self.factor * spent)
-        found = paid[flagged].assign(customer_id=key[0], earlier=earlier[flagged])
-        yield found.assign(usual_amount=spent[flagged] / np.maximum(earlier[flagged], 1))[UNUSUAL.fieldNames()]
+def unusual_payments(payments: DataFrame, factor: int, history: int) -> DataFrame:
+    """The rows of ``after_profiles`` above ``factor`` times the mean of at least ``history`` earlier payments."""
+    seen = running_aggregates(payments, ["customer_id"], "feed_offset",
+                              {"earlier": running_sum("payments"), "spent": running_sum("total")}, include_current=False)
+    unusual = (F.col("earlier") >= history) & (F.col("total") * F.col("earlier") > factor * F.col("spent"))
+    return (seen.where((F.col("feed_offset") > BEFORE_ALL) & unusual)
+            .withColumn("usual_amount", F.col("spent") / F.col("earlier")).select(*UNUSUAL.fieldNames()))
 
 
 def run_unusual_amounts(spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str, factor: int = 10,
                         history: int = 10, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append every payment above ``factor`` times the mean of the customer's earlier ones to
-    Parquet files, once there are at least ``history`` of them.
-
-    A micro-batch's payments of one customer are in one task, so ``max_files_per_trigger`` should
-    keep micro-batches to what a task can hold.
-    """
+    """Write every payment above ``factor`` times the mean of the customer's earlier ones, once
+    there are at least ``history`` of them. ``unusual_amounts`` reads them."""
+    state, customer = profile_state(spark, checkpoint_dir), F.col("customer_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        buckets = buckets_of(batch, customer)
+        payments = after_profiles(batch, state.before(batch_id, buckets))
+        unusual_payments(payments, factor, history).write.parquet(batch_folder(output_dir, batch_id))
+        profiles = payments.groupBy("customer_id").agg(F.sum("payments").alias("payments"), F.sum("total").alias("total"))
+        state.replace(batch_id, buckets, profiles, customer)
+
+    state.seed()
     txns = parquet_feed(spark, feed_dir, schemas.CARD_TXNS, max_files_per_trigger)
-    flagged = (txns.where("amount IS NOT NULL").select("feed_offset", "txn_id", "customer_id", "amount").groupBy("customer_id")
-               .transformWithStateInPandas(CustomerProfile(factor, history), outputStructType=UNUSUAL, outputMode="Append", timeMode="None"))
-    with rocksdb_state(spark):
-        return run_available(flagged.writeStream.format("parquet").option("path", output_dir), checkpoint_dir)
+    paid = txns.where("amount IS NOT NULL").select("feed_offset", "txn_id", "customer_id", "amount")
+    return run_available(paid.writeStream.foreachBatch(handle), checkpoint_dir)
+
+
+def unusual_amounts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_batches(spark, output_dir, UNUSUAL).select(*UNUSUAL.fieldNames())
 
 
 def customer_profiles(spark: SparkSession, checkpoint_dir: str, batch_id: int | None = None) -> DataFrame:
     """Saved profiles of a stopped job, by default after its last micro-batch: ``customer_id``,
-    ``payments`` and ``total``. Spark keeps the last hundred micro-batches' states."""
-    reader = spark.read.format("statestore").option("path", checkpoint_dir).option("stateVarName", "profile")
-    if batch_id is not None:
-        reader = reader.option("batchId", batch_id)
-    return reader.load().select("key.customer_id", "value.*")
+    ``payments`` and ``total``."""
+    state = profile_state(spark, checkpoint_dir)
+    return state.latest() if batch_id is None else state.before(batch_id + 1, list(range(BUCKETS)))
 
 
 UNUSUAL_AMOUNTS_SQL = """
