@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tidewater.llm.storage import stored
 
 
 def test_each_stage_does_its_part(spark, tokenizer_dir, scratch_dir):
@@ -67,3 +69,17 @@ def test_odd_tables_pass_every_stage(spark, odd_docs, no_docs, tokenizer_dir, sc
             stage(spark, docs, "").write.parquet(f"{scratch_dir}/{number}/{name}")
             docs = spark.read.parquet(f"{scratch_dir}/{number}/{name}")
         assert {r.doc_id for r in docs.collect()} == ({2, 5, 7, 9, None} if number == 0 else set())
+
+
+def test_long_texts_go_to_python_few_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    texts = spark.range(60, numPartitions=1).selectExpr("repeat('long text ', 50000) AS text")
+    found = [r.n for r in stored(texts.mapInArrow(sizes, "n long"), "sizes").collect()]
+    assert sum(found) > 30_000_000 and max(found) < 10_000_000
+    assert spark.conf.get(name, None) == before

@@ -27,6 +27,7 @@ WINDOW = 2048
 END_OF_TEXT = 1
 PIECES_PER_GROUP = 200_000
 MAX_CACHED_WORDS = 600_000
+CHARS_AT_ONCE = 700_000
 
 
 class WordIds:
@@ -67,18 +68,6 @@ class WordIds:
         return ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends + sizes, sizes)], ends
 
 
-_words: dict[int, WordIds] = {}
-
-
-def _word_ids(tokenizer_json: str) -> WordIds:
-    """This worker's cache for a tokenizer, kept from task to task."""
-    key = zlib.crc32(tokenizer_json.encode())
-    if key not in _words:
-        _words.clear()
-        _words[key] = WordIds(tokenizer_json)
-    return _words[key]
-
-
 def token_ids(texts: list[str], words: WordIds) -> Iterator[np.ndarray]:
     """The token ids of each text, in order."""
     for first, last in text_slices(texts):
@@ -108,10 +97,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id
               StructField("token_ids", ArrayType(IntegerType()))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(shared.value)
+        words = WordIds(shared.value)  # goes with the task: later steps run in the same process
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for first, last in text_slices(texts):
+            for first, last in text_slices(texts, CHARS_AT_ONCE):
                 rows_of, found, kept = [], [], []
                 for row, ids in enumerate(token_ids(texts[first:last], words), first):
                     ids = np.append(ids, end_id).astype("<u4")

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import run_folder
 
 # A side of a join is broadcast only when its stored row count is at most this.
 BROADCAST_MAX_ROWS = 1_000_000
+PYTHON_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+PYTHON_BATCH_BYTES = 8 << 20
+
+
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Within, long texts go to Python functions few at a time: a batch is held in memory
+    several times over, by Spark and by the function."""
+    before = spark.conf.get(PYTHON_BATCH, None)
+    spark.conf.set(PYTHON_BATCH, str(PYTHON_BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(PYTHON_BATCH, before) if before else spark.conf.unset(PYTHON_BATCH)
 
 
 def stored(df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -19,7 +36,8 @@ def stored(df: DataFrame, job: str, partition_by: tuple[str, ...] = ()) -> DataF
     everything derived from the result sees the same rows.
     """
     folder = run_folder(df.sparkSession, job)
-    df.write.partitionBy(*partition_by).parquet(folder)
+    with small_python_batches(df.sparkSession):
+        df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
