@@ -38,6 +38,24 @@ def test_word_pieces_tokenize_like_whole_texts(tokenizer_dir):
     assert [ids.tolist() for ids in word_token_ids(texts, words)] == want
 
 
+def test_new_words_are_encoded_many_at_a_time(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    tokenizer, sent = words.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counted()
+    letters = [chr(97 + i % 26) + chr(97 + i // 26) + "word" for i in range(600)]
+    texts = [" ".join(letters), "stra\u00dfe \u0130stanbul e\u0301t\u00e9 it's 12 </w> " + letters[0], ""]
+    want = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in word_token_ids(texts, words)] == want
+    assert len(sent) < 150
+
+
 def test_best_fit_uses_the_tightest_window():
     numbers, offsets = best_fit_decreasing(np.array([6, 5, 4, 3, 10, 2]), 10)
     assert numbers.tolist() == [1, 2, 1, 2, 0, 2] and offsets.tolist() == [0, 0, 6, 5, 0, 8]

@@ -27,6 +27,7 @@ WINDOW = 2048
 END_OF_TEXT = 1
 PIECES_PER_GROUP = 200_000
 MAX_CACHED_WORDS = 600_000
+WORDS_PER_LINE = 64
 CHARS_AT_ONCE = 700_000
 
 
@@ -38,34 +39,58 @@ class WordIds:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[bytes, int] = {}
         self.ids, self.starts = array("i"), array("q", [0])
 
-    def places(self, words: list[str]) -> np.ndarray:
-        """Row numbers of ``words`` in the cache."""
+    def places(self, words: list[bytes]) -> np.ndarray:
+        """Row numbers of ``words``, which are in UTF-8, in the cache."""
         if len(self.place) > MAX_CACHED_WORDS:
             self._clear()
         new = [w for w in words if w not in self.place]
         for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.place[word] = len(self.place)
-                self.ids.extend(found.ids)
-                self.starts.append(len(self.ids))
-        return np.fromiter((self.place[w] for w in words), dtype=np.int64, count=len(words))
+            self._encode(new[at:at + 4096])
+        return np.fromiter(map(self.place.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def _encode(self, words: list[bytes]) -> None:
+        """Adds ``words`` to the cache. Those of letters are encoded a line at a time, which takes
+        half the time, and told apart by the tokens that end a word."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        single = [i for i, text in enumerate(texts) if not text.isalpha()]
+        letters = [i for i, text in enumerate(texts) if text.isalpha()]
+        lines = [letters[at:at + WORDS_PER_LINE] for at in range(0, len(letters), WORDS_PER_LINE)]
+        for line, ids in zip(lines, self._ids([" ".join([texts[i] for i in line]) for line in lines])):
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(line):
+                self._add([words[i] for i in line], ids, ends)
+            else:  # normalisation has split a word
+                single += line
+        for i, ids in zip(single, self._ids([texts[i] for i in single])):
+            self._add([words[i]], ids, np.array([len(ids)]))
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, np.int32)
+
+    def _add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        self.starts.frombytes((ends + len(self.ids)).astype(np.int64).tobytes())
+        self.ids.frombytes(ids.tobytes())
 
     def spread(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the rows in ``places``, end to end, and where each row's end."""
-        starts = np.array(self.starts, dtype=np.int64)
-        ids = np.array(self.ids, dtype=np.int32)
+        starts = np.frombuffer(self.starts, np.int64)
         sizes = (starts[1:] - starts[:-1])[places]
         ends = np.cumsum(sizes)
         if not len(ends) or not ends[-1]:
             return np.empty(0, np.int32), ends
-        return ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends + sizes, sizes)], ends
+        return np.frombuffer(self.ids, np.int32)[np.arange(ends[-1]) + np.repeat(starts[places] - ends + sizes, sizes)], ends
 
 
 def token_ids(texts: list[str], words: WordIds) -> Iterator[np.ndarray]:

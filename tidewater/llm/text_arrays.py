@@ -67,30 +67,39 @@ def text_slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[tuple[in
         yield first, len(texts)
 
 
-def split_pieces(texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+def split_pieces(texts: list[str]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """Texts cut where white space, letters, digits and ASCII marks meet.
 
-    Returns (codes, unique, ends): the pieces of all texts as numbers of ``unique``, and how
-    many pieces there are up to the end of each text. A-Z is in lower case. White space only
-    separates. Apostrophes and characters that normalisation could change are not cut from
-    their neighbours, so tokenizing piece by piece equals tokenizing the text for tokenizers
-    that lower-case, compose and split at these places.
+    Returns (codes, unique, ends): the pieces of all texts as numbers of ``unique``, which are
+    in UTF-8, and how many pieces there are up to the end of each text. A-Z is in lower case.
+    White space only separates. Apostrophes and characters that normalisation could change are
+    not cut from their neighbours, so tokenizing piece by piece equals tokenizing the text for
+    tokenizers that lower-case, compose and split at these places.
     """
-    codes = code_points("\n".join(texts) + "\n")
-    kinds = char_class(codes)
-    codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
-    change = (kinds[1:] != kinds[:-1]) & (((kinds[1:] != GLUE) & (kinds[:-1] != GLUE))
-                                          | (kinds[1:] == SPACE) | (kinds[:-1] == SPACE))
-    starts = np.concatenate([[0], np.flatnonzero(change) + 1])
-    widths = 1 + (codes > 0x7F).astype(np.int8) + (codes > 0x7FF) + (codes > 0xFFFF)
-    bytes_before = np.concatenate([[0], np.cumsum(widths, dtype=np.int64)])
-    data = codes.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
-    offsets = bytes_before[np.append(starts, len(codes))].astype(np.int64)
+    encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+    data = b"\n".join([*encoded, b""]).lower()
+    kinds = _byte_classes(data)
+    starts = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    before, after = kinds[starts - 1], kinds[starts]
+    cut = ((before != GLUE) & (after != GLUE)) | (before == SPACE) | (after == SPACE)
+    starts = np.append(0, starts[cut])
     pieces = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
     word = kinds[starts] != SPACE
-    encoded = pieces.filter(pa.array(word)).dictionary_encode()
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    ends = np.concatenate([[0], np.cumsum(word)])[np.searchsorted(starts, text_ends - 1, side="right") - 1]
+    found = pieces.filter(pa.array(word)).dictionary_encode()
+    text_ends = np.cumsum([len(t) + 1 for t in encoded])
+    ends = np.append(0, np.cumsum(word))[np.searchsorted(starts, text_ends - 1, side="right") - 1]
     # The line feed after a text starts a separator, or lies in one that began in the text.
-    return (encoded.indices.to_numpy(), [b.decode("utf-8", "replace") for b in encoded.dictionary.to_pylist()], ends)
+    return found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False).tolist(), ends
+
+
+def _byte_classes(data: bytes) -> np.ndarray:
+    """The class of the character that each byte of a UTF-8 text belongs to."""
+    ascii_classes = char_class(np.arange(128)).tobytes()
+    kinds = np.frombuffer(bytearray(data.translate(ascii_classes + bytes(128))), np.uint8)
+    others = data.translate(None, bytes(range(128)))
+    if others:
+        first = (np.frombuffer(others, np.uint8) & 0xC0) != 0x80
+        classes = char_class(code_points(others.decode("utf-8", "surrogatepass")))
+        kinds[np.frombuffer(data, np.uint8) >= 128] = classes[np.cumsum(first) - 1]
+    return kinds
